@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Leading or trailing white space of any kind: blanks, tabs, line breaks,
 # no-break spaces and the other Unicode space separators.
-_EDGE_SPACE = r"^[\s\x{1C}-\x{1F}\x{85}\p{Z}]+|[\s\x{1C}-\x{1F}\x{85}\p{Z}]+$"
+_EDGE_SPACE = r"^[\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]+|[\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]+$"
 
 
 def _col(c) -> Column:

@@ -9,6 +9,7 @@ exports, streams) write below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators import star as st
 from starloom.plans import reports as rp
@@ -155,3 +156,349 @@ def dim_product(spark, data_dir):
 
 def fact_sales(spark, data_dir):
     return st.build_star(staging_of(spark, data_dir)).fact_sales
+
+
+# Work folders -----------------------------------------------------------------
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run below ``spark.checkpoint.dir``.
+
+    When the session names no checkpoint folder and runs in local mode, a new
+    folder under the system temp directory is named as the checkpoint folder
+    first; on a cluster the setting must come from the cluster.
+    """
+    import tempfile
+
+    from starloom.session import new_work_dir, use_checkpoint_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
+    return new_work_dir(spark, purpose)
+
+
+def warehouse_for(spark: SparkSession, data_dir: str, purpose: str):
+    """A new warehouse with staging loaded from ``data_dir``."""
+    from starloom.plans import refresh as rf
+
+    raw = RawTables(spark, data_dir)
+    wh = rf.Warehouse(spark, work_dir(spark, purpose))
+    rf.load_staging(wh, raw.sales_data, raw.customers, raw.catalog_docs)
+    return wh, raw
+
+
+# Conformance and quality ----------------------------------------------------------
+
+def conform_sales_schema(spark, data_dir):
+    from starloom import schemas as S
+    from starloom.operators.conform import conform_schema
+
+    return conform_schema(RawTables(spark, data_dir).sales_data, S.STAGED_SALES, fits_column="fits")
+
+
+def assign_sale_ids(spark, data_dir):
+    from starloom import schemas as S
+    from starloom.operators.keys import dense_ids
+
+    valid = staging_of(spark, data_dir).valid_sales(with_attributes=False)
+    return dense_ids(valid.select(*S.SALE_COLUMNS), "sales_id")
+
+
+def clean_customer_names(spark, data_dir):
+    from starloom.operators import quality as q
+
+    return q.clean_customer_names(RawTables(spark, data_dir).customers)
+
+
+def check_sales_columns(spark, data_dir):
+    from starloom.operators import quality as q
+
+    return q.sales_column_violations(RawTables(spark, data_dir).sales_data)
+
+
+def check_customer_columns(spark, data_dir):
+    from starloom.operators import quality as q
+
+    return q.customer_column_violations(RawTables(spark, data_dir).customers)
+
+
+def check_primary_keys(spark, data_dir):
+    from starloom.operators import quality as q
+
+    raw = RawTables(spark, data_dir)
+    return q.customer_and_catalog_key_violations(raw.customers, raw.catalog_docs)
+
+
+def check_foreign_keys(spark, data_dir):
+    from starloom.operators import quality as q
+
+    staging = staging_of(spark, data_dir)
+    return q.foreign_key_violations(
+        staging.sales, {"product_id": staging.dim_product(), "customer_id": staging.dim_customer()})
+
+
+def quarantine_bad_sales(spark, data_dir):
+    """Classify raw sales, write the quarantined rows to their own table and
+    return that table."""
+    from starloom.operators import staging as stg
+
+    raw = RawTables(spark, data_dir)
+    staging = staging_of(spark, data_dir)
+    path = work_dir(spark, "quarantine") + "/quarantine_sales"
+    stg.quarantine(raw.sales_data, staging.dim_product(), staging.dim_customer()).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def check_sale_prices(spark, data_dir):
+    from starloom.operators import quality as q
+
+    staging = staging_of(spark, data_dir)
+    return q.sale_price_mismatches(staging.sales, staging.catalog)
+
+
+def check_catalog_price_bands(spark, data_dir):
+    from starloom.operators import quality as q
+
+    return q.price_band_violations(staging_of(spark, data_dir).catalog)
+
+
+def promo_code_variants(spark, data_dir):
+    from starloom.operators import quality as q
+
+    return q.promo_code_variants(staging_of(spark, data_dir).valid_sales(with_attributes=False))
+
+
+def duplicate_sale_lines(spark, data_dir):
+    from starloom.operators import quality as q
+
+    return q.duplicate_lines(RawTables(spark, data_dir).sales_data)
+
+
+def extract_catalog_documents(spark, data_dir):
+    return staging_of(spark, data_dir).catalog
+
+
+def legacy_dump_load(spark, data_dir):
+    from starloom.operators import staging as stg
+
+    raw = RawTables(spark, data_dir)
+    staging = staging_of(spark, data_dir)
+    return stg.legacy_as_current(raw.legacy_sales, staging.catalog, staging.customers)
+
+
+def catalog_upsert(spark, data_dir):
+    """Merge the catalog updates into the staged catalog, write the merged
+    catalog and return it."""
+    from starloom.operators.catalog import catalog_upsert as merge
+
+    raw = RawTables(spark, data_dir)
+    merged = merge(staging_of(spark, data_dir).catalog, raw.catalog_updates)
+    path = work_dir(spark, "catalog") + "/catalog"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def late_arrivals(spark, data_dir):
+    from starloom.plans import insights as ins
+
+    return ins.late_arrivals(RawTables(spark, data_dir).sales_data)
+
+
+# Exchange files -------------------------------------------------------------------
+
+def csv_export_sales(spark, data_dir):
+    """Export the eight source columns of sales as CSV and read them back."""
+    from starloom import schemas as S
+    from starloom.sources import exchange as ex
+
+    path = work_dir(spark, "csv") + "/sales_data"
+    ex.csv_export(RawTables(spark, data_dir).sales_data.select(*S.SALE_COLUMNS), path)
+    return ex.csv_load(spark, path, S.SALES_EXCHANGE)
+
+
+def json_export_catalog(spark, data_dir):
+    """Export the staged catalog as JSON records and read them back."""
+    from starloom import schemas as S
+    from starloom.sources import exchange as ex
+
+    path = work_dir(spark, "json") + "/catalog"
+    ex.json_export(staging_of(spark, data_dir).catalog, path)
+    return ex.json_load(spark, path, S.STAGED_CATALOG)
+
+
+def snapshot_restore_table(spark, data_dir):
+    from starloom.sources import exchange as ex
+
+    path = work_dir(spark, "snapshot") + "/sales_data"
+    ex.snapshot(RawTables(spark, data_dir).sales_data, path)
+    return ex.restore(spark, path)
+
+
+def result_records(spark, data_dir):
+    from starloom.sources import exchange as ex
+
+    return ex.result_records(revenue_by_category(spark, data_dir))
+
+
+# Pipeline ---------------------------------------------------------------------------
+
+def load_staging(spark, data_dir):
+    wh, _ = warehouse_for(spark, data_dir, "staging")
+    return wh.staging.read("sales_data")
+
+
+def refresh_star(spark, data_dir):
+    from starloom.plans import refresh as rf
+
+    wh, raw = warehouse_for(spark, data_dir, "star")
+    rf.refresh_star(wh, raw.sales_data)
+    return rf.star_row_counts(wh)
+
+
+def full_refresh(spark, data_dir):
+    from starloom.plans import refresh as rf
+
+    raw = RawTables(spark, data_dir)
+    wh = rf.Warehouse(spark, work_dir(spark, "warehouse"))
+    return rf.full_refresh(wh, raw.sales_data, raw.customers, raw.catalog_docs)
+
+
+def staging_info(spark, data_dir):
+    """Row counts of the three staging tables, registered as ``staging_info``."""
+    from starloom.plans import refresh as rf
+
+    staging = staging_of(spark, data_dir)
+    view = rf.audit_counts({"sales_data": staging.sales, "catalog": staging.catalog,
+                            "customers": staging.customers})
+    view.createOrReplaceTempView("staging_info")
+    return view
+
+
+def dim_modeling_info(spark, data_dir):
+    """Row counts of the five dimensions and the fact, registered as
+    ``dim_modeling_info``. The fact count is the number of valid sales."""
+    from starloom.plans import refresh as rf
+
+    staging = staging_of(spark, data_dir)
+    valid = staging.valid_sales(with_attributes=False)
+    view = rf.audit_counts({
+        "dim_channel": st.dim_channel(valid), "dim_customer": staging.dim_customer(),
+        "dim_date": st.dim_date(valid), "dim_product": staging.dim_product(),
+        "dim_promotion": st.dim_promotion(valid), "fact_sales": valid,
+    })
+    view.createOrReplaceTempView("dim_modeling_info")
+    return view
+
+
+def replicate_staging(spark, data_dir):
+    from starloom.plans import refresh as rf
+
+    wh, _ = warehouse_for(spark, data_dir, "replicate")
+    return rf.replicate_staging(wh, work_dir(spark, "replica"))
+
+
+def truncate_reload_staging(spark, data_dir):
+    from starloom.plans import refresh as rf
+
+    wh, raw = warehouse_for(spark, data_dir, "reload")
+    return rf.truncate_reload(wh, raw.sales_data, raw.customers, raw.catalog_docs)
+
+
+# Protection -------------------------------------------------------------------------
+
+# Parameters of the customer email cipher.
+EMAIL_SECRET = "fixture-key"
+EMAIL_SALT = "fixture-salt"
+EMAIL_IV = b"0123456789abcdef"
+
+
+def encrypt_customer_emails(spark, data_dir):
+    from starloom.functions import cipher
+
+    key = cipher.derive_key(EMAIL_SECRET, EMAIL_SALT)
+    customers = RawTables(spark, data_dir).customers
+    return customers.select("customer_id", cipher.encrypt(F.col("email"), key, EMAIL_IV).alias("email_cipher"))
+
+
+def decrypt_customer_emails(spark, data_dir):
+    from starloom.functions import cipher
+
+    key = cipher.derive_key(EMAIL_SECRET, EMAIL_SALT)
+    encrypted = encrypt_customer_emails(spark, data_dir)
+    return encrypted.select("customer_id", cipher.decrypt(F.col("email_cipher"), key, EMAIL_IV).alias("email"))
+
+
+# Ad-hoc questions ---------------------------------------------------------------------
+
+def screen_generated_sql(spark, data_dir):
+    from starloom.plans import adhoc
+
+    return adhoc.screen(RawTables(spark, data_dir).ask_log)
+
+
+def answer_questions(spark, data_dir):
+    from starloom.plans import adhoc
+    from starloom.plans import refresh as rf
+
+    wh, raw = warehouse_for(spark, data_dir, "ask")
+    rf.refresh_star(wh)
+    adhoc.create_layers(spark, wh)
+    return adhoc.answer(spark, raw.ask_log, wh.root + "/answers")
+
+
+# Generation -------------------------------------------------------------------------
+
+GENERATOR_SEED = 20240101
+GENERATED_SALES = 1_000_000
+GENERATED_CUSTOMERS = 1000
+
+
+def expand_product_models(spark, data_dir):
+    from starloom.operators import generate as gen
+
+    return gen.expand_product_models(RawTables(spark, data_dir).product_specs)
+
+
+def generate_catalog(spark, data_dir):
+    from starloom.operators import generate as gen
+
+    models = gen.expand_product_models(RawTables(spark, data_dir).product_specs)
+    return gen.generate_catalog(models, GENERATOR_SEED)
+
+
+def generate_transactions(spark, data_dir):
+    import datetime as dt
+
+    from starloom.operators import generate as gen
+
+    return gen.generate_transactions(spark, staging_of(spark, data_dir).catalog, GENERATED_SALES,
+                                     GENERATED_CUSTOMERS, dt.datetime(2026, 1, 1), GENERATOR_SEED)
+
+
+# Insights ---------------------------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark, data_dir):
+    from starloom.plans import insights as ins
+
+    return ins.approx_distinct_customers_by_month(enriched(spark, data_dir))
+
+
+def approx_sale_value_quantiles(spark, data_dir):
+    from starloom.plans import insights as ins
+
+    return ins.approx_sale_value_quantiles(enriched(spark, data_dir))
+
+
+def customer_spend_clusters(spark, data_dir):
+    from starloom.plans import insights as ins
+
+    return ins.spend_clusters(enriched(spark, data_dir))
+
+
+def category_revenue_forecast(spark, data_dir):
+    from starloom.plans import insights as ins
+
+    return ins.revenue_forecast(rp.monthly_category_revenue(enriched(spark, data_dir)))

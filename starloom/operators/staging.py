@@ -119,3 +119,61 @@ def product_dimension(staged_catalog: DataFrame) -> DataFrame:
         & (char_length("product_model") <= 100)
         & (char_length("product_type") <= 50)
     ).select("product_id", "product_model", "product_type")
+
+
+def classify_sales(raw_sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Raw sales (all nine columns) with ``reason``: the first check the row
+    fails on its way into the star, null for a valid sale.
+
+    Order of checks: null_value, too_long, out_of_range, unknown_product,
+    unknown_customer. Product and customer membership come from left joins
+    against the (unique) dimension keys, so no sale row is duplicated.
+    """
+    products = dim_product.select("product_id", F.lit(True).alias("_product_known"))
+    customers = dim_customer.select("customer_id", F.lit(True).alias("_customer_known"))
+    flagged = (
+        raw_sales.withColumn("_column_reason", sales_failure_reason())
+        .join(products, "product_id", "left")
+        .join(customers, "customer_id", "left")
+    )
+    reason = (
+        F.when(F.col("_column_reason").isNotNull(), F.col("_column_reason"))
+        .when(F.col("_product_known").isNull(), F.lit("unknown_product"))
+        .when(F.col("_customer_known").isNull(), F.lit("unknown_customer"))
+    )
+    return flagged.select(*[f.name for f in S.RAW_SALES.fields], reason.alias("reason"))
+
+
+def quarantine(raw_sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Every sales row that cannot enter the star, with its first failing
+    reason."""
+    return classify_sales(raw_sales, dim_product, dim_customer).filter(F.col("reason").isNotNull())
+
+
+def legacy_as_current(legacy: DataFrame, staged_catalog: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Old five-column dump mapped by name into the current sale layout.
+
+    The old layout has no channel or promotion, so those are null; the rows
+    therefore fail the sales column checks and can never be appended to
+    staging. ``product_known`` / ``customer_known`` tell whether the keys
+    exist in the staged catalog and customers.
+    """
+    products = staged_catalog.select("product_id", F.lit(True).alias("product_known"))
+    customers = staged_customers.select("customer_id", F.lit(True).alias("customer_known"))
+    mapped = legacy.select(
+        F.col("product_id").cast("bigint").alias("product_id"),
+        F.col("customer_id").cast("bigint").alias("customer_id"),
+        F.col("quantity").cast("int").alias("quantity"),
+        F.col("price").cast(S.MONEY).alias("price"),
+        F.col("time_stamp").cast("timestamp_ntz").alias("time_stamp"),
+        F.lit(None).cast("string").alias("channel"),
+        F.lit(None).cast("string").alias("promo_code"),
+        F.lit(None).cast(S.PERCENT).alias("discount_percent"),
+    )
+    return (
+        mapped.join(products, "product_id", "left")
+        .join(customers, "customer_id", "left")
+        .select(*S.SALE_COLUMNS,
+                F.coalesce("product_known", F.lit(False)).alias("product_known"),
+                F.coalesce("customer_known", F.lit(False)).alias("customer_known"))
+    )

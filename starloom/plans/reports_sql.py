@@ -9,7 +9,7 @@ staging rules and the valid-sale definition in plain SQL.
 from __future__ import annotations
 
 # White space removed from the ends of price text and names.
-_SPACE = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
+_SPACE = r"[\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]"
 
 STAGING_CTES = rf"""
 staged_sales AS (

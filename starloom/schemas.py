@@ -160,6 +160,11 @@ FACT_SALES = T.StructType(
 )
 
 
+def with_field(schema: T.StructType, name: str, data_type) -> T.StructType:
+    """A copy of ``schema`` with one more field (``StructType.add`` mutates)."""
+    return T.StructType(list(schema.fields)).add(name, data_type)
+
+
 @dataclass(frozen=True)
 class Contract:
     """Declared rules of one table: schema, text length limits, non-null

@@ -11,7 +11,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
-        return v
+        return ("bool", v)
     if isinstance(v, Decimal):
         return ("num", float(v))
     if isinstance(v, (int, float)):
