@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import star as st
 from starloom.plans import reports as rp
+from starloom.session import new_work_dir
 from starloom.sources.tables import RawTables
 
 # Report parameters.
@@ -161,21 +162,7 @@ def fact_sales(spark, data_dir):
 # Work folders -----------------------------------------------------------------
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run below ``spark.checkpoint.dir``.
-
-    When the session names no checkpoint folder and runs in local mode, a new
-    folder under the system temp directory is named as the checkpoint folder
-    first; on a cluster the setting must come from the cluster.
-    """
-    import tempfile
-
-    from starloom.session import new_work_dir, use_checkpoint_dir
-
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
+    """A fresh folder for one run below ``spark.checkpoint.dir``."""
     return new_work_dir(spark, purpose)
 
 

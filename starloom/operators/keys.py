@@ -12,7 +12,8 @@ How it scales:
 2. A group with more than ``chunk`` copies is split into chunk rows of at most
    ``chunk`` copies each, so no later task expands an unbounded group.
 3. Each (row, chunk) goes to one of ``buckets`` hash buckets. A running sum of
-   copies ordered by all columns inside each bucket gives the position within
+   copies ordered by the row hash and then all columns inside each bucket
+   gives the position within
    the bucket; the per-bucket totals (``buckets`` rows, a fixed bound) give
    each bucket's offset through a small broadcast join.
 4. Chunks expand back into their copies, each with its own id.
@@ -32,15 +33,20 @@ DEFAULT_CHUNK = 100_000
 
 def dense_ids(df: DataFrame, id_col: str, buckets: int = DEFAULT_BUCKETS,
               chunk: int = DEFAULT_CHUNK, id_type: str = "bigint") -> DataFrame:
-    """Return ``df`` with ``id_col`` first, numbering its rows 1..N densely."""
+    """Return ``df`` with ``id_col`` first, numbering its rows 1..N densely.
+
+    Rows are ordered by a 64-bit hash of all columns, then by the columns
+    themselves (so the order is total and the same on every run); sorting on
+    the hash first lets Spark's sort compare one long per row.
+    """
     cols = df.columns
-    order = [F.col(c).asc_nulls_first() for c in cols]
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    hashed = df.withColumn("_h", F.xxhash64(*cols))
+    collapsed = hashed.groupBy("_h", *cols).agg(F.count(F.lit(1)).alias("_copies"))
     chunked = (
         collapsed.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                             F.floor((F.col("_copies") - 1) / chunk))))
         .withColumn("_size", F.least(F.col("_copies") - F.col("_chunk") * chunk, F.lit(chunk).cast("bigint")))
-        .withColumn("_bucket", F.pmod(F.xxhash64(*cols, "_chunk"), F.lit(buckets)).cast("int"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("_h", "_chunk"), F.lit(buckets)).cast("int"))
         .drop("_copies")
     )
     totals = chunked.groupBy("_bucket").agg(F.sum("_size").alias("_total"))
@@ -49,10 +55,12 @@ def dense_ids(df: DataFrame, id_col: str, buckets: int = DEFAULT_BUCKETS,
         (F.sum("_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"),
     ).fillna(0, ["_offset"])
-    within = Window.partitionBy("_bucket").orderBy(*order, F.col("_chunk"))
+    order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in cols] + [F.col("_chunk")]
+    within = Window.partitionBy("_bucket").orderBy(*order)
     positioned = chunked.withColumn(
         "_end", F.sum("_size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
+    # One row per bucket: a table bounded by ``buckets``.
     numbered = positioned.join(F.broadcast(offsets), "_bucket")
     expanded = numbered.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_size") - 1)))
     first = F.col("_offset") + F.col("_end") - F.col("_size") + 1

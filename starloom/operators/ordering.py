@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import cut_lineage
+
 DEFAULT_BUCKETS = 64
 
 
@@ -56,6 +58,7 @@ def ordered_positions(
     running: Sequence[tuple[str, str]] = (),
     total: Sequence[tuple[str, str]] = (),
     buckets: int = DEFAULT_BUCKETS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add global ordering columns to ``df``.
 
@@ -69,7 +72,13 @@ def ordered_positions(
       all rows up to and including this one in the full order.
     * ``total``: (source, name) pairs; ``name`` is the sum of ``source`` over
       all rows.
+
+    With ``materialize`` the input is checkpointed first, so an expensive
+    upstream plan runs once; pass False when ``df`` is already cheap to read.
     """
+    if materialize:
+        # The input is read three times (boundaries, buckets, totals): keep one copy.
+        df = cut_lineage(df)
     bounds = _boundaries(df, value, buckets)
     v = F.col(value)
     b = df.withColumn("_bucket", _bucket_of(v, bounds, descending).cast("int"))
@@ -111,6 +120,7 @@ def ordered_positions(
     return out.select(cols)
 
 
-def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = DEFAULT_BUCKETS,
+              materialize: bool = True) -> DataFrame:
     """``rank_col`` = 1 + number of rows with a strictly greater ``value``."""
-    return ordered_positions(df, value, rank_col=rank_col, buckets=buckets)
+    return ordered_positions(df, value, rank_col=rank_col, buckets=buckets, materialize=materialize)

@@ -10,10 +10,11 @@ Plan notes:
   sales (three dimensions, the fact and the checks) read Parquet instead of
   recomputing the raw filters and de-duplication; it also cuts lineage, so a
   lost executor recomputes from the written tables.
-* Dimensions are written before the fact; the fact build then joins against
-  materialised dimensions whose file sizes the planner knows, so the tiny
-  channel and promotion tables are broadcast by Spark's size threshold and
-  larger ones fall back to shuffled joins (with adaptive skew splitting).
+* The channel, promotion and day members are aggregated from valid sales in
+  one pass and written before the fact; the fact build then joins dimensions
+  derived from that small, measured table, so Spark's size threshold
+  broadcasts them, and larger sides fall back to shuffled joins (with
+  adaptive skew splitting).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import schemas as S
 from starloom.functions.calendar import calendar_columns, date_key, sale_date
@@ -95,29 +97,37 @@ def load_staging(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: Data
     return warehouse.staging.publish(tables, full=True, checks=[_staging_key_check])
 
 
+def _duplicate_keys(layer: Layer, pending: Commit, keys: dict[str, str]) -> DataFrame:
+    """Tables whose key is null or repeated, in one job over all tables."""
+    parts = [
+        layer.read(table, pending).groupBy(key).count()
+        .filter((F.col("count") > 1) | F.col(key).isNull())
+        .select(F.lit(table).alias("table_name"))
+        for table, key in keys.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _key_problems(layer: Layer, pending: Commit, keys: dict[str, str]) -> list[str]:
+    bad = sorted({r["table_name"] for r in _duplicate_keys(layer, pending, keys).distinct().collect()})
+    return [f"{table}: key {keys[table]} is null or not unique" for table in bad]
+
+
 def _staging_key_check(layer: Layer, pending: Commit) -> list[str]:
-    problems = []
-    for table, key in (("customers", "customer_id"), ("catalog", "product_id")):
-        dupes = layer.read(table, pending).groupBy(key).count().filter("count > 1").limit(1).count()
-        if dupes:
-            problems.append(f"staging {table}: {key} is not unique")
-    return problems
+    return _key_problems(layer, pending, {"customers": "customer_id", "catalog": "product_id"})
 
 
 # Star ------------------------------------------------------------------------
 
+STAR_KEYS = {
+    "dim_channel": "channel_id", "dim_customer": "customer_id", "dim_date": "date_id",
+    "dim_promotion": "promo_id", "dim_product": "product_id", "fact_sales": "sales_id",
+}
+
+
 def _star_checks(layer: Layer, pending: Commit) -> list[str]:
     """Primary keys unique and not null; every fact key in its dimension."""
-    problems = []
-    keys = {
-        "dim_channel": ["channel_id"], "dim_customer": ["customer_id"], "dim_date": ["date_id"],
-        "dim_promotion": ["promo_id"], "dim_product": ["product_id"], "fact_sales": ["sales_id"],
-    }
-    for table, key in keys.items():
-        df = layer.read(table, pending)
-        bad = df.groupBy(*key).count().filter((F.col("count") > 1) | F.col(key[0]).isNull()).limit(1).count()
-        if bad:
-            problems.append(f"{table}: key {key} not unique or null")
+    problems = _key_problems(layer, pending, STAR_KEYS)
     fact = layer.read("fact_sales", pending)
     fks = {
         "product_id": layer.read("dim_product", pending),
@@ -132,10 +142,22 @@ def _star_checks(layer: Layer, pending: Commit) -> list[str]:
     return problems
 
 
+MEMBERS_SCHEMA = T.StructType([
+    T.StructField("channel", T.StringType()),
+    T.StructField("promo_code", T.StringType()),
+    T.StructField("discount_percent", S.PERCENT),
+    T.StructField("day", T.DateType()),
+])
+
+
 def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Commit:
     """Build the star from the published staging tables and publish all six
     tables (plus the quarantined sales) as one full batch.
 
+    The channel, promotion and date members come from one aggregation over the
+    valid sales (partial, so it shrinks to the distinct combinations before
+    the shuffle), written once; the three dimensions are derived from that
+    small table, and the fact joins dimensions whose sizes the planner knows.
     ``raw_sales`` (optional) is classified for the quarantine table: every raw
     row that does not become a fact row, with the first reason it fails.
     """
@@ -143,22 +165,21 @@ def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Co
     dim_product = staging.dim_product()
     dim_customer = staging.dim_customer()
     valid = staging.valid_sales(with_attributes=False)
-    # Dimensions first, so the fact joins materialised, measured tables.
-    dims = {
-        "dim_channel": st.dim_channel(valid),
-        "dim_promotion": st.dim_promotion(valid),
-        "dim_date": st.dim_date(valid),
+    members = valid.select("channel", "promo_code", "discount_percent",
+                           sale_date("time_stamp").alias("day")).distinct()
+    scratch = Layer(warehouse.spark, warehouse.root, "_build", {"members": MEMBERS_SCHEMA})
+    built = scratch.publish({"members": members}, full=True)
+    members = scratch.read("members", built)
+    channels = st.dim_channel(members)
+    promotions = st.dim_promotion(members)
+    tables = {
+        "dim_channel": channels,
+        "dim_promotion": promotions,
+        "dim_date": members.select(F.col("day").cast("timestamp_ntz").alias("time_stamp")).transform(st.dim_date),
         "dim_product": dim_product,
         "dim_customer": dim_customer,
+        "fact_sales": st.fact_sales(valid, channels, promotions),
     }
-    scratch = Layer(warehouse.spark, warehouse.root, "_build", {k: ANALYTICS_SCHEMAS[k] for k in dims})
-    built = scratch.publish({k: dims[k] for k in ("dim_channel", "dim_promotion")}, full=True)
-    channels = scratch.read("dim_channel", built)
-    promotions = scratch.read("dim_promotion", built)
-    tables = dict(dims)
-    tables["dim_channel"] = channels
-    tables["dim_promotion"] = promotions
-    tables["fact_sales"] = st.fact_sales(valid, channels, promotions)
     if raw_sales is not None:
         tables["quarantine_sales"] = stg.quarantine(raw_sales, dim_product, dim_customer)
     return warehouse.analytics.publish(tables, full=True, checks=[_star_checks])

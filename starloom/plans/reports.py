@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import month_period
 from starloom.operators.ordering import ordered_positions, rank_desc
+from starloom.session import cut_lineage
 
 
 
@@ -164,7 +165,7 @@ def product_revenue_vs_quantity(sales: DataFrame) -> DataFrame:
     per_product = sales.groupBy("product_id", "product_model", "product_type").agg(
         _rev().alias("total_revenue"), _qty().alias("total_quantity")
     )
-    ranked = rank_desc(per_product, "total_revenue", "revenue_rank")
+    ranked = rank_desc(cut_lineage(per_product), "total_revenue", "revenue_rank", materialize=False)
     ranked = rank_desc(ranked, "total_quantity", "quantity_rank")
     return ranked.select(
         "product_id", "product_model", "product_type", "total_revenue", "total_quantity",

@@ -44,14 +44,21 @@ class Layer:
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
         self.schemas = schemas
+        self._head: Commit | None = None
 
     # Commits -------------------------------------------------------------
 
     def _commits_path(self) -> str:
         return f"{self.path}/_commits"
 
-    def head(self) -> Commit | None:
-        """The newest committed batch, or None for an empty layer."""
+    def head(self, refresh: bool = False) -> Commit | None:
+        """The newest committed batch, or None for an empty layer.
+
+        The answer is remembered until this layer publishes again or
+        ``refresh`` is set (to see batches committed by another writer).
+        """
+        if self._head is not None and not refresh:
+            return self._head
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits_path()}/*")
             # One small record per batch.
@@ -60,7 +67,8 @@ class Layer:
             return None
         if row is None or row["c"] is None:
             return None
-        return Commit(batch=row["c"]["batch"], base=row["c"]["base"])
+        self._head = Commit(batch=row["c"]["batch"], base=row["c"]["base"])
+        return self._head
 
     def _commit(self, batch: int, base: int, tables: list[str]) -> None:
         record = self.spark.createDataFrame([(batch, base, tables)], _COMMIT_SCHEMA)
@@ -99,7 +107,7 @@ class Layer:
         the rows are written and before the commit; each returns a list of
         problems, and any problem aborts the publication.
         """
-        current = self.head()
+        current = self.head(refresh=True)
         batch = (current.batch + 1) if current else 1
         base = batch if (full or current is None) else current.base
         for name, df in tables.items():
@@ -119,6 +127,7 @@ class Layer:
         if problems:
             raise PublishError(problems)
         self._commit(batch, base, sorted(tables))
+        self._head = pending
         return pending
 
 

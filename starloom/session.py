@@ -2,12 +2,13 @@
 
 Jobs that cut lineage or publish tables write below the folder the cluster
 names in ``spark.checkpoint.dir``. The library reads that setting from the
-session; it never invents a machine-local folder on its own. Callers running
-locally (tests, benchmarks) name one with :func:`use_checkpoint_dir`.
+session. Only a local-mode session that names none gets a fresh folder of its
+own (see :func:`ensure_checkpoint_dir`); a cluster session must name one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,17 +74,29 @@ def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
     return path.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session.
+
+    When the session names none and runs in local mode, a new folder under
+    the system temp directory is named first (a single machine shares it with
+    itself); on a cluster the setting must come from the cluster.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        configured = tempfile.mkdtemp(prefix="run-")
+    return use_checkpoint_dir(spark, configured)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint folder for one run."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return f"{checkpoint_dir(spark)}/starloom/{purpose}-{uuid.uuid4().hex[:12]}"
+    root = ensure_checkpoint_dir(spark)
+    return f"{root}/starloom/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: materialises ``df`` in the shared checkpoint folder
     so later stages and retried tasks read it back instead of recomputing."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
