@@ -72,15 +72,25 @@ def customer_and_catalog_key_violations(raw_customers: DataFrame, catalog_docs:
 def foreign_key_violations(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """For each ``fk_column -> dimension`` pair, the key values used by
     ``sales`` that are absent from the dimension, with how many sale rows use
-    them. Sales are counted per key first (partial aggregation), then
-    anti-joined with the dimension's keys."""
-    parts = []
-    for fk, dim in dims.items():
-        used = sales.groupBy(fk).agg(F.count(F.lit(1)).alias("row_count"))
-        missing = used.join(dim.select(fk).distinct(), fk, "left_anti")
-        parts.append(missing.select(F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("key_value"),
-                                    "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+    them.
+
+    One pass over ``sales``: each row yields one (fk_column, key) pair per
+    foreign key, the pairs are counted (partial aggregation, so hot keys
+    shrink before the shuffle) and anti-joined once with the union of the
+    dimensions' keys. A null key never matches and is reported.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("key_value")) for fk in dims
+    ]))
+    used = (
+        sales.select(pairs.alias("_p")).select("_p.*")
+        .groupBy("fk_column", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    known = reduce(DataFrame.unionByName, [
+        dim.select(F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("key_value"))
+        for fk, dim in dims.items()
+    ]).distinct()
+    return used.join(known, ["fk_column", "key_value"], "left_anti")
 
 
 def sale_price_mismatches(staged_sales: DataFrame, staged_catalog: DataFrame) -> DataFrame:

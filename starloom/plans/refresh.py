@@ -167,11 +167,13 @@ def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Co
     valid = staging.valid_sales(with_attributes=False)
     members = valid.select("channel", "promo_code", "discount_percent",
                            sale_date("time_stamp").alias("day")).distinct()
-    scratch = Layer(warehouse.spark, warehouse.root, "_build", {"members": MEMBERS_SCHEMA})
-    built = scratch.publish({"members": members}, full=True)
-    members = scratch.read("members", built)
-    channels = st.dim_channel(members)
-    promotions = st.dim_promotion(members)
+    scratch = Layer(warehouse.spark, warehouse.root, "_build",
+                    {"members": MEMBERS_SCHEMA, "dim_channel": S.DIM_CHANNEL, "dim_promotion": S.DIM_PROMOTION})
+    members = scratch.read("members", scratch.publish({"members": members}, full=True))
+    numbered = scratch.publish({"dim_channel": st.dim_channel(members),
+                                "dim_promotion": st.dim_promotion(members)}, full=True)
+    channels = scratch.read("dim_channel", numbered)
+    promotions = scratch.read("dim_promotion", numbered)
     tables = {
         "dim_channel": channels,
         "dim_promotion": promotions,
