@@ -102,7 +102,8 @@ def ordered_positions(
     )
     local = b
     if rank_col:
-        local = local.withColumn("_lrank", F.rank().over(within))
+        by_value = Window.partitionBy("_bucket").orderBy(vorder)
+        local = local.withColumn("_lrank", F.rank().over(by_value))
     if position_col:
         local = local.withColumn("_lpos", F.row_number().over(within))
     for src, _ in running:
@@ -114,7 +115,7 @@ def ordered_positions(
     if position_col:
         cols.append((F.col("_off_cnt") + F.col("_lpos")).cast("bigint").alias(position_col))
     for src, name in running:
-        cols.append((F.col(f"_off_{src}") + F.col(f"_lrun_{src}")).alias(name))
+        cols.append((F.col(f"_off_{src}") + F.coalesce(F.col(f"_lrun_{src}"), F.lit(0))).alias(name))
     for src, name in total:
         cols.append(F.col(f"_all_{src}").alias(name))
     return out.select(cols)
