@@ -104,3 +104,37 @@ def generate_transactions(spark: SparkSession, catalog: DataFrame, n: int, n_cus
         discounted_price("product_price", "discount_percent").alias("price"),
         "time_stamp", "channel", "promo_code", "discount_percent",
     )
+
+
+# Syllables for invented names; a name is two or three of them, capitalised.
+NAME_SYLLABLES = ["ka", "lo", "mi", "ra", "ven", "to", "sa", "rin", "da", "el", "no", "bri", "tha", "mor",
+                  "li", "ze", "ga", "ros", "wen", "fi"]
+SEGMENTS = ["Consumer", "Corporate", "Home Office"]
+EMAIL_DOMAIN = "example.com"
+
+
+def _invented_name(seed: int, row_id: Column, field: str) -> Column:
+    syllables = F.array(*[F.lit(s) for s in NAME_SYLLABLES])
+    parts = [F.element_at(syllables, (draw(seed, row_id, f"{field}{i}", len(NAME_SYLLABLES)) + 1).cast("int"))
+             for i in range(3)]
+    two = F.concat(parts[0], parts[1])
+    three = F.concat(parts[0], parts[1], parts[2])
+    word = F.when(draw(seed, row_id, f"{field}-len", 2) == 0, two).otherwise(three)
+    return F.initcap(word)
+
+
+def generate_customers(spark: SparkSession, n: int, seed: int, domain: str = EMAIL_DOMAIN) -> DataFrame:
+    """Customers 1..n with invented alphabetic names, an email made of first
+    and last name (no separator, case kept) and a uniform segment."""
+    from starloom.functions.text import derive_email
+
+    rid = F.col("id")
+    people = spark.range(1, n + 1).select(
+        rid.alias("customer_id"),
+        _invented_name(seed, rid, "first").alias("first_name"),
+        _invented_name(seed, rid, "last").alias("last_name"),
+        F.element_at(F.array(*[F.lit(s) for s in SEGMENTS]), (draw(seed, rid, "segment", 3) + 1).cast("int"))
+        .alias("segment"),
+    )
+    return people.select("customer_id", "first_name", "last_name",
+                         derive_email("first_name", "last_name", domain).alias("email"), "segment")

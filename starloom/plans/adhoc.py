@@ -52,6 +52,16 @@ def create_layers(spark: SparkSession, warehouse, database: str = "analytics") -
         )
 
 
+def select(spark: SparkSession, sql_text: str) -> DataFrame:
+    """Run one caller-supplied query after screening it; raises ValueError
+    when the screened statement does not start with SELECT."""
+    probe = spark.createDataFrame([(sql_text,)], "response_sql string")
+    row = probe.select(screen_statement("response_sql").alias("s")).select("s", is_select("s").alias("ok")).first()
+    if not row["ok"]:
+        raise ValueError("only SELECT statements are accepted")
+    return spark.sql(row["s"].rstrip().rstrip(";"))
+
+
 def run_statements(spark: SparkSession, statements: list[str], out_dir: str) -> DataFrame:
     """Run each statement once; rows become JSON records. Statements that fail
     to analyse or run give one row with the error instead."""

@@ -67,3 +67,13 @@ def test_transaction_shares_and_prices(spark):
     again = gen.generate_transactions(spark, catalog.repartition(3), 2_000, 1000, end, seed=11)
     first = gen.generate_transactions(spark, catalog, 2_000, 1000, end, seed=11)
     assert sorted(again.collect()) == sorted(first.collect())
+
+
+def test_generated_customers(spark):
+    a = gen.generate_customers(spark, 500, seed=5)
+    rows = a.collect()
+    assert [r["customer_id"] for r in sorted(rows)] == list(range(1, 501))
+    assert all(r["first_name"].isalpha() and r["last_name"].isalpha() for r in rows)
+    assert all(r["email"] == f"{r['first_name']}{r['last_name']}@example.com" for r in rows)
+    assert {r["segment"] for r in rows} == {"Consumer", "Corporate", "Home Office"}
+    assert sorted(rows) == sorted(gen.generate_customers(spark, 500, seed=5).repartition(4).collect())
