@@ -72,3 +72,28 @@ def small_dense_ids(df: DataFrame, id_col: str, id_type: str = "int") -> DataFra
     already distinct, so there is no copy to expand; numbering follows the
     sort order of all columns."""
     return dense_ids(df, id_col, buckets=64, id_type=id_type)
+
+
+def positions_of_dense_key(df: DataFrame, key: str, key_max: int, out_col: str,
+                           buckets: int = DEFAULT_BUCKETS, id_type: str = "bigint") -> DataFrame:
+    """Number the rows of ``df`` 1..N in order of ``key``, a unique integer
+    key whose values lie in 1..``key_max`` (such as the dense staging id of
+    a filtered subset of rows).
+
+    Buckets are plain ranges of the key (``(key - 1) div width``), so they
+    are balanced without sampling; each bucket's row count gives its offset
+    (a table bounded by ``buckets``) and a window sorted on the one key column
+    numbers rows inside the bucket.
+    """
+    width = max(1, -(-key_max // buckets))
+    b = df.withColumn("_bucket", ((F.col(key) - 1) / width).cast("bigint"))
+    totals = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = totals.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
+    local = b.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
+    # One row per bucket: a table bounded by ``buckets``.
+    numbered = local.join(F.broadcast(offsets), "_bucket")
+    return numbered.select((F.col("_offset") + F.col("_pos")).cast(id_type).alias(out_col), *df.columns)

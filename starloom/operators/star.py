@@ -25,7 +25,7 @@ from starloom import schemas as S
 from starloom.functions.calendar import calendar_columns, date_key, sale_date, weekday_indicator
 from starloom.functions.money import line_revenue
 from starloom.operators import staging as stg
-from starloom.operators.keys import dense_ids, small_dense_ids
+from starloom.operators.keys import dense_ids, positions_of_dense_key, small_dense_ids
 
 ENRICHED_COLUMNS = [
     "product_id", "product_model", "product_type", "customer_id", "segment", "date",
@@ -57,19 +57,21 @@ class Staging:
     def dim_customer(self) -> DataFrame:
         return self.customers
 
-    def valid_sales(self, with_attributes: bool = True) -> DataFrame:
+    def valid_sales(self, with_attributes: bool = True, keep_id: bool = False) -> DataFrame:
         """Staged sales whose product and customer are in their dimensions.
 
         With ``with_attributes`` the product model and type and the customer
-        segment come along from the lookups.
+        segment come along from the lookups; with ``keep_id`` the staging id
+        is kept (staged sales must carry it).
         """
-        sales = self.sales.select(*S.SALE_COLUMNS)
+        cols = (["id"] if keep_id else []) + list(S.SALE_COLUMNS)
+        sales = self.sales.select(*cols)
         products = self.dim_product()
         customers = self.dim_customer().select("customer_id", "segment")
         if not with_attributes:
             return sales.join(products.select("product_id"), "product_id", "left_semi").join(
                 customers.select("customer_id"), "customer_id", "left_semi"
-            ).select(*S.SALE_COLUMNS)
+            ).select(*cols)
         return (
             sales.join(products, "product_id")
             .join(customers, "customer_id")
@@ -96,12 +98,19 @@ def dim_date(valid_sales: DataFrame) -> DataFrame:
     return days.select(calendar_columns(F.col("_day").cast("timestamp_ntz")))
 
 
-def fact_sales(valid_sales: DataFrame, channels: DataFrame, promotions: DataFrame) -> DataFrame:
+def fact_sales(valid_sales: DataFrame, channels: DataFrame, promotions: DataFrame,
+               staged_rows: int | None = None) -> DataFrame:
     """One row per valid sale with its surrogate and dimension keys.
 
-    ``date_id`` is computed from the timestamp rather than looked up.
+    ``date_id`` is computed from the timestamp rather than looked up. When the
+    valid sales carry the staging ``id`` (1..``staged_rows``), ``sales_id`` is
+    the position of that id among valid sales; otherwise the rows are numbered
+    by their content with :func:`dense_ids`.
     """
-    numbered = dense_ids(valid_sales.select(*S.SALE_COLUMNS), "sales_id")
+    if staged_rows is not None and "id" in valid_sales.columns:
+        numbered = positions_of_dense_key(valid_sales, "id", staged_rows, "sales_id").drop("id")
+    else:
+        numbered = dense_ids(valid_sales.select(*S.SALE_COLUMNS), "sales_id")
     return (
         numbered.join(channels, numbered.channel == channels.channel_name)
         .join(promotions, ["promo_code", "discount_percent"])

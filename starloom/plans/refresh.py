@@ -180,7 +180,8 @@ def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Co
         "dim_date": members.select(F.col("day").cast("timestamp_ntz").alias("time_stamp")).transform(st.dim_date),
         "dim_product": dim_product,
         "dim_customer": dim_customer,
-        "fact_sales": st.fact_sales(valid, channels, promotions),
+        "fact_sales": st.fact_sales(staging.valid_sales(with_attributes=False, keep_id=True), channels,
+                                    promotions, staged_rows=_largest(staging.sales, "id")),
     }
     if raw_sales is not None:
         tables["quarantine_sales"] = stg.quarantine(raw_sales, dim_product, dim_customer)
