@@ -66,7 +66,7 @@ def run_statements(spark: SparkSession, statements: list[str], out_dir: str) ->
     """Run each statement once; rows become JSON records. Statements that fail
     to analyse or run give one row with the error instead."""
     for i, stmt in enumerate(statements):
-        target = f"{out_dir}/statement={i:06d}"
+        target = f"{out_dir}/statement_index={i:06d}"
         try:
             result = spark.sql(stmt.rstrip().rstrip(";"))
             records = result_records(result).select(
@@ -77,12 +77,13 @@ def run_statements(spark: SparkSession, statements: list[str], out_dir: str) ->
             )
             records.write.mode("overwrite").parquet(target)
         except (PySparkException, Exception) as exc:
-            message = str(exc).splitlines()[0][:500] if str(exc) else type(exc).__name__
+            lines = [line for line in str(exc).splitlines() if line.strip()]
+            message = lines[0][:500] if lines else type(exc).__name__
             spark.createDataFrame([(stmt, None, None, message)], ANSWER_SCHEMA).write.mode(
                 "overwrite").parquet(target)
     if not statements:
         return spark.createDataFrame([], ANSWER_SCHEMA)
-    return spark.read.schema(ANSWER_SCHEMA).parquet(out_dir)
+    return spark.read.parquet(out_dir).select(*ANSWER_SCHEMA.fieldNames())
 
 
 def answer(spark: SparkSession, ask_log: DataFrame, out_dir: str) -> DataFrame:

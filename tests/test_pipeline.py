@@ -93,3 +93,32 @@ def test_increments_equal_a_full_refresh(spark, warehouse, scratch):
     assert incremental == sorted(rf.star_sales_view(full.star()).collect())
     ids = sorted(r[0] for r in warehouse.star().fact_sales.select("sales_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_answers_run_accepted_statements_only(spark, warehouse):
+    from starloom.plans import adhoc
+
+    sales, customers, docs = frames(spark)
+    rf.load_staging(warehouse, sales, customers, docs)
+    rf.refresh_star(warehouse)
+    adhoc.create_layers(spark, warehouse)
+    # Made-up generated SQL answers for the test.
+    asks = spark.createDataFrame([
+        (1, "revenue by channel", "```sql\nSELECT channel_id, count(*) AS n FROM analytics.fact_sales GROUP BY channel_id```"),
+        (2, "drop it", "DROP TABLE analytics.fact_sales"),
+        (3, "broken", "SELECT nothing FROM nowhere"),
+        (4, "same as 1", "SELECT channel_id, count(*) AS n FROM analytics.fact_sales GROUP BY channel_id;"),
+    ], "request_id bigint, question string, response_sql string").withColumn(
+        "asked_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    out = adhoc.answer(spark, asks, warehouse.root + "/answers").collect()
+    by_request = {}
+    for r in out:
+        by_request.setdefault(r["request_id"], []).append(r)
+    assert set(by_request) == {1, 3, 4}
+    assert len(by_request[1]) == 3 and all(r["record"] for r in by_request[1])
+    assert sorted(r["record"] for r in by_request[1]) == sorted(r["record"] for r in by_request[4])
+    assert by_request[3][0]["error"] and by_request[3][0]["record"] is None
+    assert warehouse.star().fact_sales.count() == 12
+    with pytest.raises(ValueError):
+        adhoc.select(spark, "DELETE FROM analytics.fact_sales")
+    assert adhoc.select(spark, "select count(*) from analytics.dim_channel").first()[0] == 3
