@@ -225,7 +225,7 @@ def spending_tiers(behavior: DataFrame, bounds: Sequence[float]) -> DataFrame:
     return (
         behavior.withColumn("tier", tier.cast("int"))
         .groupBy("tier")
-        .agg(F.count(F.lit(1)).alias("customers"), F.sum("total_spend").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("total_spend").cast("decimal(31,2)").alias("revenue"))
         .select("tier", lower.alias("lower_bound"), upper.alias("upper_bound"), "customers", "revenue")
     )
 
@@ -260,7 +260,7 @@ def weekday_weekend_revenue(sales: DataFrame) -> DataFrame:
         _rev().alias("_rev"), _qty().alias("_qty"), F.count(F.lit(1)).alias("_n")
     )
     return per_day.groupBy("weekday_indicator").agg(
-        F.sum("_rev").alias("total_revenue"),
+        F.sum("_rev").cast("decimal(31,2)").alias("total_revenue"),
         F.sum("_qty").cast("bigint").alias("total_quantity"),
         F.sum("_n").cast("bigint").alias("sales"),
         F.count(F.lit(1)).alias("days"),
