@@ -125,9 +125,14 @@ STAR_KEYS = {
 }
 
 
-def _star_checks(layer: Layer, pending: Commit) -> list[str]:
-    """Primary keys unique and not null; every fact key in its dimension."""
-    problems = _key_problems(layer, pending, STAR_KEYS)
+def _star_key_check(layer: Layer, pending: Commit) -> list[str]:
+    """Primary keys unique and not null."""
+    return _key_problems(layer, pending, STAR_KEYS)
+
+
+def _star_fk_check(layer: Layer, pending: Commit) -> list[str]:
+    """Every fact key in its dimension."""
+    problems = []
     fact = layer.read("fact_sales", pending)
     fks = {
         "product_id": layer.read("dim_product", pending),
@@ -142,6 +147,8 @@ def _star_checks(layer: Layer, pending: Commit) -> list[str]:
     return problems
 
 
+STAR_CHECKS = [_star_key_check, _star_fk_check]
+
 MEMBERS_SCHEMA = T.StructType([
     T.StructField("channel", T.StringType()),
     T.StructField("promo_code", T.StringType()),
@@ -185,7 +192,7 @@ def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Co
     }
     if raw_sales is not None:
         tables["quarantine_sales"] = stg.quarantine(raw_sales, dim_product, dim_customer)
-    return warehouse.analytics.publish(tables, full=True, checks=[_star_checks])
+    return warehouse.analytics.publish(tables, full=True, checks=STAR_CHECKS)
 
 
 def star_row_counts(warehouse: Warehouse) -> DataFrame:
@@ -307,7 +314,7 @@ def append_sales(warehouse: Warehouse, new_raw_sales: DataFrame) -> Commit:
         "dim_date": new_days,
         "fact_sales": fact,
     }
-    return warehouse.analytics.publish(tables, full=False, checks=[_star_checks])
+    return warehouse.analytics.publish(tables, full=False, checks=STAR_CHECKS)
 
 
 def star_sales_view(star: st.Star) -> DataFrame:

@@ -18,6 +18,7 @@ not scan old batches. One writer per layer at a time is assumed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -110,9 +111,10 @@ class Layer:
         current = self.head(refresh=True)
         batch = (current.batch + 1) if current else 1
         base = batch if (full or current is None) else current.base
-        for name, df in tables.items():
+
+        def write(name: str) -> None:
             schema = self.schemas[name]
-            conformed = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            conformed = tables[name].select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
             (
                 conformed.withColumn("batch", F.lit(batch).cast("bigint"))
                 .write.mode("overwrite")
@@ -120,10 +122,13 @@ class Layer:
                 .partitionBy("batch")
                 .parquet(self.table_path(name))
             )
+
+        # The tables are independent jobs: submit them together so small
+        # tables do not wait on each other.
+        run_concurrently([lambda n=n: write(n) for n in tables])
         pending = Commit(batch=batch, base=base)
-        problems = []
-        for check in checks or []:
-            problems.extend(check(self, pending))
+        problems = [p for found in run_concurrently([lambda c=c: c(self, pending) for c in checks or []])
+                    for p in found]
         if problems:
             raise PublishError(problems)
         self._commit(batch, base, sorted(tables))
@@ -131,6 +136,17 @@ class Layer:
         return pending
 
 
+def run_concurrently(tasks: list, max_workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads (Spark runs
+    jobs from different threads side by side); returns their results in order
+    and re-raises the first failure."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 class PublishError(RuntimeError):
     """Raised when the checks of a batch fail; the batch stays unpublished."""
 
