@@ -10,13 +10,13 @@ request that asked it.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import schemas as S
 from starloom.functions.sqltext import is_select, screen_statement
+from starloom.plans.warehouse import run_concurrently
 from starloom.sources.exchange import result_records
 
 ANSWER_SCHEMA = T.StructType(
@@ -64,8 +64,10 @@ def select(spark: SparkSession, sql_text: str) -> DataFrame:
 
 def run_statements(spark: SparkSession, statements: list[str], out_dir: str) -> DataFrame:
     """Run each statement once; rows become JSON records. Statements that fail
-    to analyse or run give one row with the error instead."""
-    for i, stmt in enumerate(statements):
+    to analyse or run give one row with the error instead. Statements run as
+    independent jobs, a few at a time."""
+
+    def run_one(i: int, stmt: str) -> None:
         target = f"{out_dir}/statement_index={i:06d}"
         try:
             result = spark.sql(stmt.rstrip().rstrip(";"))
@@ -76,13 +78,15 @@ def run_statements(spark: SparkSession, statements: list[str], out_dir: str) ->
                 F.lit(None).cast("string").alias("error"),
             )
             records.write.mode("overwrite").parquet(target)
-        except (PySparkException, Exception) as exc:
+        except Exception as exc:
             lines = [line for line in str(exc).splitlines() if line.strip()]
             message = lines[0][:500] if lines else type(exc).__name__
             spark.createDataFrame([(stmt, None, None, message)], ANSWER_SCHEMA).write.mode(
                 "overwrite").parquet(target)
+
     if not statements:
         return spark.createDataFrame([], ANSWER_SCHEMA)
+    run_concurrently([lambda i=i, s=s: run_one(i, s) for i, s in enumerate(statements)])
     return spark.read.parquet(out_dir).select(*ANSWER_SCHEMA.fieldNames())
 
 
