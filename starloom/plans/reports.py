@@ -232,24 +232,23 @@ def spending_tiers(behavior: DataFrame, bounds: Sequence[float]) -> DataFrame:
 
 def promotion_lift(sales: DataFrame, no_promotion: str = "None") -> DataFrame:
     """Mean units and revenue per sale line for each code, relative to the
-    no-promotion code's means (1.0 for that code, null when it has no sales)."""
-    per_code = sales.groupBy("promo_code").agg(
+    no-promotion code's means (1.0 for that code, null when it has no sales).
+
+    The per-code table (one row per code) is materialised once; the baseline
+    means are read from it as two numbers and applied as literals.
+    """
+    per_code = cut_lineage(sales.groupBy("promo_code").agg(
         F.count(F.lit(1)).alias("sales"),
         (F.sum("product_quantity").cast("double") / F.count(F.lit(1))).alias("avg_units"),
         (F.sum("line_revenue").cast("double") / F.count(F.lit(1))).alias("avg_revenue"),
-    )
-    # One row per code: the baseline means spread over the aggregated codes.
-    codes = Window.partitionBy(F.lit(1))
-    is_base = F.col("promo_code") == no_promotion
-    joined = per_code.select(
-        "*",
-        F.max(F.when(is_base, F.col("avg_units"))).over(codes).alias("_base_units"),
-        F.max(F.when(is_base, F.col("avg_revenue"))).over(codes).alias("_base_revenue"),
-    )
-    return joined.select(
+    ))
+    base = per_code.filter(F.col("promo_code") == no_promotion).select("avg_units", "avg_revenue").first()
+    base_units = F.lit(base["avg_units"] if base else None).cast("double")
+    base_revenue = F.lit(base["avg_revenue"] if base else None).cast("double")
+    return per_code.select(
         "promo_code", "sales", "avg_units", "avg_revenue",
-        F.try_divide("avg_units", "_base_units").alias("units_lift"),
-        F.try_divide("avg_revenue", "_base_revenue").alias("revenue_lift"),
+        F.try_divide(F.col("avg_units"), base_units).alias("units_lift"),
+        F.try_divide(F.col("avg_revenue"), base_revenue).alias("revenue_lift"),
     )
 
 
