@@ -19,11 +19,11 @@ Plan notes:
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom import schemas as S
 from starloom.functions.calendar import calendar_columns, date_key, sale_date
@@ -31,7 +31,7 @@ from starloom.operators import quality as q
 from starloom.operators import staging as stg
 from starloom.operators import star as st
 from starloom.operators.keys import dense_ids, small_dense_ids
-from starloom.plans.warehouse import Commit, Layer
+from starloom.plans.warehouse import Commit, Layer, run_concurrently
 
 QUARANTINE_SCHEMA = S.with_field(S.RAW_SALES, "reason", "string")
 CUSTOMER_REJECTS_SCHEMA = S.with_field(S.CUSTOMERS, "reason", "string")
@@ -149,12 +149,6 @@ def _star_fk_check(layer: Layer, pending: Commit) -> list[str]:
 
 STAR_CHECKS = [_star_key_check, _star_fk_check]
 
-MEMBERS_SCHEMA = T.StructType([
-    T.StructField("channel", T.StringType()),
-    T.StructField("promo_code", T.StringType()),
-    T.StructField("discount_percent", S.PERCENT),
-    T.StructField("day", T.DateType()),
-])
 
 
 def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Commit:
@@ -174,13 +168,16 @@ def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Co
     valid = staging.valid_sales(with_attributes=False)
     members = valid.select("channel", "promo_code", "discount_percent",
                            sale_date("time_stamp").alias("day")).distinct()
-    scratch = Layer(warehouse.spark, warehouse.root, "_build",
-                    {"members": MEMBERS_SCHEMA, "dim_channel": S.DIM_CHANNEL, "dim_promotion": S.DIM_PROMOTION})
-    members = scratch.read("members", scratch.publish({"members": members}, full=True))
-    numbered = scratch.publish({"dim_channel": st.dim_channel(members),
-                                "dim_promotion": st.dim_promotion(members)}, full=True)
-    channels = scratch.read("dim_channel", numbered)
-    promotions = scratch.read("dim_promotion", numbered)
+    spark = warehouse.spark
+    build = f"{warehouse.root}/_build/{uuid.uuid4().hex[:12]}"
+    members.write.parquet(f"{build}/members")
+    members = spark.read.parquet(f"{build}/members")
+    run_concurrently([
+        lambda: st.dim_channel(members).write.parquet(f"{build}/dim_channel"),
+        lambda: st.dim_promotion(members).write.parquet(f"{build}/dim_promotion"),
+    ])
+    channels = spark.read.parquet(f"{build}/dim_channel")
+    promotions = spark.read.parquet(f"{build}/dim_promotion")
     tables = {
         "dim_channel": channels,
         "dim_promotion": promotions,
