@@ -233,6 +233,15 @@ def quarantine_bad_sales(spark, data_dir):
     return spark.read.parquet(path)
 
 
+def quarantine_summary(spark, data_dir):
+    """Rows per quarantine reason (and valid rows), with their share and
+    landing window."""
+    staging = staging_of(spark, data_dir)
+    classified = stg.classify_sales(RawTables(spark, data_dir).sales_data, staging.dim_product(),
+                                    staging.dim_customer())
+    return q.quarantine_summary(classified)
+
+
 def check_sale_prices(spark, data_dir):
     staging = staging_of(spark, data_dir)
     return q.sale_price_mismatches(staging.sales, staging.catalog)

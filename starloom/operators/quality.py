@@ -153,3 +153,22 @@ def clean_customer_names(raw_customers: DataFrame) -> DataFrame:
         "segment",
     )
     return trimmed.filter(is_alphabetic("first_name") & is_alphabetic("last_name"))
+
+
+def quarantine_summary(classified_sales: DataFrame) -> DataFrame:
+    """Per reason a sales row is kept out of the star: how many rows, their
+    share of all rows, and the landing window they came from, for a daily
+    data-quality report. ``classified_sales`` is every raw row with its
+    ``reason`` (null for a valid sale)."""
+    totals = classified_sales.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+    all_rows = Window.partitionBy(F.lit(1))
+    # One row per reason (six at most): the share needs the grand total.
+    return totals.select(
+        F.coalesce("reason", F.lit("valid")).alias("reason"), "rows",
+        (F.col("rows") / F.sum("rows").over(all_rows)).alias("share"),
+        "first_loaded_at", "last_loaded_at",
+    )

@@ -143,6 +143,23 @@ FROM (SELECT time_stamp,
 GROUP BY CAST(time_stamp AS DATE)
 """
 
+QUARANTINE_SUMMARY = with_staging("""
+, classified AS (
+  SELECT loaded_at, CASE
+    WHEN product_id IS NULL OR customer_id IS NULL OR quantity IS NULL OR price IS NULL
+         OR time_stamp IS NULL OR channel IS NULL OR promo_code IS NULL OR discount_percent IS NULL
+      THEN 'null_value'
+    WHEN length(channel) > 20 OR length(promo_code) > 20 THEN 'too_long'
+    WHEN abs(price) >= 100000000 THEN 'out_of_range'
+    WHEN product_id NOT IN (SELECT product_id FROM dim_product) THEN 'unknown_product'
+    WHEN customer_id NOT IN (SELECT customer_id FROM staged_customers) THEN 'unknown_customer'
+    ELSE 'valid' END AS reason
+  FROM sales_data)
+SELECT reason, count(*) AS rows, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM classified GROUP BY reason
+""".replace("\n, classified", ", classified", 1))
+
 STAGING_INFO = with_staging("""
 SELECT 'sales_data' AS table_name, count(*) AS row_count FROM staged_sales
 UNION ALL SELECT 'catalog', count(*) FROM staged_catalog
@@ -192,6 +209,7 @@ QUALITY_SQL = {
     "catalog_upsert": CATALOG_UPSERT,
     "late_arrivals": LATE_ARRIVALS,
     "staging_info": STAGING_INFO,
+    "quarantine_summary": QUARANTINE_SUMMARY,
     "dim_modeling_info": DIM_MODELING_INFO,
     "screen_generated_sql": SCREEN_GENERATED_SQL,
     "expand_product_models": EXPAND_PRODUCT_MODELS,
