@@ -2,8 +2,9 @@
 
 ``data_dir`` is a folder holding the raw tables as ``<name>.parquet``. Every
 job reads the raw tables it needs, applies the staging rules and runs its
-plan; nothing is collected to the driver. Jobs that write (staging, the star,
-exports, streams) write below the session's ``spark.checkpoint.dir``.
+plan; no table passes through the driver (only small bounded values such as a
+largest id or bucket boundaries). Jobs that write (staging, the star, exports,
+streams) write below the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations

@@ -10,15 +10,15 @@
   wins; the price text becomes decimal(10,2), null when not a number.
 
 The rules are predicates and narrow projections, so they fuse into the scan
-stage; only the customer and catalog de-duplication shuffle, and those tables
-are small next to sales.
+stage; only the customer and catalog de-duplication shuffle (one aggregation
+each), and those tables are small next to sales.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom import schemas as S
@@ -77,14 +77,17 @@ def stage_sales(raw_sales: DataFrame, keep_loaded_at: bool = False) -> DataFrame
 
 def stage_customers(raw_customers: DataFrame) -> DataFrame:
     """Staged customers: one row per customer_id held by exactly one distinct
-    valid row."""
-    distinct_rows = raw_customers.filter(passes_contract(S.CUSTOMERS_CONTRACT)).distinct()
-    per_id = Window.partitionBy("customer_id")
-    return (
-        distinct_rows.withColumn("_rows", F.count(F.lit(1)).over(per_id))
-        .filter(F.col("_rows") == 1)
-        .drop("_rows")
-    )
+    valid row.
+
+    One aggregation per customer_id keeps the smallest and largest row; the id
+    has a single distinct row exactly when the two are equal. The aggregation
+    is partial (map-side), so a customer_id repeated many times is combined
+    before the shuffle.
+    """
+    valid = raw_customers.filter(passes_contract(S.CUSTOMERS_CONTRACT))
+    row = F.struct("first_name", "last_name", "email", "segment")
+    extremes = valid.groupBy("customer_id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return extremes.filter(F.col("_lo") == F.col("_hi")).select("customer_id", "_lo.*")
 
 
 def latest_document_per_product(docs: DataFrame) -> DataFrame:
