@@ -56,3 +56,44 @@ def calendar_columns(ts) -> list[Column]:
         F.year(t).cast("int").alias("calendar_year"),
         weekday_indicator(t).alias("weekday_indicator"),
     ]
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def wall_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less wall-clock time,
+    computed from its date and time-of-day parts, so no session time zone
+    (and no daylight-saving gap) enters the arithmetic."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), t)
+    return (
+        days * F.lit(_DAY_MICROS)
+        + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(t).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
+def wall_clock_as_instant(ts) -> Column:
+    """A zone-less wall-clock timestamp as the instant with the same reading
+    in UTC, whatever the session time zone (for APIs such as watermarks that
+    need an instant)."""
+    return F.timestamp_micros(wall_micros(ts))
+
+
+def instant_as_wall_clock(ts) -> Column:
+    """Inverse of :func:`wall_clock_as_instant`: the UTC reading of an
+    instant as a zone-less timestamp."""
+    micros = F.unix_micros(_col(ts))
+    days = F.floor(micros / F.lit(_DAY_MICROS)).cast("bigint")
+    rest = micros - days * F.lit(_DAY_MICROS)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    seconds = (rest % F.lit(60_000_000)).cast("decimal(18,6)") / F.lit(1_000_000)
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        (rest / F.lit(3_600_000_000)).cast("int"),
+        ((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        seconds.cast("decimal(8,6)"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas as S
+from starloom.functions.calendar import instant_as_wall_clock
 from starloom.functions.money import discounted_price
 from starloom.functions.text import derive_email
 from starloom.operators.keys import small_dense_ids
@@ -84,7 +85,8 @@ def generate_transactions(spark: SparkSession, catalog: DataFrame, n: int, n_cus
     indexed = small_dense_ids(priced.select("product_id"), "_idx", id_type="bigint").join(priced, "product_id")
     products = indexed.count()
     start = end.replace(year=end.year - years)
-    span_micros = int((end - start).total_seconds() * 1_000_000)
+    span_micros = (end - start) // dt.timedelta(microseconds=1)
+    start_micros = (start - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
     rid = F.col("id")
     promo_codes = F.array(*[F.lit(c) for c, _ in PROMOTIONS])
     promo_pcts = F.array(*[F.lit(p) for _, p in PROMOTIONS])
@@ -93,8 +95,8 @@ def generate_transactions(spark: SparkSession, catalog: DataFrame, n: int, n_cus
         (draw(seed, rid, "product", products) + 1).alias("_idx"),
         (draw(seed, rid, "customer", n_customers) + 1).alias("customer_id"),
         (draw(seed, rid, "quantity", 3) + 1).cast("int").alias("quantity"),
-        F.timestamp_add("MICROSECOND", draw(seed, rid, "time", span_micros),
-                        F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")).alias("time_stamp"),
+        instant_as_wall_clock(F.timestamp_micros(F.lit(start_micros) + draw(seed, rid, "time", span_micros)))
+        .alias("time_stamp"),
         F.element_at(F.array(*[F.lit(c) for c in CHANNELS]), (draw(seed, rid, "channel", 3) + 1).cast("int"))
         .alias("channel"),
         F.element_at(promo_codes, promo.cast("int")).alias("promo_code"),

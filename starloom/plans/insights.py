@@ -7,14 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import sale_date
+from starloom.functions.calendar import sale_date, wall_micros
 
 LATE_AFTER_SECONDS = 86_400
 
 
 def delay_seconds(loaded_at: str = "loaded_at", ts: str = "time_stamp") -> F.Column:
     """Whole seconds from sale to landing, rounded down (wall clock, no zone)."""
-    micros = F.timestamp_diff("MICROSECOND", F.col(ts), F.col(loaded_at))
+    micros = wall_micros(loaded_at) - wall_micros(ts)
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 

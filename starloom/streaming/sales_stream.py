@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas as S
+from starloom.functions.calendar import instant_as_wall_clock, wall_clock_as_instant
 from starloom.functions.money import line_revenue
 from starloom.operators import staging as stg
 
@@ -110,15 +111,15 @@ def hourly_channel_revenue(spark: SparkSession, feed_dir: str, dim_product: Data
     ``lateness`` - passes its end; rows for a closed hour are dropped."""
     valid = valid_stream(read_feed(spark, feed_dir, files_per_batch), dim_product, dim_customer)
     hourly = (
-        valid.withColumn("event_time", F.col("time_stamp").cast("timestamp"))
+        valid.withColumn("event_time", wall_clock_as_instant("time_stamp"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), F.col("channel").alias("channel_name"))
         .agg(F.sum(line_revenue("price", "quantity")).alias("total_revenue"),
              F.count(F.lit(1)).alias("sales"))
         .select(
             "channel_name",
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            instant_as_wall_clock("window.start").alias("hour_start"),
+            instant_as_wall_clock("window.end").alias("hour_end"),
             "total_revenue", "sales",
         )
     )

@@ -75,3 +75,19 @@ def test_sql_screening(spark):
     df = spark.createDataFrame([(c,) for c, _, _ in cases], "s string")
     rows = df.select(sqltext.screen_statement("s").alias("st")).select("st", sqltext.is_select("st")).collect()
     assert [(r[0], r[1]) for r in rows] == [(st, ok) for _, st, ok in cases]
+
+
+def test_wall_clock_round_trip_in_any_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on this day does not exist in New York local time.
+        times = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 11, 3, 1, 30), dt.datetime(2024, 1, 1)]
+        df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+        back = df.select(calendar.instant_as_wall_clock(calendar.wall_clock_as_instant("ts")).alias("b"))
+        assert [r["b"] for r in back.collect()] == times
+        hours = df.select(F.window(calendar.wall_clock_as_instant("ts"), "1 hour").start.alias("w")).select(
+            calendar.instant_as_wall_clock("w").alias("h"))
+        assert [r["h"] for r in hours.collect()] == [t.replace(minute=0) for t in times]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
