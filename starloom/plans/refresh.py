@@ -117,6 +117,24 @@ def _staging_key_check(layer: Layer, pending: Commit) -> list[str]:
     return _key_problems(layer, pending, {"customers": "customer_id", "catalog": "product_id"})
 
 
+class StagingRefused(ValueError):
+    """Raised when rows offered for staging break the column checks."""
+
+
+def append_staged_sales(warehouse: Warehouse, rows: DataFrame) -> Commit:
+    """Append sale rows (the eight source columns) to staging sales as one
+    batch, ids continuing after the largest. The whole batch is refused when
+    any row breaks a sales column check (for example rows of the old dump
+    layout, which have no channel or promotion)."""
+    offered = rows.select(*S.SALE_COLUMNS)
+    if offered.filter(~stg.sales_pass_checks()).limit(1).count():
+        raise StagingRefused("rows break the sales column checks; nothing was appended")
+    start = _largest(warehouse.staging.read("sales_data"), "id")
+    numbered = dense_ids(stg.stage_sales(offered), "_n").select(
+        (F.lit(start) + F.col("_n")).cast("bigint").alias("id"), *S.SALE_COLUMNS)
+    return warehouse.staging.publish({"sales_data": numbered}, full=False)
+
+
 # Star ------------------------------------------------------------------------
 
 STAR_KEYS = {

@@ -3,8 +3,10 @@ fixture."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +124,22 @@ def test_answers_run_accepted_statements_only(spark, warehouse):
     with pytest.raises(ValueError):
         adhoc.select(spark, "DELETE FROM analytics.fact_sales")
     assert adhoc.select(spark, "select count(*) from analytics.dim_channel").first()[0] == 3
+
+
+def test_legacy_rows_are_refused_and_clean_rows_append(spark, warehouse):
+    from starloom.operators import staging as stg
+
+    sales, customers, docs = frames(spark)
+    rf.load_staging(warehouse, sales, customers, docs)
+    before = warehouse.staging.read("sales_data").count()
+    legacy = spark.createDataFrame([(1, 2, Decimal("9.99"), 1, dt.datetime(2019, 11, 14, 1, 2, 3))],
+                                   "product_id bigint, customer_id bigint, price decimal(10,2), quantity int, "
+                                   "time_stamp timestamp_ntz")
+    mapped = stg.legacy_as_current(legacy, warehouse.staging.read("catalog"), warehouse.staging.read("customers"))
+    with pytest.raises(rf.StagingRefused):
+        rf.append_staged_sales(warehouse, mapped)
+    assert warehouse.staging.read("sales_data").count() == before
+    rf.append_staged_sales(warehouse, sales.filter(F.col("channel") == "Online").limit(2))
+    ids = sorted(r[0] for r in warehouse.staging.read("sales_data").select("id").collect())
+    assert ids == list(range(1, before + 3))
+    assert warehouse.staging.read("customers").count() == 4
