@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -54,3 +56,15 @@ def test_ordered_positions_match_a_single_window(spark):
     a = {r["key"]: (r["r"], r["p"], r["cum"], r["all"]) for r in got.collect()}
     b = {r["key"]: (r["r"], r["p"], r["cum"], r["all"]) for r in expected.collect()}
     assert a == b
+
+
+_ROW = st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.sampled_from([None, "", "a", "a ", "b"]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(_ROW, max_size=40), chunk=st.integers(1, 5), buckets=st.integers(1, 6))
+def test_dense_ids_property(spark, rows, chunk, buckets):
+    df = spark.createDataFrame(rows, "k int, s string")
+    out = dense_ids(df, "id", buckets=buckets, chunk=chunk).collect()
+    assert sorted(r["id"] for r in out) == list(range(1, len(rows) + 1))
+    assert sorted(((r["k"], r["s"]) for r in out), key=repr) == sorted(rows, key=repr)
