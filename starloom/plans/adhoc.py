@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom import schemas as S
 from starloom.functions.sqltext import is_select, screen_statement
+from starloom.plans.refresh import declare_layers
 from starloom.plans.warehouse import run_concurrently
 from starloom.sources.exchange import result_records
 
@@ -36,20 +36,10 @@ def screen(ask_log: DataFrame) -> DataFrame:
         "accepted", is_select("statement"))
 
 
-def create_layers(spark: SparkSession, warehouse, database: str = "analytics") -> None:
-    """Declare ``database`` and one view per published star table, reading the
-    committed batches of the warehouse's analytics layer."""
-    layer = warehouse.analytics
-    head = layer.head()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse.root}/_catalog/{database}'")
-    for name in S.STAR_TABLES:
-        cols = ", ".join(f"`{f.name}`" for f in layer.schemas[name].fields)
-        if head is None:
-            raise RuntimeError("no published star to query")
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {cols} FROM parquet.`{layer.table_path(name)}` "
-            f"WHERE batch BETWEEN {head.base} AND {head.batch}"
-        )
+def create_layers(spark: SparkSession, warehouse, replace: bool = True) -> None:
+    """Declare the ``staging`` and ``analytics`` namespaces with one view per
+    published table (see :func:`starloom.plans.refresh.declare_layers`)."""
+    declare_layers(spark, warehouse, replace=replace)
 
 
 def select(spark: SparkSession, sql_text: str) -> DataFrame:

@@ -342,3 +342,26 @@ def star_sales_view(star: st.Star) -> DataFrame:
         .select("product_id", "customer_id", "date_id", "channel_name", "promo_code", "discount_percent",
                 "product_quantity", "product_price")
     )
+
+
+def declare_layers(spark: SparkSession, warehouse: Warehouse, replace: bool = False) -> None:
+    """Declare the namespaces ``staging`` and ``analytics`` in the session
+    catalog, with one view per table reading that layer's committed batches.
+
+    Existing views are kept unless ``replace`` is set (then they are pointed
+    at the newest committed batches). Nothing is declared for a layer that
+    has never been published.
+    """
+    verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
+    for layer, names in ((warehouse.staging, S.STAGING_TABLES), (warehouse.analytics, S.STAR_TABLES)):
+        head = layer.head(refresh=True)
+        if head is None:
+            continue
+        database = layer.path.rsplit("/", 1)[-1]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse.root}/_catalog/{database}'")
+        for name in names:
+            cols = ", ".join(f"`{f.name}`" for f in layer.schemas[name].fields)
+            spark.sql(
+                f"{verb} {database}.{name} AS SELECT {cols} FROM parquet.`{layer.table_path(name)}` "
+                f"WHERE batch BETWEEN {head.base} AND {head.batch}"
+            )
