@@ -61,7 +61,8 @@ class Layer:
         if self._head is not None and not refresh:
             return self._head
         try:
-            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits_path()}/*")
+            commits = (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True)
+                       .json(self._commits_path()))
             # One small record per batch.
             row = commits.agg(F.max_by(F.struct("batch", "base"), "batch").alias("c")).first()
         except AnalysisException:
