@@ -21,6 +21,7 @@ from starloom.operators import quality as q
 from starloom.operators import staging as stg
 from starloom.operators import star as st
 from starloom.operators.catalog import catalog_upsert as merge
+from starloom.operators.catalog import price_changes
 from starloom.operators.conform import conform_schema
 from starloom.operators.keys import dense_ids
 from starloom.plans import adhoc
@@ -326,6 +327,11 @@ def catalog_upsert(spark, data_dir):
     return spark.read.parquet(path)
 
 
+def catalog_price_changes(spark, data_dir):
+    """Old and new list price of each product whose latest update changes it."""
+    return price_changes(staging_of(spark, data_dir).catalog, RawTables(spark, data_dir).catalog_updates)
+
+
 def late_arrivals(spark, data_dir):
     """Per sale day: rows, rows landing more than a day late, and the longest delay."""
     return ins.late_arrivals(RawTables(spark, data_dir).sales_data)

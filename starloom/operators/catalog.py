@@ -31,3 +31,25 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame
 
 def catalog_upsert(staged_catalog: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert(staged_catalog, latest_updates(updates), ["product_id"])
+
+
+def price_changes(staged_catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each product whose latest update changes its list price: the old
+    and new price, the change and the relative change, and when it was
+    updated. Products new to the catalog, and prices missing on either side,
+    are left out."""
+    fields = ["product_price", "updated_at"]
+    latest = updates.groupBy("product_id").agg(
+        F.max_by(F.struct(*fields), F.struct("updated_at", "_id")).alias("_u")
+    ).select("product_id", price_from_text(F.col("_u.product_price")).alias("new_price"),
+             F.col("_u.updated_at").alias("updated_at"))
+    joined = staged_catalog.select("product_id", F.col("product_price").alias("old_price")).join(latest, "product_id")
+    changed = joined.filter(F.col("old_price").isNotNull() & F.col("new_price").isNotNull()
+                            & (F.col("old_price") != F.col("new_price")))
+    return changed.select(
+        "product_id", "old_price", "new_price",
+        (F.col("new_price") - F.col("old_price")).alias("change"),
+        F.try_divide(F.col("new_price").cast("double") - F.col("old_price").cast("double"),
+                     F.col("old_price").cast("double")).alias("relative_change"),
+        "updated_at",
+    )

@@ -134,6 +134,22 @@ UNION ALL
 SELECT product_id, product_model, product_type, product_price FROM incoming
 """.replace("\n, incoming", ", incoming", 1))
 
+CATALOG_PRICE_CHANGES = with_staging(f"""
+, latest AS (
+  SELECT product_id, updated_at,
+         TRY_CAST(TRY_CAST({_trim('product_price')} AS DECIMAL(38,6)) AS DECIMAL(10,2)) AS new_price
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, _id DESC) AS rn
+        FROM catalog_updates) u
+  WHERE rn = 1)
+SELECT c.product_id, c.product_price AS old_price, l.new_price,
+       CAST(l.new_price - c.product_price AS DECIMAL(11,2)) AS change,
+       (CAST(l.new_price AS DOUBLE) - CAST(c.product_price AS DOUBLE)) / CAST(c.product_price AS DOUBLE)
+         AS relative_change,
+       l.updated_at
+FROM staged_catalog c JOIN latest l ON c.product_id = l.product_id
+WHERE c.product_price IS NOT NULL AND l.new_price IS NOT NULL AND c.product_price <> l.new_price
+""".replace("\n, latest", ", latest", 1))
+
 LATE_ARRIVALS = """
 SELECT CAST(time_stamp AS DATE) AS sale_date, count(*) AS rows,
        count(*) FILTER (WHERE d > 86400) AS late_rows, max(d) AS max_delay_seconds
@@ -208,6 +224,7 @@ QUALITY_SQL = {
     "legacy_dump_load": LEGACY_DUMP_LOAD,
     "catalog_upsert": CATALOG_UPSERT,
     "late_arrivals": LATE_ARRIVALS,
+    "catalog_price_changes": CATALOG_PRICE_CHANGES,
     "staging_info": STAGING_INFO,
     "quarantine_summary": QUARANTINE_SUMMARY,
     "dim_modeling_info": DIM_MODELING_INFO,
