@@ -11,7 +11,7 @@ from starloom.llm.storage import saved
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_SLICE = 20_000
+ROWS_PER_SLICE = 2_000
 
 
 def word_count(text: Column) -> Column:
