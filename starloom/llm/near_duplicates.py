@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.storage import saved, split_groups
+from starloom.llm.storage import likely_among, saved, split_groups
 from starloom.llm.words import fixed_binary, mix, slices, split_words, whole_groups, word_hashes
 
 BANDS, ROWS, BITS = 28, 4, 2
@@ -215,7 +215,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
 
     ids = saved(filled.groupBy("node").agg(F.min("id").alias("id")), "nodes")
     members = saved(groups.join(ids, "node"), "members")
-    texts = source.join(members.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of"))).select("node", "component", "text")
+    near = likely_among(F.col("id"), source, members.select("id")).where("likely")
+    texts = near.join(members.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of"))).select("node", "component", "text")
     cells = split_groups(texts, "component", F.col("node"), GROUP_BLOCK).select("cell", "node", "text")
     links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirmed(width, percent), "u binary, v binary")
     found = connected_components(links)

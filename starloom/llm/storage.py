@@ -42,3 +42,27 @@ def split_groups(df: DataFrame, group: str, row: Column, limit: int, cell: str =
         .withColumn(cell, F.xxhash64(F.col(group), F.least("_own", "_other"), F.greatest("_own", "_other")))
         .drop("_large", "_blocks", "_own", "_other")
     )
+
+
+SLOTS = 1 << 25
+
+
+def likely_among(key: Column, df: DataFrame, keys: DataFrame, into: str = "likely") -> DataFrame:
+    """Add ``into`` to ``df``: false only where ``key`` is not in the single column of
+    ``keys``. Rows so marked need not be shuffled for a join.
+
+    A bit for each of 2^25 hash values tells; however many keys there are, the bits take
+    4 MB, so they are broadcast.
+    """
+    def slot(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(SLOTS))
+
+    taken = slot(F.col(keys.columns[0]))
+    bits = keys.groupBy(F.bitmap_bucket_number(taken).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(taken)).alias("_bits"))
+    joined = df.withColumn("_slot", slot(key)).join(
+        F.broadcast(bits), F.bitmap_bucket_number("_slot") == F.col("_bucket"), "left")
+    at = F.bitmap_bit_position("_slot")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.call_function("shiftright", byte, (at % 8).cast("int")).bitwiseAND(F.lit(1))
+    return joined.withColumn(into, F.coalesce(bit == 1, F.lit(False))).drop("_slot", "_bucket", "_bits")
