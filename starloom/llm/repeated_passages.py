@@ -3,7 +3,7 @@
 A suffix automaton of the whole corpus fits no machine and bounds no broadcast, so the
 reference is split into shards that hold all a window can match:
 
-1. The smallest hash among a window's five-word runs is its *anchor*. Equal windows have
+1. The smallest hash among a window's eight-word runs is its *anchor*. Equal windows have
    equal anchors, and neighbouring windows mostly share one: a *stretch* of the text.
 2. Stretches whose anchor occurs once are unique. The others are cut out of their texts
    and meet at their anchor, equal ones as one.
@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.storage import saved, split_groups
+from starloom.llm.storage import likely_among, saved, split_groups
 from starloom.llm.words import Words, mix, slices, split_words, whole_groups, word_hashes
 
-RUN = 5
+RUN = 8
 SHARD = 4096
 _NO_ID = -(2**63)
 
@@ -207,8 +207,11 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", win
 
     found = source.mapInArrow(_find(window), "anchor long, id long, copy long, start int, n int")
     often = saved(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("anchor"), "anchors")
-    suspects = found.join(often, "anchor").groupBy("id", "copy").agg(F.collect_set(F.struct("anchor", "start", "n")).alias("found"))
-    passages = saved(source.join(suspects, ["id", "copy"]).mapInArrow(
+    known = likely_among(F.col("anchor"), found, often).where("likely").drop("likely")
+    suspects = saved(known.join(often, "anchor").groupBy("id", "copy").agg(
+        F.collect_set(F.struct("anchor", "start", "n")).alias("found")), "suspects")
+    near = likely_among(F.col("id"), source, suspects.select("id")).where("likely").drop("likely")
+    passages = saved(near.join(suspects, ["id", "copy"]).mapInArrow(
         _cut(window), "anchor long, id long, copy long, start int, n int, passage binary"), "passages")
 
     place = F.struct("id", "copy", "start")
@@ -220,9 +223,14 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text", win
     cells = split_groups(firsts, "anchor", F.col("passage"), SHARD).select("cell", "first.*", "passage")
     partly = cells.repartition("cell").sortWithinPartitions("cell", "id", "copy", "start").mapInArrow(
         _match(window), "id long, copy long, start int, n int")
-    removed = later.unionByName(partly).groupBy("id", "copy").agg(F.collect_set(F.struct("start", "n")).alias("removed"))
+    removed = saved(later.unionByName(partly).groupBy("id", "copy").agg(
+        F.collect_set(F.struct("start", "n")).alias("removed")), "removed")
 
+    # Only documents that lose words meet the list of them; the others stay where they are.
     strip = _strip(window)
-    left = source.join(saved(removed, "removed"), ["id", "copy"], "left").mapInArrow(
+    marked = likely_among(F.col("id"), source, removed.select("id"))
+    touched = marked.where("likely").join(removed, ["id", "copy"], "left")
+    whole = marked.where("not likely").withColumn("removed", F.lit(None).cast(removed.schema["removed"].dataType))
+    left = touched.unionByName(whole).mapInArrow(
         lambda batches: strip(batches, digest), "id long, n_words long, n_removed long, kept binary")
     return left.select(F.nullif("id", F.lit(_NO_ID)).alias(id), "n_words", "n_removed", "kept")
