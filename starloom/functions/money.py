@@ -36,7 +36,7 @@ def price_from_text(text) -> Column:
     """Price text with surrounding white space removed, read as a number and
     rounded half-up to decimal(10,2); null when missing or not a number."""
     trimmed = strip_space(text)
-    return trimmed.try_cast("decimal(38,6)").try_cast(S.MONEY)
+    return trimmed.try_cast(S.MONEY)
 
 
 def revenue_sum(price="product_price", quantity="product_quantity") -> Column:

@@ -37,18 +37,19 @@ def draw(seed: int, row_id: Column, field: str, k) -> Column:
 def expand_product_models(specs: DataFrame) -> DataFrame:
     """One model per (family, version, suffix): ``family + ' ' + version +
     suffix`` untrimmed, numbered from 1000 in category, family, version,
-    suffix order.
+    suffix order. Rows at one position all keep their models, ordered by content.
 
     Each family's first id is the number of models of all earlier families:
     a running sum over families (one row each), computed with bucketed
     ordering rather than one global window over all models.
     """
-    families = specs.dropDuplicates(["category_pos", "family_pos"]).select(
+    families = specs.select(
         "category_pos", "category", "family_pos", "family", "versions", "suffixes",
         (F.col("category_pos").cast("bigint") * F.lit(1 << 32) + F.col("family_pos")).alias("_order"),
         (F.size("versions") * F.size("suffixes")).cast("bigint").alias("_models"),
+        F.to_json(F.struct("category", "versions", "suffixes")).alias("_content"),
     )
-    placed = ordered_positions(families, "_order", descending=False, tie_breakers=["family"],
+    placed = ordered_positions(families, "_order", descending=False, tie_breakers=["family", "_content"],
                                running=[("_models", "_through")])
     with_versions = placed.select("*", F.posexplode("versions").alias("_vpos", "_version"))
     models = with_versions.select("*", F.posexplode("suffixes").alias("_spos", "_suffix"))

@@ -69,8 +69,7 @@ def run_statements(spark: SparkSession, statements: list[str], out_dir: str) ->
             )
             records.write.mode("overwrite").parquet(target)
         except Exception as exc:
-            lines = [line for line in str(exc).splitlines() if line.strip()]
-            message = lines[0][:500] if lines else type(exc).__name__
+            message = str(exc) or type(exc).__name__
             spark.createDataFrame([(stmt, None, None, message)], ANSWER_SCHEMA).write.mode(
                 "overwrite").parquet(target)
 
@@ -82,7 +81,8 @@ def run_statements(spark: SparkSession, statements: list[str], out_dir: str) ->
 
 def answer(spark: SparkSession, ask_log: DataFrame, out_dir: str) -> DataFrame:
     """One row per answer record of each accepted request: request_id,
-    question, statement, record (JSON) and error. Requests whose statement
+    question, statement, record (JSON), error and row_number, which rises in the
+    order of the statement's rows. Requests whose statement
     returns no rows keep one row with a null record."""
     screened = screen(ask_log).join(ask_log.select("request_id", "question"), "request_id")
     accepted = screened.filter("accepted")
@@ -90,4 +90,4 @@ def answer(spark: SparkSession, ask_log: DataFrame, out_dir: str) -> DataFrame:
     statements = [r["statement"] for r in accepted.select("statement").distinct().collect()]
     answers = run_statements(spark, statements, out_dir)
     return accepted.join(answers, "statement", "left").select(
-        "request_id", "question", "statement", "record", "error")
+        "request_id", "question", "statement", "record", "error", "row_number")

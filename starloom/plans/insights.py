@@ -56,7 +56,7 @@ def approx_sale_value_quantiles(sales: DataFrame, accuracy: int = 10_000) -> Dat
 
 def spend_clusters(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
     """k-means clusters of buying customers on standardised spend, sale lines
-    and recency (Spark MLlib, iterating until centres settle or ``max_iter``).
+    and recency (Spark MLlib, iterating until the centres settle; ``max_iter`` is the first try).
 
     Output: customer_id, segment, total_spend, order_count, recency_days,
     cluster (0..k-1, ordered so cluster 0 has the highest mean spend).
@@ -81,13 +81,16 @@ def spend_clusters(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
         F.col("order_count").cast("double").alias("_lines"),
         F.col("recency_days").cast("double").alias("_recency"),
     )
-    pipeline = Pipeline(stages=[
+    prepared = Pipeline(stages=[
         VectorAssembler(inputCols=["_spend", "_lines", "_recency"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=max_iter),
-    ])
-    model = pipeline.fit(assembled)
-    clustered = model.transform(assembled)
+    ]).fit(assembled).transform(assembled)
+    while True:
+        model = KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=max_iter).fit(prepared)
+        if model.summary.numIter < max_iter:
+            break
+        max_iter *= 4  # stopped before it settled
+    clustered = model.transform(prepared)
     # Relabel clusters by mean spend, highest first (k rows).
     order = clustered.groupBy("_cluster").agg(F.avg("_spend").alias("_mean")).select(
         "_cluster", (F.row_number().over(Window.orderBy(F.desc("_mean"), "_cluster")) - 1).alias("cluster"))

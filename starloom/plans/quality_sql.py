@@ -124,7 +124,7 @@ FROM legacy_sales
 CATALOG_UPSERT = with_staging(f"""
 , incoming AS (
   SELECT product_id, product_model, product_type,
-         TRY_CAST(TRY_CAST({_trim('product_price')} AS DECIMAL(38,6)) AS DECIMAL(10,2)) AS product_price
+         TRY_CAST({_trim('product_price')} AS DECIMAL(10,2)) AS product_price
   FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, _id DESC) AS rn
         FROM catalog_updates) u
   WHERE rn = 1)
@@ -137,7 +137,7 @@ SELECT product_id, product_model, product_type, product_price FROM incoming
 CATALOG_PRICE_CHANGES = with_staging(f"""
 , latest AS (
   SELECT product_id, updated_at,
-         TRY_CAST(TRY_CAST({_trim('product_price')} AS DECIMAL(38,6)) AS DECIMAL(10,2)) AS new_price
+         TRY_CAST({_trim('product_price')} AS DECIMAL(10,2)) AS new_price
   FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, _id DESC) AS rn
         FROM catalog_updates) u
   WHERE rn = 1)

@@ -363,5 +363,5 @@ def declare_layers(spark: SparkSession, warehouse: Warehouse, replace: bool = Fa
             cols = ", ".join(f"`{f.name}`" for f in layer.schemas[name].fields)
             spark.sql(
                 f"{verb} {database}.{name} AS SELECT {cols} FROM parquet.`{layer.table_path(name)}` "
-                f"WHERE batch BETWEEN {head.base} AND {head.batch}"
+                f"WHERE batch IN ({', '.join(map(str, head.parts[name])) or 'NULL'})"
             )

@@ -34,7 +34,7 @@ staged_customers AS (
 ),
 staged_catalog AS (
   SELECT product_id, product_model, product_type,
-         TRY_CAST(TRY_CAST(regexp_replace(product_price, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS DECIMAL(38,6))
+         TRY_CAST(regexp_replace(product_price, '^{_SPACE}+|{_SPACE}+$', '', 'g')
                   AS DECIMAL(10,2)) AS product_price
   FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY _id DESC) AS rn
         FROM catalog_docs WHERE product_id IS NOT NULL) d

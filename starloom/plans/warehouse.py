@@ -4,22 +4,23 @@ Parquet has no multi-table transaction, so a layer (``staging`` or
 ``analytics``) is a folder of tables, each partitioned by ``batch``, plus a
 folder of commit records. A writer:
 
-1. writes every table's rows for batch ``b`` (replacing that partition only),
-2. then writes one commit record ``{batch: b, base: base}``.
-
-Readers take the newest committed batch ``head`` and read, for each table, the
-partitions ``base <= batch <= head``: a full reload starts a new base, an
-append keeps the old one. Rows of a batch whose commit record is missing
-(a failed or stopped run) are never visible, so a failed run leaves the last
-published tables readable and a rerun simply replaces the partial batch.
+1. takes a new batch number, which no other attempt ever has,
+2. writes every table's rows for that batch,
+3. then writes one commit record with the batch, its base and its tables.
+
+Readers take, for each table, the committed batches since the newest base that
+wrote it: a full reload starts a new base, an append keeps the old one. Rows of a
+batch without a commit record (a refused or stopped run) are never visible, now or
+after later commits.
 Partition pruning turns the batch filter into a folder listing, so readers do
 not scan old batches. One writer per layer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ _COMMIT_SCHEMA = T.StructType(
 class Commit:
     batch: int
     base: int
+    # The visible batches of each table.
+    parts: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
 
 class Layer:
@@ -63,13 +66,17 @@ class Layer:
         try:
             commits = (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True)
                        .json(self._commits_path()))
-            # One small record per batch.
-            row = commits.agg(F.max_by(F.struct("batch", "base"), "batch").alias("c")).first()
-        except AnalysisException:
+            newest = commits.agg(F.max_by(F.struct("batch", "base"), "batch").alias("c")).first()["c"]
+            if newest is None:
+                return None
+            # One small record per batch since the last full load.
+            records = commits.where(F.col("batch") >= newest["base"]).collect()
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
             return None
-        if row is None or row["c"] is None:
-            return None
-        self._head = Commit(batch=row["c"]["batch"], base=row["c"]["base"])
+        parts = {name: tuple(sorted(r["batch"] for r in records if name in r["tables"])) for name in self.schemas}
+        self._head = Commit(newest["batch"], newest["base"], parts)
         return self._head
 
     def _commit(self, batch: int, base: int, tables: list[str]) -> None:
@@ -90,9 +97,11 @@ class Layer:
             return empty
         try:
             df = self.spark.read.parquet(self.table_path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
             return empty
-        visible = df.filter((F.col("batch") >= commit.base) & (F.col("batch") <= commit.batch))
+        visible = df.filter(F.col("batch").isin(*commit.parts.get(table, ())))
         return visible.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def count(self, table: str) -> int:
@@ -110,8 +119,9 @@ class Layer:
         problems, and any problem aborts the publication.
         """
         current = self.head(refresh=True)
-        batch = (current.batch + 1) if current else 1
+        batch = max(time.time_ns() // 1000, current.batch + 1 if current else 1)
         base = batch if (full or current is None) else current.base
+        before = {} if full or current is None else current.parts
 
         def write(name: str) -> None:
             schema = self.schemas[name]
@@ -127,7 +137,7 @@ class Layer:
         # The tables are independent jobs: submit them together so small
         # tables do not wait on each other.
         run_concurrently([lambda n=n: write(n) for n in tables])
-        pending = Commit(batch=batch, base=base)
+        pending = Commit(batch, base, {n: before.get(n, ()) + ((batch,) if n in tables else ()) for n in self.schemas})
         problems = [p for found in run_concurrently([lambda c=c: c(self, pending) for c in checks or []])
                     for p in found]
         if problems:
@@ -137,6 +147,11 @@ class Layer:
         return pending
 
 
+def _missing(error: AnalysisException) -> bool:
+    """Whether a folder is not there yet or holds no data files."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def run_concurrently(tasks: list, max_workers: int = 4) -> list:
     """Run independent Spark actions from a few driver threads (Spark runs
     jobs from different threads side by side); returns their results in order

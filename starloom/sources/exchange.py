@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import new_work_dir
+
 # Timestamps: seconds, then a fraction of one to six digits when present.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -33,7 +35,8 @@ def csv_load(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     """Read CSV files with one header line by column position under ``schema``.
 
     ``mode=FAILFAST`` makes any malformed line (wrong number of fields, a value
-    that does not parse) fail the job that reads it. ``multi_line`` allows
+    that does not parse) fail the load. All columns are parsed here, once, into a
+    table below the checkpoint folder, so that a narrow query can't skip a bad field. ``multi_line`` allows
     quoted line breaks at the cost of reading each file in one task.
     """
     raw = (
@@ -54,7 +57,9 @@ def csv_load(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
         if isinstance(f.dataType, T.StringType):
             c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
         cols.append(c.alias(f.name))
-    return raw.select(cols)
+    landed = new_work_dir(spark, "csv")
+    raw.select(cols).write.parquet(landed)
+    return spark.read.schema(schema).parquet(landed)
 
 
 def csv_export(df: DataFrame, path: str) -> None:
@@ -92,10 +97,10 @@ def json_array_load(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def json_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON records (one object per line), replacing ``path``.
 
-    Decimals are written as JSON numbers with their scale; nulls are left out
-    of the object and read back as null.
+    Decimals are written as JSON numbers with their scale; nulls are written
+    as null.
     """
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def json_load(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -20,14 +20,13 @@ from starloom.functions.money import line_revenue
 from starloom.operators import staging as stg
 
 
-def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing feed as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(S.RAW_SALES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(feed_dir)
-    )
+def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landing feed as a stream, oldest files first. A micro-batch takes all files
+    that have landed, or at most ``files_per_batch``."""
+    feed = spark.readStream.schema(S.RAW_SALES).option("latestFirst", False)
+    if files_per_batch:
+        feed = feed.option("maxFilesPerTrigger", files_per_batch)
+    return feed.parquet(feed_dir)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -41,7 +40,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def ingest(spark: SparkSession, feed_dir: str, staging_dir: str, quarantine_dir: str,
-           checkpoint: str, files_per_batch: int = 1):
+           checkpoint: str, files_per_batch: int | None = None):
     """Start the ingest: rows passing the sales column checks are appended to
     ``staging_dir`` (staging types plus ``loaded_at``), the others to
     ``quarantine_dir`` with their reason. Runs until the files present at
@@ -82,7 +81,7 @@ def valid_stream(feed: DataFrame, dim_product: DataFrame, dim_customer: DataFram
 
 
 def category_revenue(spark: SparkSession, feed_dir: str, dim_product: DataFrame, dim_customer: DataFrame,
-                     result_dir: str, checkpoint: str, files_per_batch: int = 1):
+                     result_dir: str, checkpoint: str, files_per_batch: int | None = None):
     """Keep revenue and units per product type up to date: a stateful
     streaming aggregation whose complete result replaces ``result_dir`` after
     every micro-batch. State and progress live in ``checkpoint``."""
@@ -105,7 +104,7 @@ def category_revenue(spark: SparkSession, feed_dir: str, dim_product: DataFrame,
 
 
 def hourly_channel_revenue(spark: SparkSession, feed_dir: str, dim_product: DataFrame, dim_customer: DataFrame,
-                           result_dir: str, checkpoint: str, lateness: str = "2 hours", files_per_batch: int = 1):
+                           result_dir: str, checkpoint: str, lateness: str = "2 hours", files_per_batch: int | None = None):
     """Revenue and sale lines per channel and sale hour. An hour is closed
     (and written once) when the watermark - the latest sale time seen less
     ``lateness`` - passes its end; rows for a closed hour are dropped."""
