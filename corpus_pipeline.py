@@ -15,7 +15,7 @@ from starloom.llm.credentials import find_secrets, redact
 from starloom.llm.mixing import mix
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.quality import fit_quality, score_quality
-from starloom.llm.storage import saved
+from starloom.llm.storage import likely_among, saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,8 +27,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies (shingles of five words, similarity 0.8 or
     more): the one of smallest id. Documents without words are no copies of each other."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(saved(kept, "kept"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    found = saved(near_duplicates(docs).groupBy(F.col("doc_id").alias("of")).agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")), "groups")
+    # Only ids that go, or that several rows share, are looked up; other documents stay in place.
+    marked = likely_among(F.col("doc_id"), docs, found.where("not kept or rows > 1").select("of"), into="_likely")
+    stay = marked.where("not _likely").drop("_likely")
+    kept = found.where("kept").select(F.col("of").alias("_of"))
+    some = marked.where("_likely").drop("_likely").join(kept, F.col("doc_id").eqNullSafe(F.col("_of")), "left_semi")
+    return stay.unionByName(some.dropDuplicates(["doc_id", "text"]))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
