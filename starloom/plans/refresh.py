@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas as S
-from starloom.functions.calendar import calendar_columns, date_key, sale_date
+from starloom.functions.calendar import sale_date
 from starloom.operators import quality as q
 from starloom.operators import staging as stg
 from starloom.operators import star as st
@@ -49,8 +49,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.staging = Layer(spark, self.root, "staging", STAGING_LAYER_SCHEMAS)
-        self.analytics = Layer(spark, self.root, "analytics", ANALYTICS_SCHEMAS)
+        self.staging = Layer(spark, self.root, "staging", STAGING_LAYER_SCHEMAS, {"sales_data": "id"})
+        self.analytics = Layer(spark, self.root, "analytics", ANALYTICS_SCHEMAS, {"fact_sales": "sales_id"})
 
     def staged(self) -> st.Staging:
         return st.Staging(
@@ -78,20 +78,22 @@ def customer_rejects(raw_customers: DataFrame) -> DataFrame:
     return broken.unionByName(conflicting)
 
 
+def sales_rejects(raw_sales: DataFrame) -> DataFrame:
+    """Sales rows kept out of staging, with the first column check they fail."""
+    return raw_sales.withColumn("reason", stg.sales_failure_reason()).where("reason is not null")
+
+
 def load_staging(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: DataFrame,
                  catalog_docs: DataFrame) -> Commit:
     """Land the three staging tables as one full batch, replacing earlier
     contents. Sales get a dense id; rows failing the column checks are
     quarantined with their reason; the catalog drops the document id."""
     sales = dense_ids(stg.stage_sales(raw_sales), "id")
-    rejected_sales = raw_sales.withColumn("reason", stg.sales_failure_reason()).filter(
-        F.col("reason").isNotNull()
-    )
     tables = {
         "sales_data": sales,
         "customers": stg.stage_customers(raw_customers),
         "catalog": stg.stage_catalog(catalog_docs),
-        "quarantine_sales": rejected_sales,
+        "quarantine_sales": sales_rejects(raw_sales),
         "quarantine_customers": customer_rejects(raw_customers),
     }
     return warehouse.staging.publish(tables, full=True, checks=[_staging_key_check])
@@ -129,10 +131,14 @@ def append_staged_sales(warehouse: Warehouse, rows: DataFrame) -> Commit:
     offered = rows.select(*S.SALE_COLUMNS)
     if offered.filter(~stg.sales_pass_checks()).limit(1).count():
         raise StagingRefused("rows break the sales column checks; nothing was appended")
-    start = _largest(warehouse.staging.read("sales_data"), "id")
-    numbered = dense_ids(stg.stage_sales(offered), "_n").select(
+    return warehouse.staging.publish({"sales_data": _numbered_on(warehouse, offered)}, full=False)
+
+
+def _numbered_on(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Staged sales of ``rows``, ids continuing after the largest."""
+    start = warehouse.staging.largest_id("sales_data")
+    return dense_ids(stg.stage_sales(rows), "_n").select(
         (F.lit(start) + F.col("_n")).cast("bigint").alias("id"), *S.SALE_COLUMNS)
-    return warehouse.staging.publish({"sales_data": numbered}, full=False)
 
 
 # Star ------------------------------------------------------------------------
@@ -144,8 +150,9 @@ STAR_KEYS = {
 
 
 def _star_key_check(layer: Layer, pending: Commit) -> list[str]:
-    """Primary keys unique and not null."""
-    return _key_problems(layer, pending, STAR_KEYS)
+    """Primary keys unique and not null in the tables of the new batch."""
+    written = {table: key for table, key in STAR_KEYS.items() if pending.batch in pending.parts[table]}
+    return _key_problems(layer, pending, written)
 
 
 def _star_fk_check(layer: Layer, pending: Commit) -> list[str]:
@@ -168,6 +175,25 @@ def _star_fk_check(layer: Layer, pending: Commit) -> list[str]:
 STAR_CHECKS = [_star_key_check, _star_fk_check]
 
 
+def _increment_check(layer: Layer, pending: Commit) -> list[str]:
+    """The star's checks, with only the new rows of the fact: their ids start
+    after the largest earlier one, and members never leave their dimension."""
+    increment = pending.increment_of("fact_sales")
+    return _star_key_check(layer, increment) + _star_fk_check(layer, increment)
+
+
+def _built(warehouse: Warehouse, df: DataFrame) -> DataFrame:
+    """``df`` written below the warehouse and read back, so that later steps know its size."""
+    path = f"{warehouse.root}/_build/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return warehouse.spark.read.parquet(path)
+
+
+def _members(warehouse: Warehouse, valid_sales: DataFrame) -> DataFrame:
+    """The distinct channels, promotions and days of valid sales, in one pass."""
+    return _built(warehouse, valid_sales.select(
+        "channel", "promo_code", "discount_percent", sale_date("time_stamp").alias("day")).distinct())
+
 
 def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Commit:
     """Build the star from the published staging tables and publish all six
@@ -183,19 +209,11 @@ def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Co
     staging = warehouse.staged()
     dim_product = staging.dim_product()
     dim_customer = staging.dim_customer()
-    valid = staging.valid_sales(with_attributes=False)
-    members = valid.select("channel", "promo_code", "discount_percent",
-                           sale_date("time_stamp").alias("day")).distinct()
-    spark = warehouse.spark
-    build = f"{warehouse.root}/_build/{uuid.uuid4().hex[:12]}"
-    members.write.parquet(f"{build}/members")
-    members = spark.read.parquet(f"{build}/members")
-    run_concurrently([
-        lambda: st.dim_channel(members).write.parquet(f"{build}/dim_channel"),
-        lambda: st.dim_promotion(members).write.parquet(f"{build}/dim_promotion"),
+    members = _members(warehouse, staging.valid_sales(with_attributes=False))
+    channels, promotions = run_concurrently([
+        lambda: _built(warehouse, st.dim_channel(members)),
+        lambda: _built(warehouse, st.dim_promotion(members)),
     ])
-    channels = spark.read.parquet(f"{build}/dim_channel")
-    promotions = spark.read.parquet(f"{build}/dim_promotion")
     tables = {
         "dim_channel": channels,
         "dim_promotion": promotions,
@@ -203,7 +221,7 @@ def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Co
         "dim_product": dim_product,
         "dim_customer": dim_customer,
         "fact_sales": st.fact_sales(staging.valid_sales(with_attributes=False, keep_id=True), channels,
-                                    promotions, staged_rows=_largest(staging.sales, "id")),
+                                    promotions, staged_rows=warehouse.staging.largest_id("sales_data")),
     }
     if raw_sales is not None:
         tables["quarantine_sales"] = stg.quarantine(raw_sales, dim_product, dim_customer)
@@ -277,59 +295,57 @@ def _new_members(current: DataFrame, candidates: DataFrame, keys: list[str], id_
     """Members of ``candidates`` absent from ``current``, numbered after the
     largest existing id."""
     fresh = candidates.join(current.select(*keys), keys, "left_anti")
-    start = _largest(current, id_col)
+    start = current.agg(F.max(id_col)).first()[0] or 0
     numbered = small_dense_ids(fresh, "_n")
     return numbered.select((F.lit(start) + F.col("_n")).cast("int").alias(id_col), *keys)
 
 
-def _largest(df: DataFrame, id_col: str) -> int:
-    """Largest id of a published table (a one-column scan), 0 when empty."""
-    return df.agg(F.max(id_col)).first()[0] or 0
-
-
 def append_sales(warehouse: Warehouse, new_raw_sales: DataFrame) -> Commit:
-    """Add newly landed sales to the published star without rebuilding it.
+    """Add newly landed sales to staging and to the published star without
+    rebuilding either or reading earlier sales.
+
+    Rows that pass the staging rules are staged; those that also find their
+    product and customer in the published dimensions become facts. Only unseen
+    channels, promotions and days are added; existing ids never change, and new
+    ones follow the largest. All other rows join the quarantine with their reason.
 
-    New rows pass the staging rules and must find their product and customer
-    in the published dimensions. Only unseen channels, promotions and days
-    are added; existing ids never change; new fact rows get ids after the
-    largest existing one. The increment is published atomically as one
-    appended batch.
+    Both batches are written and checked before either is committed, staging
+    first: a run stopped between the two commits leaves staged sales that the
+    next :func:`refresh_star` brings into the star.
     """
     star = warehouse.star()
-    staged = stg.stage_sales(new_raw_sales)
+    staged_before = warehouse.staging.largest_id("sales_data")
+    landed = warehouse.staging.prepare({
+        "sales_data": _numbered_on(warehouse, new_raw_sales),
+        "quarantine_sales": sales_rejects(new_raw_sales),
+    }, full=False)
+    staged = warehouse.staging.read("sales_data", landed.increment_of("sales_data"))
     valid = staged.join(star.dim_product.select("product_id"), "product_id", "left_semi").join(
         star.dim_customer.select("customer_id"), "customer_id", "left_semi")
-    channels = valid.select(F.col("channel").alias("channel_name")).distinct()
-    promotions = valid.select("promo_code", "discount_percent").distinct()
-    days = valid.select(sale_date("time_stamp").alias("_day")).distinct()
-    new_channels = _new_members(star.dim_channel, channels, ["channel_name"], "channel_id")
-    new_promotions = _new_members(star.dim_promotion, promotions, ["promo_code", "discount_percent"], "promo_id")
-    new_days = days.select(calendar_columns(F.col("_day").cast("timestamp_ntz"))).join(
-        star.dim_date.select("date_id"), "date_id", "left_anti")
-    scratch = Layer(warehouse.spark, warehouse.root, "_build",
-                    {"dim_channel": S.DIM_CHANNEL, "dim_promotion": S.DIM_PROMOTION})
-    built = scratch.publish({"dim_channel": new_channels, "dim_promotion": new_promotions}, full=True)
-    all_channels = star.dim_channel.unionByName(scratch.read("dim_channel", built))
-    all_promotions = star.dim_promotion.unionByName(scratch.read("dim_promotion", built))
-    start = _largest(star.fact_sales, "sales_id")
-    numbered = dense_ids(valid, "_n")
-    fact = (
-        numbered.join(all_channels, numbered.channel == all_channels.channel_name)
-        .join(all_promotions, ["promo_code", "discount_percent"])
-        .select(
-            (F.lit(start) + F.col("_n")).cast("bigint").alias("sales_id"), "product_id", "customer_id",
-            date_key("time_stamp").alias("date_id"), "channel_id", "promo_id",
-            F.col("quantity").alias("product_quantity"), F.col("price").alias("product_price"),
-        )
-    )
-    tables = {
-        "dim_channel": scratch.read("dim_channel", built),
-        "dim_promotion": scratch.read("dim_promotion", built),
-        "dim_date": new_days,
-        "fact_sales": fact,
-    }
-    return warehouse.analytics.publish(tables, full=False, checks=STAR_CHECKS)
+
+    members = _members(warehouse, valid)
+    channels = members.select(F.col("channel").alias("channel_name")).distinct()
+    promotions = members.select("promo_code", "discount_percent").distinct()
+    new_channels, new_promotions = run_concurrently([
+        lambda: _built(warehouse, _new_members(star.dim_channel, channels, ["channel_name"], "channel_id")),
+        lambda: _built(warehouse, _new_members(
+            star.dim_promotion, promotions, ["promo_code", "discount_percent"], "promo_id")),
+    ])
+    days = members.select(F.col("day").cast("timestamp_ntz").alias("time_stamp")).transform(st.dim_date)
+    fact = st.fact_sales(
+        valid.withColumn("id", F.col("id") - staged_before),
+        star.dim_channel.unionByName(new_channels), star.dim_promotion.unionByName(new_promotions),
+        staged_rows=landed.largest["sales_data"] - staged_before)
+    facts_before = warehouse.analytics.largest_id("fact_sales")
+    published = warehouse.analytics.prepare({
+        "dim_channel": new_channels,
+        "dim_promotion": new_promotions,
+        "dim_date": days.join(star.dim_date.select("date_id"), "date_id", "left_anti"),
+        "fact_sales": fact.withColumn("sales_id", F.col("sales_id") + facts_before),
+        "quarantine_sales": stg.quarantine(new_raw_sales, star.dim_product, star.dim_customer),
+    }, full=False, checks=[_increment_check])
+    warehouse.staging.commit(landed)
+    return warehouse.analytics.commit(published)
 
 
 def star_sales_view(star: st.Star) -> DataFrame:

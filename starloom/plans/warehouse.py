@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("batch", T.LongType()), T.StructField("base", T.LongType()),
-     T.StructField("tables", T.ArrayType(T.StringType()))]
+     T.StructField("tables", T.ArrayType(T.StringType())),
+     T.StructField("largest", T.MapType(T.StringType(), T.LongType()))]
 )
 
 
@@ -39,15 +40,27 @@ class Commit:
     base: int
     # The visible batches of each table.
     parts: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    # The largest id of each numbered table.
+    largest: dict[str, int] = field(default_factory=dict)
+
+    def increment_of(self, table: str) -> Commit:
+        """This commit with only the newest batch of ``table`` visible."""
+        return replace(self, parts=self.parts | {table: (self.batch,)})
 
 
 class Layer:
-    """A named set of tables under ``root/name`` with batch commits."""
+    """A named set of tables under ``root/name`` with batch commits.
+
+    ``ids`` names the id column of tables whose appended rows continue the
+    numbering; commits record their largest id, so an append reads no old rows.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schemas: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, root: str, name: str, schemas: dict[str, T.StructType],
+                 ids: dict[str, str] | None = None):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
         self.schemas = schemas
+        self.ids = ids or {}
         self._head: Commit | None = None
 
     # Commits -------------------------------------------------------------
@@ -76,12 +89,19 @@ class Layer:
                 raise
             return None
         parts = {name: tuple(sorted(r["batch"] for r in records if name in r["tables"])) for name in self.schemas}
-        self._head = Commit(newest["batch"], newest["base"], parts)
+        largest = next(r["largest"] for r in records if r["batch"] == newest["batch"])
+        self._head = Commit(newest["batch"], newest["base"], parts, largest or {})
         return self._head
 
-    def _commit(self, batch: int, base: int, tables: list[str]) -> None:
-        record = self.spark.createDataFrame([(batch, base, tables)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self._commits_path()}/batch={batch:012d}")
+    def largest_id(self, table: str) -> int:
+        """The largest published id of a numbered table, 0 when it is empty."""
+        head = self.head()
+        if head is not None and table in head.largest:
+            return head.largest[table]
+        return self._scan_largest(table, head)
+
+    def _scan_largest(self, table: str, commit: Commit | None) -> int:
+        return self.read(table, commit).agg(F.max(self.ids[table])).first()[0] or 0
 
     # Reading ---------------------------------------------------------------
 
@@ -111,7 +131,12 @@ class Layer:
 
     def publish(self, tables: dict[str, DataFrame], full: bool,
                 checks: list | None = None) -> Commit:
-        """Write ``tables`` as the next batch and commit it.
+        """Write ``tables`` as the next batch and commit it (see :meth:`prepare`)."""
+        return self.commit(self.prepare(tables, full, checks))
+
+    def prepare(self, tables: dict[str, DataFrame], full: bool, checks: list | None = None) -> Commit:
+        """Write and check ``tables`` as the next batch, which readers see only
+        after :meth:`commit`.
 
         ``full`` starts a new base (the batch replaces all earlier rows);
         otherwise the batch is appended. ``checks`` are callables run after
@@ -137,12 +162,22 @@ class Layer:
         # The tables are independent jobs: submit them together so small
         # tables do not wait on each other.
         run_concurrently([lambda n=n: write(n) for n in tables])
-        pending = Commit(batch, base, {n: before.get(n, ()) + ((batch,) if n in tables else ()) for n in self.schemas})
+        pending = Commit(batch, base, {n: before.get(n, ()) + ((batch,) if n in tables else ()) for n in self.schemas},
+                         {} if full or current is None else dict(current.largest))
+        for name in self.ids.keys() & tables.keys():
+            earlier = self.largest_id(name) if before else 0
+            pending.largest[name] = max(earlier, self._scan_largest(name, pending.increment_of(name)))
         problems = [p for found in run_concurrently([lambda c=c: c(self, pending) for c in checks or []])
                     for p in found]
         if problems:
             raise PublishError(problems)
-        self._commit(batch, base, sorted(tables))
+        return pending
+
+    def commit(self, pending: Commit) -> Commit:
+        """Make a prepared batch visible."""
+        tables = sorted(name for name, batches in pending.parts.items() if pending.batch in batches)
+        record = self.spark.createDataFrame([(pending.batch, pending.base, tables, pending.largest)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").json(f"{self._commits_path()}/batch={pending.batch:012d}")
         self._head = pending
         return pending
 

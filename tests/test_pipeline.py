@@ -97,6 +97,39 @@ def test_increments_equal_a_full_refresh(spark, warehouse, scratch):
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_refresh_after_an_append_keeps_every_sale(spark, warehouse):
+    sales, customers, docs = frames(spark)
+    rf.load_staging(warehouse, sales.where("channel != 'Online'"), customers, docs)
+    rf.refresh_star(warehouse)
+    late = sales.where("channel = 'Online'")
+    broken = late.limit(1).withColumn("price", F.lit(None).cast(late.schema["price"].dataType))
+    orphan = late.limit(1).withColumn("product_id", F.lit(-1).cast("long"))
+    already = warehouse.analytics.count("quarantine_sales")
+    rf.append_sales(warehouse, late.unionByName(broken).unionByName(orphan))
+    appended = sorted(rf.star_sales_view(warehouse.star()).collect())
+    reasons = [r.reason for r in warehouse.analytics.read("quarantine_sales").collect()]
+    assert "null_value" in reasons and len(reasons) >= already + 2
+    assert "null_value" in [r.reason for r in warehouse.staging.read("quarantine_sales").collect()]
+    again = rf.Warehouse(spark, warehouse.root)
+    rf.refresh_star(again)
+    assert sorted(rf.star_sales_view(again.star()).collect()) == appended
+    for layer, table, key in ((again.staging, "sales_data", "id"), (again.analytics, "fact_sales", "sales_id")):
+        ids = sorted(r[0] for r in layer.read(table).select(key).collect())
+        assert ids == list(range(1, len(ids) + 1)) and layer.largest_id(table) == len(ids)
+
+
+def test_a_refused_append_changes_neither_layer(spark, warehouse, monkeypatch):
+    sales, customers, docs = frames(spark)
+    rf.load_staging(warehouse, sales, customers, docs)
+    rf.refresh_star(warehouse)
+    before = [warehouse.staging.count("sales_data"), warehouse.analytics.count("fact_sales")]
+    monkeypatch.setattr(rf, "_increment_check", lambda layer, pending: ["refused for the test"])
+    with pytest.raises(PublishError):
+        rf.append_sales(warehouse, sales)
+    again = rf.Warehouse(spark, warehouse.root)
+    assert [again.staging.count("sales_data"), again.analytics.count("fact_sales")] == before
+
+
 def test_answers_run_accepted_statements_only(spark, warehouse):
     from starloom.plans import adhoc
 
