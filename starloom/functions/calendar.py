@@ -45,13 +45,14 @@ def month_period(year, month) -> Column:
     return F.make_date(_col(year), _col(month), F.lit(1))
 
 
-def calendar_columns(ts) -> list[Column]:
-    """The calendar attributes of the date dimension, derived from ``ts``."""
+def calendar_columns(ts, day_names: str = "padded") -> list[Column]:
+    """The calendar attributes of the date dimension, derived from ``ts``;
+    ``day_names`` is the style of :func:`day_name`."""
     t = _col(ts)
     return [
         date_key(t).alias("date_id"),
         sale_date(t).alias("date"),
-        day_name(t).alias("day_of_week"),
+        day_name(t, day_names).alias("day_of_week"),
         F.month(t).cast("int").alias("calendar_month"),
         F.year(t).cast("int").alias("calendar_year"),
         weekday_indicator(t).alias("weekday_indicator"),

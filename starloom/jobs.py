@@ -10,6 +10,7 @@ streams) write below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from starloom.plans import adhoc
 from starloom.plans import insights as ins
 from starloom.plans import refresh as rf
 from starloom.plans import reports as rp
-from starloom.session import new_work_dir
+from starloom.plans import serving
+from starloom.session import new_work_dir, written
 from starloom.sources import exchange as ex
 from starloom.sources.tables import RawTables
 
@@ -36,6 +38,8 @@ from starloom.sources.tables import RawTables
 REPORT_YEAR = 2025
 SPEND_BOUNDS = (500, 2000, 10000, 50000)
 TOP_N = 15
+# Sales landed before this day are loaded at once, later ones by quarter.
+HISTORY_UNTIL = dt.date(2025, 1, 1)
 
 
 def staging_of(spark: SparkSession, data_dir: str) -> st.Staging:
@@ -171,6 +175,18 @@ def daily_channel_revenue(spark, data_dir):
     return rp.daily_channel_revenue(enriched(spark, data_dir))
 
 
+def customer_cohorts(spark, data_dir):
+    """Customers by month of first purchase: who returns, and what they spend, month by month."""
+    return rp.customer_cohorts(enriched(spark, data_dir))
+
+
+def promotion_cost(spark, data_dir):
+    """What each promotion gives away against the list price in force at the sale."""
+    staging = staging_of(spark, data_dir)
+    return rp.promotion_cost(staging.valid_sales(with_attributes=False), staging.catalog,
+                             RawTables(spark, data_dir).catalog_updates)
+
+
 # Star members (lazy; the refresh job publishes them) --------------------------
 
 def sales_enriched(spark, data_dir):
@@ -194,8 +210,11 @@ def dim_date(spark, data_dir):
 
 
 def dim_customer(spark, data_dir):
-    """The customer dimension: one row per staged customer, buyers or not."""
-    return staging_of(spark, data_dir).dim_customer()
+    """The customer dimension: one row per staged customer, buyers or not. Rows kept out,
+    repeated ids among them, are written with their reason to ``customer_violations``."""
+    customers = RawTables(spark, data_dir).customers
+    rf.customer_rejects(customers).write.parquet(work_dir(spark, "dim_customer") + "/customer_violations")
+    return stg.stage_customers(customers)
 
 
 def dim_product(spark, data_dir):
@@ -311,10 +330,16 @@ def extract_catalog_documents(spark, data_dir):
 
 
 def legacy_dump_load(spark, data_dir):
-    """The old five-column dump in the current layout, with whether its keys are known."""
-    raw = RawTables(spark, data_dir)
-    staging = staging_of(spark, data_dir)
-    return stg.legacy_as_current(raw.legacy_sales, staging.catalog, staging.customers)
+    """The old five-column dump in the current layout, with whether its keys are known. The rows
+    are offered to staging, which refuses them: they have no channel or promotion."""
+    wh, raw = warehouse_for(spark, data_dir, "legacy")
+    staged = wh.staged()
+    mapped = stg.legacy_as_current(raw.legacy_sales, staged.catalog, staged.customers)
+    try:
+        rf.append_staged_sales(wh, mapped)
+    except rf.StagingRefused as refusal:
+        logging.getLogger(__name__).info("old sales dump: %s", refusal)
+    return mapped
 
 
 def catalog_upsert(spark, data_dir):
@@ -400,20 +425,56 @@ def dim_modeling_info(spark, data_dir):
     """Row counts of the five dimensions and the fact, registered as
     ``dim_modeling_info``. The fact count is the number of valid sales."""
     staging = staging_of(spark, data_dir)
-    valid = staging.valid_sales(with_attributes=False)
+    members = written(st.sale_members(staging.valid_sales(with_attributes=False)), "members")
+    facts = members.agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("row_count"))
     view = rf.audit_counts({
-        "dim_channel": st.dim_channel(valid), "dim_customer": staging.dim_customer(),
-        "dim_date": st.dim_date(valid), "dim_product": staging.dim_product(),
-        "dim_promotion": st.dim_promotion(valid), "fact_sales": valid,
-    })
+        "dim_channel": st.dim_channel(members), "dim_customer": staging.dim_customer(),
+        "dim_date": st.dim_date(members), "dim_product": staging.dim_product(),
+        "dim_promotion": st.dim_promotion(members),
+    }).unionByName(facts.select(F.lit("fact_sales").alias("table_name"), "row_count"))
     view.createOrReplaceTempView("dim_modeling_info")
     return view
 
 
+def declare_layers(spark, data_dir):
+    """Declare both layers and their audit views, load them, and describe each column."""
+    raw = RawTables(spark, data_dir)
+    wh = rf.Warehouse(spark, work_dir(spark, "declared"))
+    rf.declare_layers(spark, wh, replace=True)
+    rf.publish_all(wh, raw.sales_data, raw.customers, raw.catalog_docs)
+    return rf.describe_columns(wh)
+
+
+def load_increments(spark, data_dir):
+    """Land the sales history, then each later quarter, then rebuild the star; returns the
+    table sizes after each step."""
+    raw = RawTables(spark, data_dir)
+    wh = rf.Warehouse(spark, work_dir(spark, "increments"))
+    return rf.load_by_quarter(wh, raw.sales_data, raw.customers, raw.catalog_docs, HISTORY_UNTIL)
+
+
+def serve_reports(spark, data_dir):
+    """Publish the star once and answer five reports from it as ordered JSON records."""
+    wh, _ = warehouse_for(spark, data_dir, "reports")
+    rf.refresh_star(wh)
+    return serving.serve_reports(wh.star(), wh.root + "/reports")
+
+
+def build_replica_star(spark, data_dir):
+    """Copy staging to a second warehouse, build a star there from the copy alone, with short
+    day names, and return its sales with their attributes."""
+    wh, _ = warehouse_for(spark, data_dir, "source")
+    replica = rf.Warehouse(spark, work_dir(spark, "replica"), day_names="short")
+    rf.replicate_staging(wh, replica)
+    rf.refresh_star(replica)
+    return replica.star().enriched("product_id", "customer_id", "date_id", "day_of_week", "weekday_indicator",
+                                   "channel_name", "promo_code", "discount_percent", "product_quantity", "product_price")
+
+
 def replicate_staging(spark, data_dir):
     """Copy the staging tables to a second location; returns each copy's shape."""
     wh, _ = warehouse_for(spark, data_dir, "replicate")
-    return rf.replicate_staging(wh, work_dir(spark, "replica"))
+    return rf.replicate_staging(wh, rf.Warehouse(spark, work_dir(spark, "replica")))
 
 
 def truncate_reload_staging(spark, data_dir):
@@ -477,6 +538,12 @@ def generate_catalog(spark, data_dir):
     return gen.generate_catalog(models, GENERATOR_SEED)
 
 
+def generate_customers(spark, data_dir):
+    """As many seeded customers as there are different ones in ``customers``."""
+    n = RawTables(spark, data_dir).customers.agg(F.count_distinct("customer_id")).first()[0]
+    return gen.generate_customers(spark, n, GENERATOR_SEED, domain="gmail.com")
+
+
 def generate_transactions(spark, data_dir):
     """One million seeded sales against the staged catalog with consistent discounted prices."""
     return gen.generate_transactions(spark, staging_of(spark, data_dir).catalog, GENERATED_SALES,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import price_from_text
@@ -53,3 +53,25 @@ def price_changes(staged_catalog: DataFrame, updates: DataFrame) -> DataFrame:
                      F.col("old_price").cast("double")).alias("relative_change"),
         "updated_at",
     )
+
+
+def list_prices(sales: DataFrame, staged_catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """``sales`` with the ``list_price`` in force at each sale: that of its product's latest
+    update until then (ties: the greatest ``_id``), or else of the staged catalog. It is null
+    where the text of that price is not a number.
+
+    Each price holds from its update to the next, so a sale meets one of them at most.
+    """
+    at_once = updates.groupBy("product_id", "updated_at").agg(F.max_by("product_price", "_id").alias("_text"))
+    later = F.lead("updated_at").over(Window.partitionBy("product_id").orderBy("updated_at"))
+    changes = at_once.where("updated_at is not null").select(
+        F.col("product_id").alias("_product"), F.col("updated_at").alias("_from"), later.alias("_until"),
+        price_from_text("_text").alias("_price"))
+    first = staged_catalog.select("product_id", F.col("product_price").alias("_first_price"))
+    in_force = (
+        (F.col("product_id") == F.col("_product")) & (F.col("time_stamp") >= F.col("_from"))
+        & (F.col("_until").isNull() | (F.col("time_stamp") < F.col("_until")))
+    )
+    price = F.when(F.col("_from").isNotNull(), F.col("_price")).otherwise(F.col("_first_price"))
+    return sales.join(first, "product_id", "left").join(changes, in_force, "left").select(
+        *[sales[c] for c in sales.columns], price.alias("list_price"))

@@ -1,5 +1,8 @@
 """Dense, repeatable surrogate keys.
 
+``number_rows`` numbers rows where they lie, which is cheapest; which row gets which id
+then depends on how the input is partitioned.
+
 ``dense_ids`` numbers the rows of a DataFrame 1..N so that the same input gets
 the same numbering on every run and at any input partitioning. Rows equal in
 every column are interchangeable, so which copy gets which id does not matter.
@@ -24,9 +27,13 @@ over the bucket totals, whose size is the ``buckets`` parameter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import written
+
 DEFAULT_BUCKETS = 4096
 DEFAULT_CHUNK = 100_000
 
@@ -74,26 +81,30 @@ def small_dense_ids(df: DataFrame, id_col: str, id_type: str = "int") -> DataFra
     return dense_ids(df, id_col, buckets=64, id_type=id_type)
 
 
-def positions_of_dense_key(df: DataFrame, key: str, key_max: int, out_col: str,
-                           buckets: int = DEFAULT_BUCKETS, id_type: str = "bigint") -> DataFrame:
-    """Number the rows of ``df`` 1..N in order of ``key``, a unique integer
-    key whose values lie in 1..``key_max`` (such as the dense staging id of
-    a filtered subset of rows).
+def in_written_order(df: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """``df`` written once and read back with each row's place: ``_file``, ``_row``
+    (from 0 within its file) and ``_before``, the number of rows in earlier files. For each
+    column of ``sums``, ``_before_<column>`` is its sum over earlier files and
+    ``_all_<column>`` its sum over all.
 
-    Buckets are plain ranges of the key (``(key - 1) div width``), so they
-    are balanced without sampling; each bucket's row count gives its offset
-    (a table bounded by ``buckets``) and a window sorted on the one key column
-    numbers rows inside the bucket.
+    Files follow the partitions of ``df``, so a sorted frame keeps its order. Rows stay
+    where they are; only one line per file is gathered to find where each file starts.
     """
-    width = max(1, -(-key_max // buckets))
-    b = df.withColumn("_bucket", ((F.col(key) - 1) / width).cast("bigint"))
-    totals = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
-    local = b.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)))
-    # One row per bucket: a table bounded by ``buckets``.
-    numbered = local.join(F.broadcast(offsets), "_bucket")
-    return numbered.select((F.col("_offset") + F.col("_pos")).cast(id_type).alias(out_col), *df.columns)
+    placed = written(df).select("*", F.col("_metadata.file_name").alias("_file"),
+                                F.col("_metadata.row_index").alias("_row"))
+    files = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"),
+                                        *[F.sum(c).alias(f"_rows_{c}") for c in sums])
+    earlier = Window.orderBy(F.regexp_extract("_file", r"part-(\d+)", 1).cast("int"), "_file").rowsBetween(
+        Window.unboundedPreceding, -1)
+    suffixes = ["", *[f"_{c}" for c in sums]]
+    starts = files.select("_file", *[
+        F.coalesce(F.sum(f"_rows{x}").over(earlier), F.lit(0)).alias(f"_before{x}") for x in suffixes],
+        *[F.sum(f"_rows_{c}").over(Window.partitionBy(F.lit(1))).alias(f"_all_{c}") for c in sums])
+    return placed.join(written(starts, "files"), "_file")
+
+
+def number_rows(df: DataFrame, id_col: str, start: int = 0, id_type: str = "bigint") -> DataFrame:
+    """``df`` with ``id_col`` first, numbering its rows ``start`` + 1, ``start`` + 2, ... in the
+    order of its partitions. No row moves, and a repeated task gives the same ids."""
+    position = F.lit(start) + F.col("_before") + F.col("_row") + 1
+    return in_written_order(df).select(position.cast(id_type).alias(id_col), *df.columns)

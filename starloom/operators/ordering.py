@@ -1,51 +1,20 @@
 """Global ranks, positions and running sums without a single-partition window.
 
-``Window.orderBy(...)`` with no partition moves every row into one task. The
-operators here split the ordering into order-preserving buckets instead:
-
-1. Bucket boundaries are approximate quantiles of the ordering value (a fixed
-   number of values, fetched once).
-2. Each row's bucket is a function of its value, so equal values share a
-   bucket and the buckets follow the ordering.
-3. Inside each bucket a partitioned window gives the local rank, position and
-   running sums; per-bucket totals (one row per bucket, a fixed bound) give
-   each bucket's offsets through a broadcast join.
-
-The result equals the single-window answer exactly; only the work is spread.
+``Window.orderBy(...)`` with no partition moves every row into one task. Here Spark sorts
+the rows over all partitions, splitting equal values by the tie-breakers, and each row's
+place in the written result gives its position. Ranks come from one row per distinct
+value, so any number of equal values is counted before it is ordered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import cut_lineage
-
-DEFAULT_BUCKETS = 64
-
-
-def _bucket_of(value: Column, bounds: list, descending: bool) -> Column:
-    """Index of the bucket holding ``value``: the number of boundaries on the
-    earlier side of it in the ordering."""
-    if not bounds:
-        return F.when(value.isNull(), F.lit(1)).otherwise(F.lit(0))
-    terms = [(value < F.lit(b)) if descending else (value > F.lit(b)) for b in bounds]
-    expr = F.lit(0)
-    for t in terms:
-        expr = expr + F.when(t, 1).otherwise(0)
-    return F.when(value.isNull(), F.lit(len(bounds) + 1)).otherwise(expr)
-
-
-def _boundaries(df: DataFrame, value: str, buckets: int) -> list:
-    if buckets <= 1:
-        return []
-    qs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(value), qs, 10_000).alias("q")).first()
-    if row is None or row["q"] is None:
-        return []
-    return sorted(set(row["q"]), reverse=False)
+from starloom.operators.keys import in_written_order
 
 
 def ordered_positions(
@@ -57,8 +26,7 @@ def ordered_positions(
     position_col: str | None = None,
     running: Sequence[tuple[str, str]] = (),
     total: Sequence[tuple[str, str]] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    materialize: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add global ordering columns to ``df``.
 
@@ -73,55 +41,41 @@ def ordered_positions(
     * ``total``: (source, name) pairs; ``name`` is the sum of ``source`` over
       all rows.
 
-    With ``materialize`` the input is checkpointed first, so an expensive
-    upstream plan runs once; pass False when ``df`` is already cheap to read.
+    ``buckets`` sets the number of parts that are sorted; by default the session's
+    shuffle partitions.
     """
-    if materialize:
-        # The input is read three times (boundaries, buckets, totals): keep one copy.
-        df = cut_lineage(df)
-    bounds = _boundaries(df, value, buckets)
-    v = F.col(value)
-    b = df.withColumn("_bucket", _bucket_of(v, bounds, descending).cast("int"))
-    vorder = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    order = [vorder] + [F.col(c).asc_nulls_last() for c in tie_breakers]
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    sums = {src for src, _ in running} | {src for src, _ in total}
-    per_bucket = b.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_cnt"), *[F.sum(s).alias(f"_sum_{s}") for s in sums]
-    )
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: a bounded table.
-    everything = Window.partitionBy(F.lit(1))
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off_cnt"),
-        *[F.coalesce(F.sum(f"_sum_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
-        *[F.sum(f"_sum_{s}").over(everything).alias(f"_all_{s}") for s in sums],
-    )
-    local = b
-    if rank_col:
-        by_value = Window.partitionBy("_bucket").orderBy(vorder)
-        local = local.withColumn("_lrank", F.rank().over(by_value))
-    if position_col:
-        local = local.withColumn("_lpos", F.row_number().over(within))
-    for src, _ in running:
-        local = local.withColumn(f"_lrun_{src}", F.sum(src).over(upto))
-    out = local.join(F.broadcast(offsets), "_bucket")
-    cols = [F.col(c) for c in df.columns]
-    if rank_col:
-        cols.append((F.col("_off_cnt") + F.col("_lrank")).cast("int").alias(rank_col))
+    columns = df.columns
+    order = [F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in tie_breakers]]
+    parts = (buckets, *order) if buckets else order
+    sums = sorted({source for source, _ in [*running, *total]})
+    placed = in_written_order(df.repartitionByRange(*parts).sortWithinPartitions(*order), sums)
+    upto = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = []
     if position_col:
-        cols.append((F.col("_off_cnt") + F.col("_lpos")).cast("bigint").alias(position_col))
-    for src, name in running:
-        cols.append((F.col(f"_off_{src}") + F.coalesce(F.col(f"_lrun_{src}"), F.lit(0))).alias(name))
-    for src, name in total:
-        cols.append(F.col(f"_all_{src}").alias(name))
-    return out.select(cols)
-
-
-def rank_desc(df: DataFrame, value: str, rank_col: str, buckets: int = DEFAULT_BUCKETS,
-              materialize: bool = True) -> DataFrame:
-    """``rank_col`` = 1 + number of rows with a strictly greater ``value``."""
-    return ordered_positions(df, value, rank_col=rank_col, buckets=buckets, materialize=materialize)
+        added.append((F.col("_before") + F.col("_row") + 1).cast("bigint").alias(position_col))
+    for source, name in running:
+        added.append((F.col(f"_before_{source}") + F.coalesce(F.sum(source).over(upto), F.lit(0))).alias(name))
+    out = placed.select(*columns, *added, *[F.col(f"_all_{source}").alias(name) for source, name in total])
+    return with_rank(out, value, rank_col, descending=descending) if rank_col else out
+
+
+def with_rank(df: DataFrame, value: str, rank_col: str, within: Sequence[str] = (),
+              descending: bool = True) -> DataFrame:
+    """``rank_col`` = 1 + number of rows with a strictly earlier ``value`` (descending by
+    default, nulls last) among rows equal in the columns ``within``."""
+    keys = [*within, value]
+    order = [*[F.col(c).asc_nulls_last() for c in within],
+             F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    placed = in_written_order(counts.orderBy(*order), ["_n"])
+    upto = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = placed.select(*[F.col(c).alias(f"_of_{c}") for c in keys],
+                           (F.col("_before__n") + F.sum("_n").over(upto) - F.col("_n") + 1).alias("_rank"))
+    if within:
+        groups = values.groupBy(*[F.col(f"_of_{c}").alias(f"_in_{c}") for c in within]).agg(
+            (F.min("_rank") - 1).alias("_start"))
+        same = reduce(lambda a, b: a & b, [F.col(f"_of_{c}").eqNullSafe(F.col(f"_in_{c}")) for c in within])
+        values = values.join(groups, same).withColumn("_rank", F.col("_rank") - F.col("_start"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys])
+    return df.join(values, same).select(*df.columns, F.col("_rank").cast("int").alias(rank_col))

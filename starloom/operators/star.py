@@ -25,7 +25,8 @@ from starloom import schemas as S
 from starloom.functions.calendar import calendar_columns, date_key, sale_date, weekday_indicator
 from starloom.functions.money import line_revenue
 from starloom.operators import staging as stg
-from starloom.operators.keys import dense_ids, positions_of_dense_key, small_dense_ids
+from starloom.operators.keys import number_rows, small_dense_ids
+from starloom.session import written
 
 ENRICHED_COLUMNS = [
     "product_id", "product_model", "product_type", "customer_id", "segment", "date",
@@ -57,21 +58,19 @@ class Staging:
     def dim_customer(self) -> DataFrame:
         return self.customers
 
-    def valid_sales(self, with_attributes: bool = True, keep_id: bool = False) -> DataFrame:
+    def valid_sales(self, with_attributes: bool = True) -> DataFrame:
         """Staged sales whose product and customer are in their dimensions.
 
         With ``with_attributes`` the product model and type and the customer
-        segment come along from the lookups; with ``keep_id`` the staging id
-        is kept (staged sales must carry it).
+        segment come along from the lookups.
         """
-        cols = (["id"] if keep_id else []) + list(S.SALE_COLUMNS)
-        sales = self.sales.select(*cols)
+        sales = self.sales.select(*S.SALE_COLUMNS)
         products = self.dim_product()
         customers = self.dim_customer().select("customer_id", "segment")
         if not with_attributes:
             return sales.join(products.select("product_id"), "product_id", "left_semi").join(
                 customers.select("customer_id"), "customer_id", "left_semi"
-            ).select(*cols)
+            ).select(*S.SALE_COLUMNS)
         return (
             sales.join(products, "product_id")
             .join(customers, "customer_id")
@@ -92,36 +91,39 @@ def dim_promotion(valid_sales: DataFrame) -> DataFrame:
     return small_dense_ids(pairs, "promo_id")
 
 
-def dim_date(valid_sales: DataFrame) -> DataFrame:
+def dim_date(valid_sales: DataFrame, day_names: str = "padded") -> DataFrame:
     """One row per calendar day with a valid sale."""
     days = valid_sales.select(sale_date("time_stamp").alias("_day")).distinct()
-    return days.select(calendar_columns(F.col("_day").cast("timestamp_ntz")))
+    return days.select(calendar_columns(F.col("_day").cast("timestamp_ntz"), day_names))
 
 
-def fact_sales(valid_sales: DataFrame, channels: DataFrame, promotions: DataFrame,
-               staged_rows: int | None = None) -> DataFrame:
+def sale_members(valid_sales: DataFrame) -> DataFrame:
+    """The distinct combinations of channel, promotion and day among valid sales, each with
+    its number of ``sales``: all three dimensions come from this one pass. ``time_stamp``
+    is the day's midnight."""
+    return valid_sales.groupBy(
+        "channel", "promo_code", "discount_percent", sale_date("time_stamp").cast("timestamp_ntz").alias("time_stamp")
+    ).agg(F.count(F.lit(1)).alias("sales"))
+
+
+def fact_sales(valid_sales: DataFrame, channels: DataFrame, promotions: DataFrame, start: int = 0) -> DataFrame:
     """One row per valid sale with its surrogate and dimension keys.
 
-    ``date_id`` is computed from the timestamp rather than looked up. When the
-    valid sales carry the staging ``id`` (1..``staged_rows``), ``sales_id`` is
-    the position of that id among valid sales; otherwise the rows are numbered
-    by their content with :func:`dense_ids`.
+    ``date_id`` is computed from the timestamp rather than looked up. ``sales_id`` counts
+    from ``start`` + 1 over the joined rows where they lie.
     """
-    if staged_rows is not None and "id" in valid_sales.columns:
-        numbered = positions_of_dense_key(valid_sales, "id", staged_rows, "sales_id").drop("id")
-    else:
-        numbered = dense_ids(valid_sales.select(*S.SALE_COLUMNS), "sales_id")
-    return (
-        numbered.join(channels, numbered.channel == channels.channel_name)
+    keyed = (
+        valid_sales.join(channels, valid_sales.channel == channels.channel_name)
         .join(promotions, ["promo_code", "discount_percent"])
         .select(
-            "sales_id", "product_id", "customer_id",
+            "product_id", "customer_id",
             date_key("time_stamp").alias("date_id"),
             "channel_id", "promo_id",
             F.col("quantity").alias("product_quantity"),
             F.col("price").alias("product_price"),
         )
     )
+    return number_rows(keyed, "sales_id", start)
 
 
 @dataclass
@@ -138,32 +140,31 @@ class Star:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in S.STAR_TABLES}
 
-    def enriched(self) -> DataFrame:
-        """Fact joined to all five dimensions, one wide row per fact row."""
-        f = self.fact_sales
-        joined = (
-            f.join(self.dim_product, "product_id")
-            .join(self.dim_customer.select("customer_id", "segment"), "customer_id")
-            .join(self.dim_date.select("date_id", "date", "calendar_year", "calendar_month", "weekday_indicator"),
-                  "date_id")
-            .join(self.dim_channel, "channel_id")
-            .join(self.dim_promotion, "promo_id")
-        )
-        return joined.select(
-            *ENRICHED_COLUMNS[:-1],
-            line_revenue("product_price", "product_quantity").alias("line_revenue"),
-        )
-
-
-def build_star(staging: Staging) -> Star:
-    """Lazily define the star over ``staging``."""
+    def enriched(self, *columns: str) -> DataFrame:
+        """One wide row per fact row with ``columns`` (all of :data:`ENRICHED_COLUMNS` by
+        default), joined only to the dimensions that hold them."""
+        wanted = columns or ENRICHED_COLUMNS
+        rows = self.fact_sales.withColumn("line_revenue", line_revenue("product_price", "product_quantity"))
+        for key, dimension in (("product_id", self.dim_product), ("customer_id", self.dim_customer),
+                               ("date_id", self.dim_date), ("channel_id", self.dim_channel),
+                               ("promo_id", self.dim_promotion)):
+            attributes = [c for c in dimension.columns if c in wanted and c != key]
+            if attributes:
+                rows = rows.join(dimension.select(key, *attributes), key)
+        return rows.select(*wanted)
+
+
+def build_star(staging: Staging, day_names: str = "padded") -> Star:
+    """The star over ``staging``: sales are read once for the members of the small
+    dimensions and once for the fact."""
     valid = staging.valid_sales(with_attributes=False)
-    channels = dim_channel(valid)
-    promotions = dim_promotion(valid)
+    members = written(sale_members(valid), "members")
+    channels = written(dim_channel(members), "channels")
+    promotions = written(dim_promotion(members), "promotions")
     return Star(
         dim_channel=channels,
         dim_customer=staging.dim_customer(),
-        dim_date=dim_date(valid),
+        dim_date=dim_date(members, day_names),
         dim_promotion=promotions,
         dim_product=staging.dim_product(),
         fact_sales=fact_sales(valid, channels, promotions),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import sale_date, wall_micros
+from starloom.session import written
 
 LATE_AFTER_SECONDS = 86_400
 
@@ -65,11 +66,11 @@ def spend_clusters(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    per_customer = sales.groupBy("customer_id", "segment").agg(
+    per_customer = written(sales.groupBy("customer_id", "segment").agg(
         F.sum("line_revenue").alias("total_spend"),
         F.count(F.lit(1)).alias("order_count"),
         F.max("date").alias("last_sale"),
-    )
+    ), "customers")
     latest_day = per_customer.agg(F.max("last_sale")).first()[0]
     features = per_customer.select(
         "customer_id", "segment", "total_spend", "order_count",

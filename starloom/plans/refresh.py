@@ -19,19 +19,19 @@ Plan notes:
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
+import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas as S
-from starloom.functions.calendar import sale_date
 from starloom.operators import quality as q
 from starloom.operators import staging as stg
 from starloom.operators import star as st
-from starloom.operators.keys import dense_ids, small_dense_ids
+from starloom.operators.keys import number_rows, small_dense_ids
 from starloom.plans.warehouse import Commit, Layer, run_concurrently
+from starloom.session import written
 
 QUARANTINE_SCHEMA = S.with_field(S.RAW_SALES, "reason", "string")
 CUSTOMER_REJECTS_SCHEMA = S.with_field(S.CUSTOMERS, "reason", "string")
@@ -44,20 +44,20 @@ STAGING_LAYER_SCHEMAS["quarantine_customers"] = CUSTOMER_REJECTS_SCHEMA
 
 
 class Warehouse:
-    """The staging and analytics layers below ``root``."""
+    """The staging and analytics layers below ``root``. ``day_names`` is the style of the
+    date dimension's day names: ``padded`` (nine characters) or ``short`` (three letters)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, day_names: str = "padded"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.day_names = day_names
         self.staging = Layer(spark, self.root, "staging", STAGING_LAYER_SCHEMAS, {"sales_data": "id"})
         self.analytics = Layer(spark, self.root, "analytics", ANALYTICS_SCHEMAS, {"fact_sales": "sales_id"})
 
-    def staged(self) -> st.Staging:
-        return st.Staging(
-            sales=self.staging.read("sales_data"),
-            customers=self.staging.read("customers"),
-            catalog=self.staging.read("catalog"),
-        )
+    def staged(self, commit: Commit | None = None) -> st.Staging:
+        """The staging tables as published, or as prepared in ``commit``."""
+        return st.Staging(**{field: self.staging.read(table, commit) for field, table in (
+            ("sales", "sales_data"), ("customers", "customers"), ("catalog", "catalog"))})
 
     def star(self) -> st.Star:
         return st.Star(**{name: self.analytics.read(name) for name in S.STAR_TABLES})
@@ -88,25 +88,38 @@ def load_staging(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: Data
     """Land the three staging tables as one full batch, replacing earlier
     contents. Sales get a dense id; rows failing the column checks are
     quarantined with their reason; the catalog drops the document id."""
-    sales = dense_ids(stg.stage_sales(raw_sales), "id")
+    return warehouse.staging.commit(_prepare_staging(warehouse, raw_sales, raw_customers, catalog_docs))
+
+
+def _prepare_staging(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: DataFrame,
+                     catalog_docs: DataFrame) -> Commit:
     tables = {
-        "sales_data": sales,
+        "sales_data": number_rows(stg.stage_sales(raw_sales), "id"),
         "customers": stg.stage_customers(raw_customers),
         "catalog": stg.stage_catalog(catalog_docs),
         "quarantine_sales": sales_rejects(raw_sales),
         "quarantine_customers": customer_rejects(raw_customers),
     }
-    return warehouse.staging.publish(tables, full=True, checks=[_staging_key_check])
+    return warehouse.staging.prepare(tables, full=True, checks=[_staging_key_check])
+
+
+def _repeated_numbers(rows: DataFrame, key: str) -> DataFrame:
+    """Ranges of a numbered key with a null or repeated value. Each range is one bitmap, so
+    one bit per row is shuffled."""
+    return rows.groupBy(F.bitmap_bucket_number(key)).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("ids"),
+    ).filter("rows != ids")
 
 
 def _duplicate_keys(layer: Layer, pending: Commit, keys: dict[str, str]) -> DataFrame:
     """Tables whose key is null or repeated, in one job over all tables."""
-    parts = [
-        layer.read(table, pending).groupBy(key).count()
-        .filter((F.col("count") > 1) | F.col(key).isNull())
-        .select(F.lit(table).alias("table_name"))
-        for table, key in keys.items()
-    ]
+    parts = []
+    for table, key in keys.items():
+        rows = layer.read(table, pending)
+        bad = _repeated_numbers(rows, key) if table in layer.ids else rows.groupBy(key).count().filter(
+            (F.col("count") > 1) | F.col(key).isNull())
+        parts.append(bad.select(F.lit(table).alias("table_name")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -116,7 +129,7 @@ def _key_problems(layer: Layer, pending: Commit, keys: dict[str, str]) -> list[s
 
 
 def _staging_key_check(layer: Layer, pending: Commit) -> list[str]:
-    return _key_problems(layer, pending, {"customers": "customer_id", "catalog": "product_id"})
+    return _key_problems(layer, pending, {"customers": "customer_id", "catalog": "product_id", "sales_data": "id"})
 
 
 class StagingRefused(ValueError):
@@ -136,9 +149,7 @@ def append_staged_sales(warehouse: Warehouse, rows: DataFrame) -> Commit:
 
 def _numbered_on(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Staged sales of ``rows``, ids continuing after the largest."""
-    start = warehouse.staging.largest_id("sales_data")
-    return dense_ids(stg.stage_sales(rows), "_n").select(
-        (F.lit(start) + F.col("_n")).cast("bigint").alias("id"), *S.SALE_COLUMNS)
+    return number_rows(stg.stage_sales(rows), "id", warehouse.staging.largest_id("sales_data"))
 
 
 # Star ------------------------------------------------------------------------
@@ -182,19 +193,6 @@ def _increment_check(layer: Layer, pending: Commit) -> list[str]:
     return _star_key_check(layer, increment) + _star_fk_check(layer, increment)
 
 
-def _built(warehouse: Warehouse, df: DataFrame) -> DataFrame:
-    """``df`` written below the warehouse and read back, so that later steps know its size."""
-    path = f"{warehouse.root}/_build/{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return warehouse.spark.read.parquet(path)
-
-
-def _members(warehouse: Warehouse, valid_sales: DataFrame) -> DataFrame:
-    """The distinct channels, promotions and days of valid sales, in one pass."""
-    return _built(warehouse, valid_sales.select(
-        "channel", "promo_code", "discount_percent", sale_date("time_stamp").alias("day")).distinct())
-
-
 def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Commit:
     """Build the star from the published staging tables and publish all six
     tables (plus the quarantined sales) as one full batch.
@@ -203,29 +201,35 @@ def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Co
     valid sales (partial, so it shrinks to the distinct combinations before
     the shuffle), written once; the three dimensions are derived from that
     small table, and the fact joins dimensions whose sizes the planner knows.
-    ``raw_sales`` (optional) is classified for the quarantine table: every raw
-    row that does not become a fact row, with the first reason it fails.
+
+    Every row that does not become a fact row is quarantined with the first reason it
+    fails: from ``raw_sales`` with its landing time, else from staging alone, which keeps
+    no landing time of sales whose product or customer is unknown.
     """
-    staging = warehouse.staged()
-    dim_product = staging.dim_product()
-    dim_customer = staging.dim_customer()
-    members = _members(warehouse, staging.valid_sales(with_attributes=False))
-    channels, promotions = run_concurrently([
-        lambda: _built(warehouse, st.dim_channel(members)),
-        lambda: _built(warehouse, st.dim_promotion(members)),
-    ])
-    tables = {
-        "dim_channel": channels,
-        "dim_promotion": promotions,
-        "dim_date": members.select(F.col("day").cast("timestamp_ntz").alias("time_stamp")).transform(st.dim_date),
-        "dim_product": dim_product,
-        "dim_customer": dim_customer,
-        "fact_sales": st.fact_sales(staging.valid_sales(with_attributes=False, keep_id=True), channels,
-                                    promotions, staged_rows=warehouse.staging.largest_id("sales_data")),
-    }
-    if raw_sales is not None:
-        tables["quarantine_sales"] = stg.quarantine(raw_sales, dim_product, dim_customer)
-    return warehouse.analytics.publish(tables, full=True, checks=STAR_CHECKS)
+    return warehouse.analytics.commit(_prepare_star(warehouse, warehouse.staging.head(), raw_sales))
+
+
+def _prepare_star(warehouse: Warehouse, landed: Commit | None, raw_sales: DataFrame | None = None) -> Commit:
+    staging = warehouse.staged(landed)
+    star = st.build_star(staging, warehouse.day_names)
+    tables = star.tables()
+    if raw_sales is None:
+        orphans = stg.quarantine(staging.sales.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")),
+                                 star.dim_product, star.dim_customer)
+        tables["quarantine_sales"] = warehouse.staging.read("quarantine_sales", landed).unionByName(orphans)
+    else:
+        tables["quarantine_sales"] = stg.quarantine(raw_sales, star.dim_product, star.dim_customer)
+    return warehouse.analytics.prepare(tables, full=True, checks=STAR_CHECKS)
+
+
+def publish_all(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: DataFrame,
+                catalog_docs: DataFrame) -> Commit:
+    """Land staging and build the star from it. Both are written and checked before either
+    is committed, so a refused load changes neither."""
+    landed = _prepare_staging(warehouse, raw_sales, raw_customers, catalog_docs)
+    star = _prepare_star(warehouse, landed, raw_sales)
+    warehouse.staging.commit(landed)
+    return warehouse.analytics.commit(star)
 
 
 def star_row_counts(warehouse: Warehouse) -> DataFrame:
@@ -249,8 +253,7 @@ def full_refresh(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: Data
     """Read → stage → publish the star; returns the audit row counts of both
     layers and registers them as the views ``staging_info`` and
     ``dim_modeling_info``. A rerun replaces every table (new full batches)."""
-    load_staging(warehouse, raw_sales, raw_customers, catalog_docs)
-    refresh_star(warehouse, raw_sales)
+    publish_all(warehouse, raw_sales, raw_customers, catalog_docs)
     staging_counts = staging_row_counts(warehouse)
     star_counts = star_row_counts(warehouse)
     staging_counts.createOrReplaceTempView("staging_info")
@@ -262,18 +265,15 @@ def full_refresh(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: Data
 
 # Replication -----------------------------------------------------------------
 
-def replicate_staging(warehouse: Warehouse, target_root: str) -> DataFrame:
-    """Copy the published staging tables, ids included, to ``target_root``,
-    replacing their definitions; returns each copy's shape read back."""
-    parts = []
-    for name in S.STAGING_TABLES:
-        src = warehouse.staging.read(name)
-        path = f"{target_root.rstrip('/')}/{name}"
-        src.write.mode("overwrite").parquet(path)
-        copy = warehouse.spark.read.parquet(path)
-        parts.append(copy.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(len(copy.columns)).alias("column_count")))
-    return reduce(DataFrame.unionByName, parts)
+def replicate_staging(warehouse: Warehouse, target: Warehouse) -> DataFrame:
+    """Copy the published staging tables, ids and quarantine included, to the staging layer
+    of ``target``, replacing what it holds; returns each copy's shape read back. A star can
+    be built there with :func:`refresh_star`."""
+    target.staging.publish({name: warehouse.staging.read(name) for name in STAGING_LAYER_SCHEMAS}, full=True,
+                           checks=[_staging_key_check])
+    copies = {name: target.staging.read(name) for name in S.STAGING_TABLES}
+    widths = F.create_map(*[F.lit(x) for name, copy in copies.items() for x in (name, len(copy.columns))])
+    return audit_counts(copies).withColumn("column_count", widths[F.col("table_name")])
 
 
 def truncate_reload(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: DataFrame,
@@ -314,7 +314,6 @@ def append_sales(warehouse: Warehouse, new_raw_sales: DataFrame) -> Commit:
     next :func:`refresh_star` brings into the star.
     """
     star = warehouse.star()
-    staged_before = warehouse.staging.largest_id("sales_data")
     landed = warehouse.staging.prepare({
         "sales_data": _numbered_on(warehouse, new_raw_sales),
         "quarantine_sales": sales_rejects(new_raw_sales),
@@ -323,25 +322,22 @@ def append_sales(warehouse: Warehouse, new_raw_sales: DataFrame) -> Commit:
     valid = staged.join(star.dim_product.select("product_id"), "product_id", "left_semi").join(
         star.dim_customer.select("customer_id"), "customer_id", "left_semi")
 
-    members = _members(warehouse, valid)
+    members = written(st.sale_members(valid), "members")
     channels = members.select(F.col("channel").alias("channel_name")).distinct()
     promotions = members.select("promo_code", "discount_percent").distinct()
     new_channels, new_promotions = run_concurrently([
-        lambda: _built(warehouse, _new_members(star.dim_channel, channels, ["channel_name"], "channel_id")),
-        lambda: _built(warehouse, _new_members(
+        lambda: written(_new_members(star.dim_channel, channels, ["channel_name"], "channel_id")),
+        lambda: written(_new_members(
             star.dim_promotion, promotions, ["promo_code", "discount_percent"], "promo_id")),
     ])
-    days = members.select(F.col("day").cast("timestamp_ntz").alias("time_stamp")).transform(st.dim_date)
-    fact = st.fact_sales(
-        valid.withColumn("id", F.col("id") - staged_before),
-        star.dim_channel.unionByName(new_channels), star.dim_promotion.unionByName(new_promotions),
-        staged_rows=landed.largest["sales_data"] - staged_before)
-    facts_before = warehouse.analytics.largest_id("fact_sales")
+    days = st.dim_date(members, warehouse.day_names)
+    fact = st.fact_sales(valid, star.dim_channel.unionByName(new_channels),
+                         star.dim_promotion.unionByName(new_promotions), warehouse.analytics.largest_id("fact_sales"))
     published = warehouse.analytics.prepare({
         "dim_channel": new_channels,
         "dim_promotion": new_promotions,
         "dim_date": days.join(star.dim_date.select("date_id"), "date_id", "left_anti"),
-        "fact_sales": fact.withColumn("sales_id", F.col("sales_id") + facts_before),
+        "fact_sales": fact,
         "quarantine_sales": stg.quarantine(new_raw_sales, star.dim_product, star.dim_customer),
     }, full=False, checks=[_increment_check])
     warehouse.staging.commit(landed)
@@ -361,23 +357,97 @@ def star_sales_view(star: st.Star) -> DataFrame:
 
 
 def declare_layers(spark: SparkSession, warehouse: Warehouse, replace: bool = False) -> None:
-    """Declare the namespaces ``staging`` and ``analytics`` in the session
-    catalog, with one view per table reading that layer's committed batches.
+    """Declare the namespaces ``staging`` and ``analytics`` in the session catalog, with one
+    view per table, and the audit views ``staging_info`` and ``dim_modeling_info``.
 
-    Existing views are kept unless ``replace`` is set (then they are pointed
-    at the newest committed batches). Nothing is declared for a layer that
-    has never been published.
+    This can be done before any load: the tables are then empty. Views follow every later
+    load of ``warehouse``. Existing views are kept until then unless ``replace`` is set.
     """
-    verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
-    for layer, names in ((warehouse.staging, S.STAGING_TABLES), (warehouse.analytics, S.STAR_TABLES)):
-        head = layer.head(refresh=True)
-        if head is None:
-            continue
+    for layer, names, audit in ((warehouse.staging, S.STAGING_TABLES, "staging_info"),
+                                (warehouse.analytics, S.STAR_TABLES, "dim_modeling_info")):
         database = layer.path.rsplit("/", 1)[-1]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse.root}/_catalog/{database}'")
+        layer.head(refresh=True)
+        _declare_tables(layer, database, names, replace)
+        layer.after_commit = partial(_declare_tables, layer, database, names, True)
+        counts = " UNION ALL ".join(
+            f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {database}.{name}" for name in names)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {audit} AS {counts}")
+
+
+def _declare_tables(layer: Layer, database: str, names: tuple[str, ...], replace: bool) -> None:
+    """One view per table over its committed batches, or an empty one before the first."""
+    verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
+    head = layer.head()
+    for name in names:
+        fields = layer.schemas[name].fields
+        if head is not None and head.parts[name]:
+            columns = ", ".join(f"`{f.name}`" for f in fields)
+            rows = (f"SELECT {columns} FROM parquet.`{layer.table_path(name)}` "
+                    f"WHERE batch IN ({', '.join(map(str, head.parts[name]))})")
+        else:
+            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            rows = f"SELECT {columns} WHERE false"
+        layer.spark.sql(f"{verb} {database}.{name} AS {rows}")
+
+
+def describe_columns(warehouse: Warehouse) -> DataFrame:
+    """Each column of the nine published tables: its declaration, and the table's rows, the
+    column's nulls and its different values."""
+    keys = ["layer", "table_name", "column_name"]
+    declared, cells = [], []
+    for label, layer, names in (("staging", warehouse.staging, S.STAGING_TABLES),
+                                ("analytics", warehouse.analytics, S.STAR_TABLES)):
         for name in names:
-            cols = ", ".join(f"`{f.name}`" for f in layer.schemas[name].fields)
-            spark.sql(
-                f"{verb} {database}.{name} AS SELECT {cols} FROM parquet.`{layer.table_path(name)}` "
-                f"WHERE batch IN ({', '.join(map(str, head.parts[name])) or 'NULL'})"
-            )
+            fields = layer.schemas[name].fields
+            declared += [(label, name, f.name, i, f.dataType.simpleString(), f.name in S.OPTIONAL_COLUMNS.get(name, ()))
+                         for i, f in enumerate(fields, 1)]
+            values = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"))
+                               for f in fields])
+            cells.append(layer.read(name).select(F.lit(label).alias("layer"), F.lit(name).alias("table_name"),
+                                                 F.inline(values)))
+    # Equal values are counted before they are shuffled.
+    distinct = reduce(DataFrame.unionByName, cells).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    found = distinct.groupBy(*keys).agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    columns = warehouse.spark.createDataFrame(
+        declared, "layer string, table_name string, column_name string, position int, data_type string, nullable boolean")
+    return columns.join(found, keys, "left").select(*columns.columns, *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count")])
+
+
+# Landing in increments --------------------------------------------------------------
+
+def load_by_quarter(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: DataFrame, catalog_docs: DataFrame,
+                    history_until: dt.date) -> DataFrame:
+    """Land all sales from before ``history_until`` with the customers and products, then append
+    each later calendar quarter, and rebuild the star from staging at last.
+
+    Returns one row per step with the rows it landed and the total rows of staging, quarantine
+    and fact, read back after it. Sales without a landing time count as history.
+    """
+    landed = F.col("loaded_at")
+    start = F.lit(history_until).cast("timestamp_ntz")
+    # One value per quarter.
+    quarters = sorted(r.q for r in raw_sales.where(landed >= start).select(
+        F.trunc(F.to_date(landed), "quarter").alias("q")).distinct().collect())
+    steps = []
+
+    def record(kind: str, rows: int) -> None:
+        steps.append((len(steps), kind, rows, warehouse.staging.count("sales_data"),
+                      warehouse.analytics.count("quarantine_sales"), warehouse.analytics.count("fact_sales")))
+
+    history = raw_sales.where((landed < start) | landed.isNull())
+    publish_all(warehouse, history, raw_customers, catalog_docs)
+    record("initial", history.count())
+    for quarter in quarters:
+        first = F.lit(quarter).cast("timestamp_ntz")
+        after = F.add_months(F.lit(quarter), 3).cast("timestamp_ntz")
+        rows = raw_sales.where((landed >= F.greatest(first, start)) & (landed < after))
+        append_sales(warehouse, rows)
+        record("append", rows.count())
+    refresh_star(warehouse)
+    record("rebuild", 0)
+    return warehouse.spark.createDataFrame(
+        steps, "load_no int, kind string, landed_rows bigint, staging_rows bigint, quarantine_rows bigint, fact_rows bigint")

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import month_period
-from starloom.operators.ordering import ordered_positions, rank_desc
-from starloom.session import cut_lineage
-
+from starloom.functions.money import revenue_sum
+from starloom.operators.catalog import list_prices
+from starloom.operators.ordering import ordered_positions, with_rank
+from starloom.session import cut_lineage, written
 
 
 def _rev() -> "F.Column":
@@ -154,19 +155,13 @@ def promotions_by_orders(sales: DataFrame, no_promotion: str = "None") -> DataFr
     )
 
 
-def _rank_desc(value: str, partition: Sequence[str]) -> "F.Column":
-    """Rank within ``partition`` by ``value`` descending (equal values share a
-    rank, gaps follow)."""
-    return F.rank().over(Window.partitionBy(*partition).orderBy(F.desc(value))).cast("int")
-
-
 def product_revenue_vs_quantity(sales: DataFrame) -> DataFrame:
     """Each sold product's revenue and units with its rank on each."""
     per_product = sales.groupBy("product_id", "product_model", "product_type").agg(
         _rev().alias("total_revenue"), _qty().alias("total_quantity")
     )
-    ranked = rank_desc(cut_lineage(per_product), "total_revenue", "revenue_rank", materialize=False)
-    ranked = rank_desc(ranked, "total_quantity", "quantity_rank")
+    ranked = with_rank(written(per_product), "total_revenue", "revenue_rank")
+    ranked = with_rank(ranked, "total_quantity", "quantity_rank")
     return ranked.select(
         "product_id", "product_model", "product_type", "total_revenue", "total_quantity",
         "revenue_rank", "quantity_rank",
@@ -178,23 +173,17 @@ def best_sellers_by_channel(sales: DataFrame) -> DataFrame:
     per_pair = sales.groupBy("channel_name", "product_id").agg(
         _qty().alias("total_quantity"), _rev().alias("total_revenue")
     )
-    return per_pair.select(
-        "channel_name", "product_id", "total_quantity", "total_revenue",
-        _rank_desc("total_quantity", ["channel_name"]).alias("quantity_rank"),
-    )
+    ranked = with_rank(written(per_pair), "total_quantity", "quantity_rank", within=["channel_name"])
+    return ranked.select("channel_name", "product_id", "total_quantity", "total_revenue", "quantity_rank")
 
 
 def category_growth(monthly: DataFrame) -> DataFrame:
     """Month-on-month revenue change per product type, from
     ``monthly_category_revenue``. A gap month is not bridged: the previous
     revenue is that of the immediately preceding calendar month or null."""
-    m = monthly.select("product_type", "period", "total_revenue")
-    prev = m.select(
-        "product_type",
-        F.add_months("period", 1).alias("period"),
-        F.col("total_revenue").alias("previous_revenue"),
-    )
-    joined = m.join(prev, ["product_type", "period"], "left")
+    months = Window.partitionBy("product_type").orderBy("period")
+    adjacent = F.lag("period").over(months) == F.add_months("period", -1)
+    joined = monthly.withColumn("previous_revenue", F.when(adjacent, F.lag("total_revenue").over(months)))
     change = F.col("total_revenue") - F.col("previous_revenue")
     return joined.select(
         "product_type", "period", "total_revenue", "previous_revenue",
@@ -296,3 +285,39 @@ def _concentration(df: DataFrame, key: str, value: str) -> DataFrame:
         (F.col(value).cast("double") / F.col("_all").cast("double")).alias("share"),
         (F.col("_cum").cast("double") / F.col("_all").cast("double")).alias("cumulative_share"),
     )
+
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase: how many return, and what they spend,
+    in each later month."""
+    month = month_period("calendar_year", "calendar_month")
+    per_month = sales.groupBy("customer_id", month.alias("month")).agg(_rev().alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    months = F.year("month") * 12 + F.month("month") - F.year("cohort_month") * 12 - F.month("cohort_month")
+    cohorts = per_month.withColumn("cohort_month", first).groupBy("cohort_month", months.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(31,2)").alias("total_revenue"))
+    # Every customer buys in the first month of their cohort.
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"), "total_revenue")
+
+
+def promotion_cost(valid_sales: DataFrame, staged_catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each promotion gives away against the list price in force at each sale.
+
+    ``unpriced_sales`` had no valid list price then; they count in no amount.
+    """
+    priced = list_prices(valid_sales, staged_catalog, updates)
+    has_price = F.col("list_price").isNotNull()
+
+    def total(price: str) -> "F.Column":
+        amount = F.when(has_price, F.col(price))
+        return F.coalesce(revenue_sum(amount, "quantity"), F.lit(0)).cast("decimal(31,2)")
+
+    totals = priced.groupBy("promo_code").agg(
+        F.count(F.lit(1)).alias("sales"), F.count_if(~has_price).alias("unpriced_sales"),
+        total("list_price").alias("list_value"), total("price").alias("total_revenue"))
+    given = F.col("list_value") - F.col("total_revenue")
+    return totals.withColumn("discount_given", given).withColumn("discount_share", F.try_divide(
+        F.col("discount_given").cast("double"), F.col("list_value").cast("double")))

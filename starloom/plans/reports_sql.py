@@ -267,7 +267,41 @@ SELECT DISTINCT CAST(year(time_stamp) * 10000 + month(time_stamp) * 100 + day(ti
 FROM valid_sales
 """)
 
+CUSTOMER_COHORTS = with_staging("""
+, buying AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', date) AS DATE) AS month FROM sales),
+starts AS (SELECT customer_id, min(month) AS cohort_month FROM buying GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM starts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, date_trunc('month', date)) AS INTEGER) AS months_since,
+       any_value(cohort_size) AS cohort_size, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) / any_value(cohort_size) AS retention,
+       CAST(sum(line_revenue) AS DECIMAL(31,2)) AS total_revenue
+FROM sales JOIN starts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY 1, 2
+""")
+
+PROMOTION_COST = with_staging(rf"""
+, numbered AS (SELECT row_number() OVER () AS n, * FROM valid_sales),
+latest AS (
+  SELECT n, arg_max_null(u.product_price, (u.updated_at, u._id)) AS price_text, count(u._id) AS updates
+  FROM numbered s LEFT JOIN catalog_updates u ON u.product_id = s.product_id AND u.updated_at <= s.time_stamp
+  GROUP BY n),
+priced AS (
+  SELECT s.promo_code, s.quantity, s.price, CASE WHEN l.updates = 0 THEN c.product_price ELSE
+    TRY_CAST(regexp_replace(l.price_text, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS DECIMAL(10,2)) END AS list_price
+  FROM numbered s JOIN latest l USING (n) JOIN staged_catalog c ON c.product_id = s.product_id),
+totals AS (
+  SELECT promo_code, count(*) AS sales, count(*) FILTER (list_price IS NULL) AS unpriced_sales,
+         coalesce(sum(list_price * quantity), 0) AS list_value,
+         coalesce(sum(price * quantity) FILTER (list_price IS NOT NULL), 0) AS total_revenue
+  FROM priced GROUP BY promo_code)
+SELECT *, list_value - total_revenue AS discount_given,
+       CAST(list_value - total_revenue AS DOUBLE) / nullif(CAST(list_value AS DOUBLE), 0) AS discount_share
+FROM totals
+""")
+
 REPORT_SQL = {
+    "customer_cohorts": CUSTOMER_COHORTS,
+    "promotion_cost": PROMOTION_COST,
     "revenue_by_category": REVENUE_BY_CATEGORY,
     "category_revenue_quantity": CATEGORY_REVENUE_QUANTITY,
     "monthly_category_revenue": MONTHLY_CATEGORY_REVENUE,

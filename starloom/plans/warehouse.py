@@ -19,6 +19,7 @@ not scan old batches. One writer per layer at a time is assumed.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -62,6 +63,8 @@ class Layer:
         self.schemas = schemas
         self.ids = ids or {}
         self._head: Commit | None = None
+        # Called after each commit, for example to renew views.
+        self.after_commit: Callable[[], None] | None = None
 
     # Commits -------------------------------------------------------------
 
@@ -179,6 +182,8 @@ class Layer:
         record = self.spark.createDataFrame([(pending.batch, pending.base, tables, pending.largest)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(f"{self._commits_path()}/batch={pending.batch:012d}")
         self._head = pending
+        if self.after_commit:
+            self.after_commit()
         return pending
 
 

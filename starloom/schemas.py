@@ -223,6 +223,9 @@ STAR_SCHEMAS = {
     "fact_sales": FACT_SALES,
 }
 
+# Columns that may be null in a published table; all others are required.
+OPTIONAL_COLUMNS = {"catalog": ("product_model", "product_type", "product_price")}
+
 STAGING_SCHEMAS = {
     "sales_data": T.StructType([T.StructField("id", T.LongType())] + STAGED_SALES.fields),
     "customers": CUSTOMERS,

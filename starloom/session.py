@@ -100,3 +100,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     so later stages and retried tasks read it back instead of recomputing."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, purpose: str = "rows") -> DataFrame:
+    """``df`` written below the checkpoint folder and read back, so that it runs once
+    and later plans know its size."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import dense_ids
-from starloom.operators.ordering import ordered_positions
+from starloom.operators.keys import dense_ids, number_rows
+from starloom.operators.ordering import ordered_positions, with_rank
 
 
 def _rows():
@@ -68,3 +68,26 @@ def test_dense_ids_property(spark, rows, chunk, buckets):
     out = dense_ids(df, "id", buckets=buckets, chunk=chunk).collect()
     assert sorted(r["id"] for r in out) == list(range(1, len(rows) + 1))
     assert sorted(((r["k"], r["s"]) for r in out), key=repr) == sorted(rows, key=repr)
+
+
+def test_rows_are_numbered_where_they_lie(spark):
+    df = spark.range(1000).repartition(7).sortWithinPartitions("id")
+    got = [(r.n, r.id) for r in number_rows(df, "n", start=5).orderBy("n").collect()]
+    assert [n for n, _ in got] == list(range(6, 1006))
+    assert [i for _, i in got] == [r.id for r in df.collect()]
+    assert number_rows(df.where("id < 0"), "n").count() == 0
+
+
+def test_many_equal_values_rank_and_split(spark):
+    rows = [("a", 5, i) for i in range(900)] + [("a", 7, 900), ("a", None, 901), ("b", 1, 902), ("b", 5, 903), (None, 5, 904)]
+    df = spark.createDataFrame(rows, "g string, v int, k int")
+    ranks = {r.k: r.r for r in with_rank(df, "v", "r", within=["g"]).collect()}
+    assert len(ranks) == len(rows)
+    assert {ranks[i] for i in range(900)} == {2}
+    assert [ranks[i] for i in range(900, 905)] == [1, 902, 2, 1, 1]
+    placed = ordered_positions(df, "v", tie_breakers=["k"], position_col="p", buckets=8)
+    assert [r.k for r in placed.orderBy("p").collect()] == [900, *range(900), 903, 904, 902, 901]
+    # Equal values are sorted in several parts, none of which holds them all.
+    from starloom.operators.keys import in_written_order
+    parts = in_written_order(df.repartitionByRange(8, "v", "k")).where("v = 5").groupBy("_file").count().collect()
+    assert max(r["count"] for r in parts) < 300

@@ -176,3 +176,79 @@ def test_legacy_rows_are_refused_and_clean_rows_append(spark, warehouse):
     ids = sorted(r[0] for r in warehouse.staging.read("sales_data").select("id").collect())
     assert ids == list(range(1, before + 3))
     assert warehouse.staging.read("customers").count() == 4
+
+
+def test_replica_builds_an_equal_star_with_short_day_names(spark, warehouse, scratch):
+    sales, customers, docs = frames(spark)
+    rf.full_refresh(warehouse, sales, customers, docs)
+    replica = rf.Warehouse(spark, os.path.join(scratch, "replica-" + uuid.uuid4().hex[:8]), day_names="short")
+    for _ in range(2):  # a second copy replaces the first
+        shapes = {r.table_name: (r.row_count, r.column_count) for r in rf.replicate_staging(warehouse, replica).collect()}
+        assert shapes == {"sales_data": (14, 9), "customers": (4, 5), "catalog": (4, 4)}
+        rf.refresh_star(replica)
+    for name in ("sales_data", "customers", "catalog"):
+        assert sorted(replica.staging.read(name).collect()) == sorted(warehouse.staging.read(name).collect())
+    assert sorted(rf.star_sales_view(replica.star()).collect()) == sorted(rf.star_sales_view(warehouse.star()).collect())
+    assert sorted(r.reason for r in replica.analytics.read("quarantine_sales").collect()) == BAD_REASONS
+    days = {r.date_id: r.day_of_week for r in replica.star().dim_date.collect()}
+    assert days == {20231231: "Sun", 20240101: "Mon", 20240103: "Wed", 20240229: "Thu", 20240302: "Sat"}
+
+
+def test_reload_replaces_values(spark, warehouse):
+    sales, customers, docs = frames(spark)
+    rf.load_staging(warehouse, sales, customers, docs)
+    rf.truncate_reload(warehouse, sales.where("channel = 'Online'"), customers.where("customer_id = 1"), docs)
+    staged = warehouse.staged()
+    assert {r.channel for r in staged.sales.collect()} == {"Online"}
+    assert [r.customer_id for r in staged.customers.collect()] == [1]
+
+
+def test_layers_are_declared_before_the_first_load(spark, warehouse):
+    rf.declare_layers(spark, warehouse, replace=True)
+    assert spark.table("staging.sales_data").columns[0] == "id"
+    for view, tables in (("staging_info", 3), ("dim_modeling_info", 6)):
+        assert [r.row_count for r in spark.table(view).collect()] == [0] * tables
+    rf.publish_all(warehouse, *frames(spark))
+    assert spark.table("analytics.fact_sales").count() == 12
+    assert _counts(spark.table("staging_info")) == {"sales_data": 14, "customers": 4, "catalog": 4}
+    rf.declare_layers(spark, warehouse)
+    assert spark.table("analytics.fact_sales").count() == 12
+    columns = {(r.table_name, r.column_name): r for r in rf.describe_columns(warehouse).collect()}
+    assert len(columns) == 45
+    channel = columns["sales_data", "channel"]
+    assert (channel.position, channel.data_type, channel.nullable) == (7, "string", False)
+    assert (channel.row_count, channel.null_count, channel.distinct_count) == (14, 0, 3)
+    assert columns["catalog", "product_price"].nullable
+
+
+def test_quarters_land_together_and_survive_a_rebuild(spark, warehouse):
+    sales, customers, docs = frames(spark)
+    landed = F.when(F.col("channel") == "Online", "2024-02-01").when(F.col("channel") == "In-Store", "2024-12-31 23:59:59")
+    sales = sales.withColumn("loaded_at", F.coalesce(landed, F.lit("2023-05-05")).cast("timestamp_ntz"))
+    steps = rf.load_by_quarter(warehouse, sales, customers, docs, dt.date(2024, 1, 1)).orderBy("load_no").collect()
+    assert [r.kind for r in steps] == ["initial", "append", "append", "rebuild"]
+    seen = 0
+    for r in steps:
+        seen += r.landed_rows
+        assert r.fact_rows + r.quarantine_rows == seen
+    assert tuple(steps[-1])[3:] == tuple(steps[-2])[3:] == (14, 5, 12)
+
+
+def test_a_refused_star_leaves_staging_unchanged(spark, warehouse, monkeypatch):
+    sales, customers, docs = frames(spark)
+    monkeypatch.setattr(rf, "STAR_CHECKS", [lambda *_: ["refused for the test"]])
+    with pytest.raises(PublishError):
+        rf.publish_all(warehouse, sales, customers, docs)
+    assert rf.Warehouse(spark, warehouse.root).staging.head() is None
+
+
+def test_reports_are_served_from_the_published_star(spark, warehouse):
+    from starloom.plans.serving import serve_reports
+
+    rf.publish_all(warehouse, *frames(spark))
+    served = serve_reports(warehouse.star(), warehouse.root + "/reports").orderBy("report", "position").collect()
+    categories = [(r.position, r.record) for r in served if r.report == "revenue_by_category"]
+    assert categories == [(1, '{"product_type":"phones","total_revenue":3250.00}'),
+                          (2, '{"product_type":"tablets","total_revenue":3003.35}')]
+    assert [r.record[:16] for r in served if r.report == "customer_behavior"] == [
+        '{"customer_id":1', '{"customer_id":2', '{"customer_id":3']

@@ -25,7 +25,8 @@ def test_report_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["category_revenue_quantity", "customer_behavior", "product_revenue_vs_quantity",
                                   "customer_revenue_concentration", "promotion_lift", "category_growth",
-                                  "dim_customer", "dim_date"])
+                                  "dim_customer", "dim_date", "customer_cohorts", "promotion_cost",
+                                  "best_sellers_by_channel"])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     compare_with_sql(df, duck(odd_dir), REPORT_SQL[name], ordered=name in ORDERED)
