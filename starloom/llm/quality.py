@@ -23,24 +23,28 @@ _LEAST = 1e-6
 def text_features(text: Column) -> dict[str, Column]:
     """Shares and lengths that tell prose from menus, shouting and debris."""
     n = F.greatest(F.length(text), F.lit(1))
-    words = F.regexp_count(text, F.lit(r"\S+"))
+    parts = F.split(text, r"\s+")
+    words = F.size(F.array_remove(parts, ""))
 
-    def share(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / n
+    def number(characters: str) -> Column:
+        # Whole runs are removed at once: one match a run, not one a character.
+        return F.length(text) - F.length(F.regexp_replace(text, f"{characters}+", ""))
+
+    def share(characters: str) -> Column:
+        return number(characters) / n
 
-    letters = share(r"\p{L}")
     return {
         "length": F.log1p(F.length(text)),
         "short": F.exp(-words / 20.0),
-        "letters": letters,
+        "letters": share(r"\p{L}"),
         "capitals": share(r"\p{Lu}"),
         "digits": share(r"[0-9]"),
         "symbols": share(r"[^\p{L}\p{N}\s.,;:!?'\"()-]"),
         "shouts": share(r"[!?]"),
         "stops": F.least(F.regexp_count(text, F.lit(r"[.!?](\s|$)")) / F.greatest(words, F.lit(1)), F.lit(1.0)),
-        "lines": F.regexp_count(text, F.lit(r"\n")) / F.greatest(words, F.lit(1)),
+        "lines": number(r"\n") / F.greatest(words, F.lit(1)),
         "word_length": F.log1p(n / F.greatest(words, F.lit(1))),
-        "variety": F.size(F.array_distinct(F.split(text, r"\s+"))) / F.greatest(words, F.lit(1)),
+        "variety": F.size(F.array_distinct(parts)) / F.greatest(words, F.lit(1)),
     }
 
 
