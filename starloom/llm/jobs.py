@@ -9,7 +9,7 @@ from starloom.llm import tokenizer
 from starloom.llm.credentials import secret_report
 from starloom.llm.mixing import mix
 from starloom.llm.near_duplicates import near_duplicates
-from starloom.llm.neighbours import approximate_top_k, exact_top_k
+from starloom.llm.neighbours import approximate_top_k, exact_top_k, usable
 from starloom.llm.quality import fit_quality, score_quality
 from starloom.llm.repeated_passages import remove_repeated
 from starloom.llm.warc import archive_pages
@@ -29,8 +29,9 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest integer inner products of every twentieth vector with all others,
-    components scaled to 64ths and rounded down."""
-    rows = _read(spark, data_dir, "embeddings").select(
+    components scaled to 64ths and rounded down. Vectors with a non-finite component take
+    no part; they are dropped first, since rounding would turn them into whole numbers."""
+    rows = _read(spark, data_dir, "embeddings").where(usable(F.col("embedding"))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("embedding"))
     found = exact_top_k(rows, rows.where(F.col("vec_id") % QUERY_STEP == 0))
     return found.withColumn("score", F.col("score").cast("long"))
