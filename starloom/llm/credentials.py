@@ -20,12 +20,22 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 LONG_HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
-# Strings worth measuring, by character class: the pattern of a whole
-# candidate and the entropy (bits per character) that a window must reach.
+# Strings worth measuring, by character class: a pattern of the candidate and
+# the entropy (bits per character) that a window must reach.
+#
+# Few different characters leave 20 random ones below 3.8 bits, often. An unbroken
+# run of digits and letters of one case therefore has a limit of its own; of random
+# runs of 20 characters, 0.2 % (36 characters to draw from) and 0.8 % (32) stay below
+# 3.3 bits. Names joined by hyphens or underscores reach that too, but seldom hold
+# such a run.
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+ONE_CASE = (
+    r"(?<![A-Za-z0-9])(?:(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}|(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,})(?![A-Za-z0-9])"
+)
 CLASSES = (
     ("hex digits", r"^[0-9a-fA-F-]+$", 3.0),
+    ("digits and letters of one case", ONE_CASE, 3.3),
     ("letters and digits", r"^[A-Za-z0-9_-]+$", 3.8),
     ("base64", r"^[A-Za-z0-9+/_=-]+$", 3.9),
 )
