@@ -24,17 +24,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return score_quality(docs, model).where("keep").select("row.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each document as ``row``, with a ``key`` of its own. They are written, so that the
+    keys stay the same: ids may be null or shared by different documents."""
+    return saved(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                             F.monotonically_increasing_id().alias("key")), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies (shingles of five words, similarity 0.8 or
-    more): the one of smallest id. Documents without words are no copies of each other."""
-    found = saved(near_duplicates(docs).groupBy(F.col("doc_id").alias("of")).agg(
-        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")), "groups")
-    # Only ids that go, or that several rows share, are looked up; other documents stay in place.
-    marked = likely_among(F.col("doc_id"), docs, found.where("not kept or rows > 1").select("of"), into="_likely")
-    stay = marked.where("not _likely").drop("_likely")
-    kept = found.where("kept").select(F.col("of").alias("_of"))
-    some = marked.where("_likely").drop("_likely").join(kept, F.col("doc_id").eqNullSafe(F.col("_of")), "left_semi")
-    return stay.unionByName(some.dropDuplicates(["doc_id", "text"]))
+    more): the one of smallest id, null last. Documents without words are no copies of each
+    other."""
+    rows = numbered(docs)
+    found = saved(near_duplicates(rows.select("key", "row.text"), id="key").select("key", "component_id"), "groups")
+    # Only groups of several rows have a row that is not named like its group.
+    several = found.where("key != component_id").select("component_id").distinct()
+    members = found.join(several, "component_id").join(rows.select("key", "row.doc_id"), "key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    members = saved(members.select("component_id", order.alias("place")), "members")
+    first = members.groupBy("component_id").agg(F.min("place")["key"].alias("key"))
+    gone = saved(members.select(F.col("place")["key"].alias("key")).join(first, "key", "left_anti"), "copies")
+    # Only rows that may go are looked up; other documents stay in place.
+    marked = likely_among(F.col("key"), rows, gone, into="likely")
+    some = marked.where("likely").join(gone, "key", "left_anti")
+    return marked.where("not likely").select("row.*").unionByName(some.select("row.*"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,10 +60,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """The documents of a weighted mix, each as often as the mix takes it. A document cut by
     the end of the mix stays whole if at least half of it is taken. Documents without words
     give nothing to train on."""
-    taken = mix(docs).groupBy(F.col("doc_id").alias("of")).agg(
-        F.round(F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))).cast("int").alias("times")).where("times > 0")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return rows.join(saved(taken, "taken"), F.col("row.doc_id").eqNullSafe(F.col("of"))).select(
+    rows = numbered(docs)
+    # Rows of one id queue by their texts, then by key.
+    queue = rows.select("row.doc_id", "row.source", "row.text", F.struct(F.xxhash64("row.text"), "key").alias("place"))
+    taken = mix(queue, row="place").select(
+        F.col("place")["key"].alias("key"), F.round(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int").alias("times"))
+    return rows.join(saved(taken.where("times > 0"), "taken"), "key").select(
         "row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")
 
 

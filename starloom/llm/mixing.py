@@ -56,7 +56,7 @@ def with_targets(sources: DataFrame, budget_share: float, max_repeats: float) ->
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share: float = 1.5, max_repeats: int = 2,
-        seed: int = 17, id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+        seed: int = 17, id: str = "doc_id", source: str = "source", text: str = "text", row: str | None = None) -> DataFrame:
     """How many words of each document a mix of the sources takes.
 
     Documents queue within their source in an order shuffled by hash. A document's
@@ -71,8 +71,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share: flo
     ``finish_time``, range-sorted by it. Documents that give nothing come last
     with a null time. Repeated rows queue separately, a null source is a source
     of its own, an empty table gives an empty mix, and reruns agree.
+
+    ``row`` names a column that tells rows of one id apart. It orders them in the
+    queue and is returned as well.
     """
-    sizes = saved(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")),
+    own = [F.col(row).alias("row")] if row else []
+    sizes = saved(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), *own),
                   "sizes")
     sources = saved(with_targets(numbered_sources(sizes, weights), budget_share, max_repeats), "targets")
     # The shuffled order is cut in slices, so that a large source is no single task.
@@ -83,7 +87,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share: flo
     starts = queued.groupBy("source", "slice").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("of"), F.col("slice").alias("at"),
         F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))  # a row for each source and slice
-    within = Window.partitionBy("source", "slice").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "slice").orderBy("key", "id", *["row" for _ in own]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = queued.withColumn("upto", F.sum("size").over(within))
     placed = local.join(saved(starts, "slices"), F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
     placed = placed.drop("of", "at").join(sources.select(F.col("source").alias("of"), "source_size", "target"),
@@ -95,4 +99,4 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share: flo
         end = (F.col("source_size") * n + begin + part) / F.nullif(F.col("target"), F.lit(0.0))
         taken, finish = taken + part, F.when(part > 0, end).otherwise(finish)
     return placed.select(F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target",
-                         taken.alias("taken"), finish.alias("finish_time")).orderBy(F.asc_nulls_last("finish_time"), id)
+                         taken.alias("taken"), finish.alias("finish_time"), *[F.col("row").alias(row) for _ in own]).orderBy(F.asc_nulls_last("finish_time"), id)
