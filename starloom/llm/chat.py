@@ -14,9 +14,12 @@ def conversations(turns: DataFrame, id: str = "conv_id", turn: str = "turn", rol
                   into: str = "turns") -> DataFrame:
     """One row per conversation: its id and ``into``, the turns in order as role
     and text. Repeated turns are kept; equal turn numbers are ordered by role,
-    then text; turns without an id form one conversation."""
-    ordered = F.array_sort(F.collect_list(F.struct(F.col(turn).alias("n"), F.col(role).alias("role"), F.col(text).alias("text"))))
-    return turns.groupBy(id).agg(F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias(into))
+    then text. Each turn without an id is a conversation of its own, since nothing
+    tells which of them belong together."""
+    rows = turns.select(F.col(id).alias("id"), F.struct(F.col(turn).alias("n"), F.col(role).alias("role"), F.col(text).alias("text")).alias("turn"),
+                        F.when(F.col(id).isNull(), F.monotonically_increasing_id()).alias("alone"))
+    ordered = F.transform(F.array_sort(F.collect_list("turn")), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+    return rows.groupBy("id", "alone").agg(ordered.alias("turns")).select(F.col("id").alias(id), F.col("turns").alias(into))
 
 
 def _segments(turns: Column) -> Column:
