@@ -37,9 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     other."""
     rows = numbered(docs)
     found = saved(near_duplicates(rows.select("key", "row.text"), id="key").select("key", "component_id"), "groups")
-    # Only groups of several rows have a row that is not named like its group.
-    several = found.where("key != component_id").select("component_id").distinct()
-    members = found.join(several, "component_id").join(rows.select("key", "row.doc_id"), "key")
+    # Joined by key alone: a group can be so large that no task should have to hold it.
+    members = found.join(rows.select("key", "row.doc_id"), "key")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     members = saved(members.select("component_id", order.alias("place")), "members")
     first = members.groupBy("component_id").agg(F.min("place")["key"].alias("key"))
