@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import tokenizer
+from starloom.llm.alignment import align
 from starloom.llm.credentials import secret_report
+from starloom.llm.language import fit_languages, language
 from starloom.llm.mixing import mix
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.neighbours import approximate_top_k, exact_top_k, usable
@@ -76,3 +78,21 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all vectors to every twentieth, by one-bit codes and reranking."""
     rows = _read(spark, data_dir, "embeddings")
     return approximate_top_k(rows, rows.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's groups of tokens that two tokenizers end alike, and how common the
+    id pairs are that overlap in it."""
+    found = align(_read(spark, data_dir, "documents"), digest=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.lower(F.hex("groups")).alias("groups_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled ones; the
+    others are marked as held out."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = fit_languages(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
