@@ -7,7 +7,7 @@ shared end near its middle, by bisection, and both sides are searched in turn; a
 interval without one is a group.
 
 Ids are linked where their tokens overlap. To compare each link with the whole corpus,
-documents stay in slices of a few megabytes. Each slice asks once for every different id
+documents stay in slices of about a megabyte. Each slice asks once for every different id
 pair it holds, so that pairs rather than links are shuffled.
 """
 
@@ -35,7 +35,7 @@ from starloom.llm.tokenizer import model_bytes
 from starloom.llm.words import slices
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
-SLICE = 4 << 20
+SLICE = 1 << 20
 PART = 100_000
 _WALK = 8  # tokens an interval looks at on each side of its middle before it looks at all
 # How byte-level models of this kind split a text before merging.

@@ -6,7 +6,8 @@ without a shuffle. Offsets count code points from 0; the end is exclusive.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,59 +46,85 @@ ALLOWED = (
     r"^[0-9_=+/-]+$",
     r"^[A-Za-z]?[a-z_/=+-]+$",
     r"^[A-Z_/=+-]+$",
-    r"^([A-Za-z]+[_/=+-]*)+$",
+    r"^[A-Za-z][A-Za-z_/=+-]*$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|0123456789|abcdefgh",
 )
 
+_BLOCK = 64
+_SUMS = 256
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
-def _spans(text: Column, kind: str, found: Column) -> Column:
-    """Offsets of ``found``, the successive matches of one pattern in ``text``.
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-    A match is the first occurrence of its own text after the match before it,
-    since the pattern would have matched any earlier one.
-    """
-    def place(done: Column, m: Column) -> Column:
-        after = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0))
-        return F.concat(done, F.transform(
-            F.array(F.call_function("locate", m, text, after + 1) - 1),
-            lambda at: F.struct(F.lit(kind).alias("kind"), at.alias("start"), (at + F.length(m)).alias("end"), m.alias("found"))))
 
-    return F.aggregate(found, F.array().cast("array<struct<kind:string,start:int,end:int,found:string>>"), place)
+def running_sums(numbers: Column) -> Column:
+    """The sum of each number of an array and all before it. Sums are taken in blocks first,
+    since every step of a sum copies what it has gathered."""
+    def within(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<int>"), lambda sums, n: F.array_append(
+            sums, n + F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0))))
 
+    def joined(parts: Column) -> Column:
+        return _bound(within(F.transform(parts, lambda p: F.element_at(p, -1))), lambda totals: F.flatten(F.transform(
+            parts, lambda p, i: F.transform(p, lambda n: n + F.when(i > 0, F.get(totals, i - 1)).otherwise(0)))))
 
-def _occurrences(char: Column, within: Column) -> Column:
-    return F.length(within) - F.length(F.replace(within, char, F.lit("")))
+    def cut(whole: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / _SUMS).cast("int"))
+        return F.transform(blocks, lambda b: within(F.slice(whole, b * _SUMS + 1, F.lit(_SUMS))))
+
+    return F.when(F.size(numbers) == 0, F.array().cast("array<int>")).otherwise(_bound(_bound(numbers, cut), joined))
+
+
+def _spans(text: Column, kind: str, pattern: str) -> Column:
+    """Offsets of the successive matches of ``pattern`` in ``text``, and their text. They
+    follow from the lengths of the matches and of what lies between them."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    sizes = F.zip_with(found, F.split(text, pattern), lambda m, gap: F.coalesce(F.length(m), F.lit(0)) + F.length(gap))
+    return F.filter(F.zip_with(found, running_sums(sizes), lambda m, end: F.struct(
+        F.lit(kind).alias("kind"), (end - F.length(m)).alias("start"), end.alias("end"), m.alias("found"))), lambda s: s["found"].isNotNull())
 
 
-def _weight(n: Column) -> Column:
-    return F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
+def _occurrences(char: Column, within: Column) -> Column:
+    return F.length(within) - F.length(F.replace(within, char, F.lit("")))
 
 
 def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy of any ``window`` characters of ``candidate``.
+    """Highest Shannon entropy of any ``window`` characters of ``candidate``, null if it is
+    shorter.
 
-    The first window is counted in full. Each step then changes only the counts
-    of the character that leaves and of the one that enters.
+    The candidate is cut in blocks, each with the start of the next, so that time grows
+    with its length only. A block's first window is counted in full. Each step then changes
+    only the counts of the character that leaves and of the one that enters.
     """
-    first = F.substring(candidate, 1, window)
-    chars = F.array_distinct(F.split(first, ""))
-    start = F.aggregate(chars, F.lit(0.0), lambda s, c: s + F.when(
-        F.length(c) > 0, _weight(_occurrences(c, first))).otherwise(F.lit(0.0)))
+    weights = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
+
+    def weight(n: Column) -> Column:
+        return F.get(weights, n)
 
-    def slide(state: Column, i: Column) -> Column:
-        kept = F.substring(candidate, i + 1, F.lit(window - 1))
-        leaves = _occurrences(F.substring(candidate, i, F.lit(1)), kept)
-        enters = _occurrences(F.substring(candidate, i + window, F.lit(1)), kept)
-        total = (state["total"] - _weight(leaves + 1) + _weight(leaves) + _weight(enters + 1) - _weight(enters))
-        return F.struct(total.alias("total"), F.least(state["least"], total).alias("least"))
+    def least_total(block: Column) -> Column:
+        first = F.substring(block, 1, window)
+        start = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0), lambda s, c: s + F.when(
+            F.length(c) > 0, weight(_occurrences(c, first))).otherwise(F.lit(0.0)))
 
-    steps = F.when(F.length(candidate) > window, F.sequence(F.lit(1), F.length(candidate) - window)).otherwise(
-        F.array().cast("array<int>"))
-    least = F.aggregate(steps, F.struct(start.alias("total"), start.alias("least")), slide)["least"]
-    return F.log2(F.lit(float(window))) - least / window
+        def slide(state: Column, i: Column) -> Column:
+            kept = F.substring(block, i + 1, F.lit(window - 1))
+            leaves = _occurrences(F.substring(block, i, F.lit(1)), kept)
+            enters = _occurrences(F.substring(block, i + window, F.lit(1)), kept)
+            change = weight(leaves) - weight(leaves + 1) + weight(enters + 1) - weight(enters)
+            return _bound(state["total"] + change, lambda t: F.struct(t.alias("total"), F.least(state["least"], t).alias("least")))
+
+        steps = F.when(F.length(block) > window, F.sequence(F.lit(1), F.length(block) - window)).otherwise(F.array().cast("array<int>"))
+        begin = _bound(start, lambda s: F.struct(s.alias("total"), s.alias("least")))
+        return F.when(F.length(block) >= window, F.aggregate(steps, begin, slide, lambda state: state["least"]))
+
+    cut = F.lit(f"(?s)(.{{1,{_BLOCK}}})(?=(.{{0,{window - 1}}}))")
+    blocks = F.zip_with(F.regexp_extract_all(candidate, cut, F.lit(1)), F.regexp_extract_all(candidate, cut, F.lit(2)),
+                        lambda own, ahead: F.concat(own, ahead))
+    return math.log2(window) - F.array_min(F.transform(blocks, least_total)) / window
 
 
 def _random(candidate: Column, allowed: Sequence[str]) -> Column:
@@ -117,26 +144,25 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets",
     ``assign``, ``access`` and ``hex`` are known shapes and always reported.
     ``entropy`` adds strings in which some window is as random as a key, unless
     an ``allowed`` pattern explains them or a known shape overlaps them. A null
-    text counts as empty and has no secrets. Other columns stay as they are; one
+    text counts as empty and has no secrets. Long texts and long strings are read whole, in
+    time that grows with their length. Other columns stay as they are; one
     already named ``into`` is replaced.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != into]).alias("row"),
                       F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("t"))
     t = F.col("t")
 
-    def all_of(pattern: str) -> Column:
-        return F.regexp_extract_all(t, F.lit(pattern), F.lit(0))
-
     found = row.select(
         "row",
-        F.filter(_spans(t, "assign", all_of(ASSIGNED)),
+        F.filter(_spans(t, "assign", ASSIGNED),
                  lambda s: F.length(F.regexp_extract(s["found"], ASSIGNED, 2)) >= 8).alias("assign"),
-        _spans(t, "access", all_of(ACCESS_KEY)).alias("access"),
-        _spans(t, "hex", all_of(LONG_HEX)).alias("hex"),
-        _spans(t, "entropy", all_of(CANDIDATE)).alias("entropy"),
+        _spans(t, "access", ACCESS_KEY).alias("access"),
+        _spans(t, "hex", LONG_HEX).alias("hex"),
+        _spans(t, "entropy", CANDIDATE).alias("entropy"),
     ).withColumn("known", F.concat("assign", "access", "hex"))
-    added = F.filter("entropy", lambda e: ~F.exists("known", lambda k: (k["start"] < e["end"]) & (e["start"] < k["end"]))
-                     & _random(e["found"], allowed))
+    # Keys and hex strings never reach beyond the candidate that holds them.
+    added = F.filter("entropy", lambda e: ~e["found"].rlike(f"{ACCESS_KEY}|{LONG_HEX}") & _random(e["found"], allowed)
+                     & ~F.exists("assign", lambda k: (k["start"] < e["end"]) & (e["start"] < k["end"])))
     order = F.array(*[F.lit(k) for k in KINDS])
     ranked = F.array_sort(F.transform(F.concat("known", added), lambda s: F.struct(
         s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["end"].alias("end"),

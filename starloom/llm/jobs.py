@@ -25,8 +25,8 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text decoded from them."""
-    pieces = tokenizer.encode(_read(spark, data_dir, "documents").select("doc_id", "text"))
-    return tokenizer.decode(pieces).select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "decoded")
+    found = tokenizer.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), decoded="decoded")
+    return found.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "decoded")
 
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.storage import saved
 from starloom.llm.words import slices
 
 WINDOW = 192
@@ -131,17 +132,19 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Learn the languages named in ``lang`` from labelled texts.
 
-    Each text offers one window, at a place that depends on its hash; at most
-    ``per_language`` windows of each language are used, chosen by hash, so the sample that
-    is collected stays small. Rows without a text or a language teach nothing; without any
-    others the model knows no language.
+    Each text offers one window, at a place that depends on its hash. Of each language
+    about ``per_language`` texts are drawn, by hash too, so that the sample collected stays
+    small; equal texts count once. Rows without a text or a language teach nothing;
+    without any others the model knows no language.
     """
     hashed = F.xxhash64("text")
     window = F.substring("text", F.pmod(hashed, F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int") + 1, F.lit(WINDOW))
     rows = docs.select(F.col(f"`{text}`").cast("string").alias("text"), F.col(f"`{lang}`").cast("string").alias("lang"))
-    offered = rows.where("lang is not null and length(text) > 0").select("lang", hashed.alias("key"), window.alias("window"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("key", "window"))
-    sample = offered.withColumn("n", first).where(F.col("n") <= per_language).select("lang", "key", "window").toPandas()
+    rows = rows.where("lang is not null and text is not null")
+    share = saved(rows.groupBy(F.col("lang").alias("of")).agg((per_language / F.count(F.lit(1))).alias("share")), "languages")
+    drawn = F.pmod(F.shiftright(hashed, 20), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    sample = rows.where("length(text) > 0").join(share, F.col("lang") == F.col("of")).where(drawn).select(
+        "lang", hashed.alias("key"), window.alias("window")).dropDuplicates().toPandas()
     if sample.empty:
         return LanguageModel([], [])
     sample = sample.sort_values(["key", "lang", "window"])

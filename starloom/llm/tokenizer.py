@@ -21,18 +21,18 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.storage import saved
+from starloom.llm.words import slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 GIANT = 100_000
 CHUNK = 20_000
-_ROWS_AT_ONCE = 64
 _APART = "\ue000"  # a private character: no piece holds it, so nothing merges across it
 
 State = tuple[int, int]  # characters of the crossing piece before and behind an edge
@@ -181,34 +181,44 @@ def _encode_giants(texts: DataFrame, model: bytes, size: int) -> DataFrame:
     return traced.groupBy("key").agg(F.flatten(F.transform(ordered, lambda c: c["pieces"])).alias("found"))
 
 
+def _encoder(model: bytes, back: bool):
+    """Piece ids of texts, and the texts decoded from them if ``back``, in one pass over
+    slices of about two megabytes."""
+    @F.arrow_udf("pieces array<int>, decoded string")
+    def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        library = SentencePieceProcessor(model_proto=model)
+        for column in columns:
+            pieces, texts = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+            for _, part in slices(column):
+                ids = library.encode(part.to_pylist(), num_threads=1)
+                pieces.append(pa.array(ids, pa.list_(pa.int32())))
+                texts.append(pa.array([library.decode(i) for i in ids], pa.string()) if back else pa.nulls(len(ids), pa.string()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(pieces), pa.concat_arrays(texts)], ["pieces", "decoded"])
+    return encoded
+
+
 def encode(docs: DataFrame, text: str = "text", into: str = "pieces", model: bytes | None = None, giant: int = GIANT,
-           chunk: int = CHUNK) -> DataFrame:
+           chunk: int = CHUNK, decoded: str | None = None) -> DataFrame:
     """Add ``into``, the piece ids of each text, to all columns of ``docs``; a column
     already named ``into`` is replaced.
 
     Texts of more than ``giant`` characters are scanned in chunks of ``chunk``
     characters, equal ones once. An empty text has no pieces, a null text null.
+    ``decoded`` names a column for the text that the ids give back, as :func:`decode`
+    would add it in a pass of its own.
     """
     model = model or model_bytes()
-
-    @F.pandas_udf("array<int>")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        library = SentencePieceProcessor(model_proto=model)
-        for texts in batches:
-            found: list = [None] * len(texts)
-            there = [i for i, t in enumerate(texts) if t is not None]
-            for at in range(0, len(there), _ROWS_AT_ONCE):
-                rows = there[at:at + _ROWS_AT_ONCE]
-                for i, ids in zip(rows, library.encode([texts.iloc[i] for i in rows], num_threads=1), strict=True):
-                    found[i] = np.array(ids, dtype=np.int32)
-            yield pd.Series(found, dtype=object)
-
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != into]).alias("row"), F.col(f"`{text}`").alias("text"))
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (into, decoded)]).alias("row"),
+                      F.col(f"`{text}`").alias("text"))
     large = F.length("text") > giant
-    ordinary = row.where(~F.coalesce(large, F.lit(False))).select("row", whole("text").alias(into))
+    found = row.where(~F.coalesce(large, F.lit(False))).select("row", "text", _encoder(model, bool(decoded))("text").alias("found"))
+    there = F.col("text").isNotNull()
+    ordinary = found.select("row", F.when(there, F.col("found.pieces")).alias("pieces"), F.when(there, F.col("found.decoded")).alias("decoded"))
     giants = row.where(large).withColumn("key", F.sha2("text", 256))
-    found = _encode_giants(giants.select("key", "text").dropDuplicates(["key"]), model, chunk)
-    return ordinary.unionByName(giants.join(found, "key").select("row", F.col("found").alias(into))).select("row.*", into)
+    scanned = _encode_giants(giants.select("key", "text").dropDuplicates(["key"]), model, chunk)
+    scanned = decode(scanned, "found", model=model) if decoded else scanned.withColumn("decoded", F.lit(None).cast("string"))
+    both = ordinary.unionByName(giants.join(scanned, "key").select("row", F.col("found").alias("pieces"), "decoded"))
+    return both.select("row.*", F.col("pieces").alias(into), *[F.col("decoded").alias(decoded)] * bool(decoded))
 
 
 def decode(docs: DataFrame, pieces: str = "pieces", into: str = "decoded", model: bytes | None = None) -> DataFrame:
@@ -216,10 +226,10 @@ def decode(docs: DataFrame, pieces: str = "pieces", into: str = "decoded", model
     is the encoded text, but for the model's own normalisation."""
     model = model or model_bytes()
 
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = SentencePieceProcessor(model_proto=model)
-        for ids in batches:
-            yield pd.Series([None if x is None else library.decode(x.tolist()) for x in ids], dtype=object)
+        for ids in columns:
+            yield pa.array([None if not x.is_valid else library.decode(x.as_py()) for x in ids], pa.string())
 
     return docs.withColumn(into, texts(F.col(f"`{pieces}`")))
