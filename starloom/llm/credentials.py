@@ -62,7 +62,7 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def running_sums(numbers: Column) -> Column:
-    """The sum of each number of an array and all before it. Sums are taken in blocks first,
+    """The sum of each number of an array (not an empty one) and all before it. Sums are taken in blocks first,
     since every step of a sum copies what it has gathered."""
     def within(part: Column) -> Column:
         return F.aggregate(part, F.array().cast("array<int>"), lambda sums, n: F.array_append(
@@ -76,16 +76,19 @@ def running_sums(numbers: Column) -> Column:
         blocks = F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / _SUMS).cast("int"))
         return F.transform(blocks, lambda b: within(F.slice(whole, b * _SUMS + 1, F.lit(_SUMS))))
 
-    return F.when(F.size(numbers) == 0, F.array().cast("array<int>")).otherwise(_bound(_bound(numbers, cut), joined))
+    return _bound(_bound(numbers, cut), joined)
 
 
 def _spans(text: Column, kind: str, pattern: str) -> Column:
     """Offsets of the successive matches of ``pattern`` in ``text``, and their text. They
     follow from the lengths of the matches and of what lies between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    sizes = F.zip_with(found, F.split(text, pattern), lambda m, gap: F.coalesce(F.length(m), F.lit(0)) + F.length(gap))
-    return F.filter(F.zip_with(found, running_sums(sizes), lambda m, end: F.struct(
-        F.lit(kind).alias("kind"), (end - F.length(m)).alias("start"), end.alias("end"), m.alias("found"))), lambda s: s["found"].isNotNull())
+    def placed(found: Column) -> Column:
+        sizes = F.zip_with(found, F.split(text, pattern), lambda m, gap: F.coalesce(F.length(m), F.lit(0)) + F.length(gap))
+        spans = F.zip_with(found, running_sums(sizes), lambda m, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(m)).alias("start"), end.alias("end"), m.alias("found")))
+        return F.when(F.size(found) > 0, F.filter(spans, lambda s: s["found"].isNotNull())).otherwise(F.array())
+
+    return _bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def _occurrences(char: Column, within: Column) -> Column:

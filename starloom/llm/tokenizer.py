@@ -218,7 +218,7 @@ def encode(docs: DataFrame, text: str = "text", into: str = "pieces", model: byt
     scanned = _encode_giants(giants.select("key", "text").dropDuplicates(["key"]), model, chunk)
     scanned = decode(scanned, "found", model=model) if decoded else scanned.withColumn("decoded", F.lit(None).cast("string"))
     both = ordinary.unionByName(giants.join(scanned, "key").select("row", F.col("found").alias("pieces"), "decoded"))
-    return both.select("row.*", F.col("pieces").alias(into), *[F.col("decoded").alias(decoded)] * bool(decoded))
+    return both.select("row.*", F.col("pieces").alias(into), *[F.col("decoded").alias(name) for name in [decoded] if name])
 
 
 def decode(docs: DataFrame, pieces: str = "pieces", into: str = "decoded", model: bytes | None = None) -> DataFrame:
