@@ -25,7 +25,8 @@ from starloom.operators.catalog import catalog_upsert as merge
 from starloom.operators.catalog import price_changes
 from starloom.operators.conform import conform_schema
 from starloom.operators.keys import dense_ids
-from starloom.plans import adhoc
+from starloom.operators.identity import resolve_customers as resolve
+from starloom.plans import activity, adhoc, baskets, cube, history, visits
 from starloom.plans import insights as ins
 from starloom.plans import refresh as rf
 from starloom.plans import reports as rp
@@ -570,3 +571,48 @@ def customer_spend_clusters(spark, data_dir):
 def category_revenue_forecast(spark, data_dir):
     """Next month's revenue per product type from a least-squares trend."""
     return ins.revenue_forecast(rp.monthly_category_revenue(enriched(spark, data_dir)))
+
+
+# Customers, products and days in depth --------------------------------------
+
+def valid_sales(spark, data_dir):
+    """Staged sales of known products and customers."""
+    return staging_of(spark, data_dir).valid_sales(with_attributes=False)
+
+
+def products_bought_together(spark, data_dir):
+    """Products that customers buy on the same day, and how much more often than chance."""
+    return baskets.bought_together(valid_sales(spark, data_dir))
+
+
+def catalog_history(spark, data_dir):
+    """Every version of each product, when it was in force and what was sold under it."""
+    staging = staging_of(spark, data_dir)
+    return history.catalog_history(staging.catalog, RawTables(spark, data_dir).catalog_updates, staging.valid_sales(with_attributes=False))
+
+
+def resolve_customers(spark, data_dir):
+    """Customer records grouped by the person they describe."""
+    return resolve(RawTables(spark, data_dir).customers)
+
+
+def active_customers(spark, data_dir):
+    """Estimated different buyers in the 1, 7, 28 and 90 days up to each day, from a stored
+    daily summary."""
+    return activity.active_customers(written(activity.daily_customers(valid_sales(spark, data_dir)), "daily-customers"))
+
+
+def revenue_cube(spark, data_dir):
+    """Revenue at every level of month, product type, segment, channel and promotion,
+    written as a table."""
+    return written(cube.revenue_cube(enriched(spark, data_dir)), "revenue-cube")
+
+
+def shopping_visits(spark, data_dir):
+    """Each customer's sales grouped into visits."""
+    return visits.merge_visits(visits.visit_parts(valid_sales(spark, data_dir)))
+
+
+def unusual_days(spark, data_dir):
+    """Days whose revenue is far from what their weekday usually brings."""
+    return activity.unusual_days(valid_sales(spark, data_dir))

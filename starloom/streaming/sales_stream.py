@@ -18,6 +18,7 @@ from starloom import schemas as S
 from starloom.functions.calendar import instant_as_wall_clock, wall_clock_as_instant
 from starloom.functions.money import line_revenue
 from starloom.operators import staging as stg
+from starloom.plans.visits import visit_parts
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -129,3 +130,18 @@ def hourly_channel_revenue(spark: SparkSession, feed_dir: str, dim_product: Data
         .trigger(availableNow=True)
         .start()
     )
+
+
+def shopping_visits(spark: SparkSession, feed_dir: str, dim_product: DataFrame, dim_customer: DataFrame,
+                    result_dir: str, checkpoint: str, files_per_batch: int | None = None):
+    """Keep shopping visits up to date: each micro-batch adds the visit parts of its sales to
+    ``result_dir``. :func:`starloom.plans.visits.merge_visits` turns these into visits, so a
+    late sale may still extend a visit or join two."""
+    valid = valid_stream(read_feed(spark, feed_dir, files_per_batch), dim_product, dim_customer)
+    return (
+        valid.writeStream
+        .foreachBatch(lambda batch, batch_id: _write_batch(visit_parts(batch), result_dir, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
