@@ -616,3 +616,8 @@ def shopping_visits(spark, data_dir):
 def unusual_days(spark, data_dir):
     """Days whose revenue is far from what their weekday usually brings."""
     return activity.unusual_days(valid_sales(spark, data_dir))
+
+
+def next_purchase(spark, data_dir):
+    """How long it will be until each customer buys again."""
+    return activity.next_purchase(valid_sales(spark, data_dir))

@@ -124,3 +124,20 @@ def test_signups_followed_as_a_stream(spark, request, folder, scratch):
         es.follow_signups(spark, f"{root}/feed/*", events.schema, f"{root}/matches", f"{root}/checkpoint").awaitTermination()
     found = es.first_purchases(events, spark.read.parquet(f"{root}/matches"))
     compare_with_sql(found, duck(data_dir), SIGNUP_TO_PURCHASE)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_next_purchase_beats_the_mean_gap(spark, request, folder):
+    sales = jobs.valid_sales(spark, request.getfixturevalue(folder)).withColumn("date", F.to_date("time_stamp"))
+    bought = defaultdict(set)
+    for r in sales.select("customer_id", "date").distinct().collect():
+        bought[r.customer_id].add(r.date)
+    then = max(map(max, bought.values())) - dt.timedelta(days=90)
+    rows = activity.next_purchase(sales.where(F.col("date") <= F.lit(then))).collect()
+    past = {c: sorted(d for d in days if d <= then) for c, days in bought.items() if min(days) <= then}
+    assert {r.customer_id: r.last_purchase for r in rows} == {c: days[-1] for c, days in past.items()}
+    gaps = [(b - a).days for days in past.values() for a, b in zip(days, days[1:])]
+    truth = {c: min([(d - then).days for d in bought[c] if d > then] + [90]) for c in past}
+    error = sum(abs(min(r.days_to_next, 90) - truth[r.customer_id]) for r in rows)
+    assert all(r.days_to_next >= 0 for r in rows)
+    assert error <= 0.7 * sum(abs(min(sum(gaps) / len(gaps), 90) - t) for t in truth.values())
