@@ -55,6 +55,24 @@ def with_targets(sources: DataFrame, budget_share: float, max_repeats: float) ->
     return sources.withColumn("target", F.least(cap, weight * share).cast("double"))
 
 
+def place_in_queue(row: Column, seed: int = 17) -> Column:
+    """Where a row stands in its source's shuffled queue, to be compared with other rows."""
+    return F.struct(F.xxhash64(F.lit(seed), row).alias("hash"), row.alias("row"))
+
+
+def source_cuts(mixed: DataFrame, source: str, row: str) -> DataFrame:
+    """Where the mix ends in each source's queue, from the result of :func:`mix`.
+
+    A document is taken as a whole, at least half of it counting as all. Then every document
+    of a source is taken ``passes`` times, and those up to ``last`` in the queue once more.
+    """
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    held = mixed.where("size > 0").select(source, times.alias("times"), place_in_queue(F.col(row)).alias("place"))
+    most = held.groupBy(source, "times").agg(F.max("place").alias("last"))
+    return most.groupBy(source).agg(F.min("times").alias("passes"), F.max(F.struct("times", "last")).alias("end")).select(
+        source, "passes", F.when(F.col("end.times") > F.col("passes"), F.col("end.last")).alias("last"))
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share: float = 1.5, max_repeats: int = 2,
         seed: int = 17, id: str = "doc_id", source: str = "source", text: str = "text", row: str | None = None) -> DataFrame:
     """How many words of each document a mix of the sources takes.
@@ -72,8 +90,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share: flo
     with a null time. Repeated rows queue separately, a null source is a source
     of its own, an empty table gives an empty mix, and reruns agree.
 
-    ``row`` names a column that tells rows of one id apart. It orders them in the
-    queue and is returned as well.
+    ``row`` names a column that tells rows apart. The queue then follows
+    :func:`place_in_queue` of it, and it is returned as well.
     """
     own = [F.col(row).alias("row")] if row else []
     sizes = saved(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), *own),
@@ -81,13 +99,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget_share: flo
     sources = saved(with_targets(numbered_sources(sizes, weights), budget_share, max_repeats), "targets")
     # The shuffled order is cut in slices, so that a large source is no single task.
     slices = max(1, -(-sizes.count() // ROWS_PER_SLICE))
-    key = F.xxhash64(F.lit(seed), "id", "size")
-    queued = sizes.withColumn("key", key).withColumn("slice", F.pmod(F.shiftright("key", 20), F.lit(slices)))
+    key = place_in_queue(F.col("row"), seed)["hash"] if row else F.xxhash64(F.lit(seed), "id", "size")
+    queued = sizes.withColumn("key", key).withColumn("slice", F.floor((F.col("key").cast("double") / 2.0**64 + 0.5) * slices))
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = queued.groupBy("source", "slice").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("of"), F.col("slice").alias("at"),
         F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))  # a row for each source and slice
-    within = Window.partitionBy("source", "slice").orderBy("key", "id", *["row" for _ in own]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "slice").orderBy("key", "row" if row else "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = queued.withColumn("upto", F.sum("size").over(within))
     placed = local.join(saved(starts, "slices"), F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
     placed = placed.drop("of", "at").join(sources.select(F.col("source").alias("of"), "source_size", "target"),

@@ -47,6 +47,18 @@ def split_groups(df: DataFrame, group: str, row: Column, limit: int, cell: str =
 SLOTS = 1 << 25
 
 
+def _bits(keys: DataFrame, slot: Column) -> DataFrame:
+    """The slots of all rows as bitmaps, one for each ``_bucket`` of 32,768 slots."""
+    return keys.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+
+
+def _is_set(slot: str) -> Column:
+    """Whether ``slot`` is in the bitmap joined to the row."""
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.call_function("shiftright", byte, (at % 8).cast("int")).bitwiseAND(F.lit(1)) == 1, F.lit(False))
+
+
 def likely_among(key: Column, df: DataFrame, keys: DataFrame, into: str = "likely") -> DataFrame:
     """Add ``into`` to ``df``: false only where ``key`` is not in the single column of
     ``keys``. Rows so marked need not be shuffled for a join.
@@ -57,12 +69,16 @@ def likely_among(key: Column, df: DataFrame, keys: DataFrame, into: str = "likel
     def slot(value: Column) -> Column:
         return F.pmod(F.xxhash64(value), F.lit(SLOTS))
 
-    taken = slot(F.col(keys.columns[0]))
-    bits = keys.groupBy(F.bitmap_bucket_number(taken).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(taken)).alias("_bits"))
     joined = df.withColumn("_slot", slot(key)).join(
-        F.broadcast(bits), F.bitmap_bucket_number("_slot") == F.col("_bucket"), "left")
-    at = F.bitmap_bit_position("_slot")
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = F.call_function("shiftright", byte, (at % 8).cast("int")).bitwiseAND(F.lit(1))
-    return joined.withColumn(into, F.coalesce(bit == 1, F.lit(False))).drop("_slot", "_bucket", "_bits")
+        F.broadcast(_bits(keys, slot(F.col(keys.columns[0])))), F.bitmap_bucket_number("_slot") == F.col("_bucket"), "left")
+    return joined.withColumn(into, _is_set("_slot")).drop("_slot", "_bucket", "_bits")
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` (a whole number from 0) is not in ``gone``.
+
+    Keys in a row share bitmaps, which take a bit for each row. So ``rows`` stay where they
+    are, unless there are too many for Spark to broadcast the bitmaps.
+    """
+    bits = saved(_bits(gone, F.col("key")), "gone")
+    return rows.join(bits, F.bitmap_bucket_number("key") == F.col("_bucket"), "left").where(~_is_set("key")).select(*rows.columns)
