@@ -7,15 +7,19 @@ checkpoint folder and hands it to the next.
 
 from __future__ import annotations
 
+import re
+from itertools import count
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import tokenizer
 from starloom.llm.credentials import find_secrets, redact
-from starloom.llm.mixing import mix
+from starloom.llm.mixing import WORD, mix, place_in_queue, source_cuts
 from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.quality import fit_quality, score_quality
-from starloom.llm.storage import likely_among, saved
+from starloom.llm.storage import saved, without
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,10 +29,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Each document as ``row``, with a ``key`` of its own. They are written, so that the
-    keys stay the same: ids may be null or shared by different documents."""
-    return saved(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                             F.monotonically_increasing_id().alias("key")), "numbered")
+    """Each document as ``row``, with a ``key`` of its own: ids may be null or shared by
+    different documents. The key is the row's place in the files it is read from, so it stays
+    the same however often they are read. Other rows are written first."""
+    parts = [re.match(r"part-(\d+)", name.rsplit("/", 1)[-1]) for name in docs.inputFiles()]
+    if not parts or not all(parts) or len({p[1] for p in parts}) < len(parts) or _places(docs) is None:
+        docs = saved(docs, "numbered")
+    return _places(docs)
+
+
+def _places(docs: DataFrame) -> DataFrame | None:
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    try:
+        return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                           (F.shiftleft(file, 40) + F.col("_metadata.row_index")).alias("key"))
+    except AnalysisException:  # the rows no longer know their files
+        return None
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,17 +58,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     members = saved(members.select("component_id", order.alias("place")), "members")
     first = members.groupBy("component_id").agg(F.min("place")["key"].alias("key"))
-    gone = saved(members.select(F.col("place")["key"].alias("key")).join(first, "key", "left_anti"), "copies")
-    # Only rows that may go are looked up; other documents stay in place.
-    marked = likely_among(F.col("key"), rows, gone, into="likely")
-    some = marked.where("likely").join(gone, "key", "left_anti")
-    return marked.where("not likely").select("row.*").unionByName(some.select("row.*"))
+    gone = members.select(F.col("place")["key"].alias("key")).join(first, "key", "left_anti")
+    return without(rows, gone).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with each secret in their texts replaced by a mark."""
-    found = find_secrets(docs, into="_secrets")
-    return found.withColumn("text", redact(F.col("text"), F.col("_secrets"))).select(docs.columns)
+    mark = next(name for n in count() if (name := f"secrets_{n}") not in docs.columns)
+    found = find_secrets(docs, into=mark)
+    return found.withColumn("text", redact(F.col("text"), F.col(mark))).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,12 +74,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     the end of the mix stays whole if at least half of it is taken. Documents without words
     give nothing to train on."""
     rows = numbered(docs)
-    # Rows of one id queue by their texts, then by key.
-    queue = rows.select("row.doc_id", "row.source", "row.text", F.struct(F.xxhash64("row.text"), "key").alias("place"))
-    taken = mix(queue, row="place").select(
-        F.col("place")["key"].alias("key"), F.round(F.col("taken") / F.nullif(F.col("size"), F.lit(0))).cast("int").alias("times"))
-    return rows.join(saved(taken.where("times > 0"), "taken"), "key").select(
-        "row", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("row.*")
+    cuts = saved(source_cuts(mix(rows.select("key", "row.doc_id", "row.source", "row.text"), row="key"), "source", "key"), "cuts")
+    # A source's queue is cut at one place, so each document is decided on where it lies.
+    ends = cuts.select(F.col("source").alias("of"), "passes", "last")
+    more = F.coalesce(place_in_queue(F.col("key")) <= F.col("last"), F.lit(False)).cast("int")
+    taken = rows.where(F.col("row.text").rlike(WORD)).join(ends, F.col("row.source").eqNullSafe(F.col("of")))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("passes") + more))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
