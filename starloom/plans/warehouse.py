@@ -88,7 +88,7 @@ class Layer:
             # One small record per batch since the last full load.
             records = commits.where(F.col("batch") >= newest["base"]).collect()
         except AnalysisException as error:
-            if not _missing(error):
+            if not is_missing(error):
                 raise
             return None
         parts = {name: tuple(sorted(r["batch"] for r in records if name in r["tables"])) for name in self.schemas}
@@ -121,7 +121,7 @@ class Layer:
         try:
             df = self.spark.read.parquet(self.table_path(table))
         except AnalysisException as error:
-            if not _missing(error):
+            if not is_missing(error):
                 raise
             return empty
         visible = df.filter(F.col("batch").isin(*commit.parts.get(table, ())))
@@ -187,7 +187,7 @@ class Layer:
         return pending
 
 
-def _missing(error: AnalysisException) -> bool:
+def is_missing(error: AnalysisException) -> bool:
     """Whether a folder is not there yet or holds no data files."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 

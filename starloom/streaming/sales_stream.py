@@ -11,6 +11,7 @@ failure rewrites the same partition instead of appending a second copy.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from starloom.functions.calendar import instant_as_wall_clock, wall_clock_as_ins
 from starloom.functions.money import line_revenue
 from starloom.operators import staging as stg
 from starloom.plans.visits import visit_parts
+from starloom.plans.warehouse import is_missing
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,11 +67,13 @@ def ingest(spark: SparkSession, feed_dir: str, staging_dir: str, quarantine_dir:
 
 
 def read_staged(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The staged stream output (all committed batches)."""
+    """The staged stream output (all committed batches), empty before the first."""
     cols = S.SALE_COLUMNS + ["loaded_at"]
     try:
         return spark.read.parquet(staging_dir).select(*cols)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], S.with_field(S.STAGED_SALES, "loaded_at", "timestamp_ntz"))
 
 
@@ -84,26 +88,31 @@ def valid_stream(feed: DataFrame, dim_product: DataFrame, dim_customer: DataFram
 def category_revenue(spark: SparkSession, feed_dir: str, dim_product: DataFrame, dim_customer: DataFrame,
                      result_dir: str, checkpoint: str, files_per_batch: int | None = None):
     """Keep revenue and units per product type up to date: a stateful
-    streaming aggregation whose complete result replaces ``result_dir`` after
-    every micro-batch. State and progress live in ``checkpoint``."""
+    streaming aggregation whose complete result is added to ``result_dir`` after
+    every micro-batch; :func:`latest_revenue` reads the newest, so readers always find
+    one. State and progress live in ``checkpoint``."""
     valid = valid_stream(read_feed(spark, feed_dir, files_per_batch), dim_product, dim_customer)
     totals = valid.groupBy("product_type").agg(
         F.sum(line_revenue("price", "quantity")).alias("total_revenue"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
     )
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
-
     return (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        .foreachBatch(lambda batch, batch_id: _write_batch(batch, result_dir, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def latest_revenue(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Revenue and units per product type as of the newest complete micro-batch."""
+    results = spark.read.parquet(result_dir)
+    newest = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def hourly_channel_revenue(spark: SparkSession, feed_dir: str, dim_product: DataFrame, dim_customer: DataFrame,
                            result_dir: str, checkpoint: str, lateness: str = "2 hours", files_per_batch: int | None = None):
     """Revenue and sale lines per channel and sale hour. An hour is closed

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starloom import schemas as S
@@ -38,7 +40,7 @@ def test_ingest_and_category_revenue_across_a_restart(spark, scratch):
     staged = sorted(ss.read_staged(spark, root + "/staged").collect(), key=repr)
     expected = sorted(stg.stage_sales(sales, keep_loaded_at=True).collect(), key=repr)
     assert staged == expected
-    live = sorted(spark.read.parquet(root + "/rev").collect())
+    live = sorted(ss.latest_revenue(spark, root + "/rev").collect())
     batch = sorted(rp.category_revenue_quantity(st.enriched_sales(st.Staging.from_raw(sales, customers, docs))).collect())
     assert live == batch
 
@@ -57,3 +59,20 @@ def test_hourly_windows_close_after_the_allowance(spark, scratch):
     closed = out.filter(F.col("hour_end") <= F.lit("2024-03-02 11:00:00").cast("timestamp_ntz"))
     assert closed.groupBy("channel_name", "hour_start").count().filter("count > 1").count() == 0
     assert closed.filter(F.col("hour_start") == F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")).count() == 1
+    # Revenue of a closed hour, which a sale landing later no longer changes.
+    hour = closed.filter(F.col("hour_start") == F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")).select("channel_name", "total_revenue", "sales")
+    assert [tuple(r) for r in hour.collect()] == [("In-Store", 1080, 2)]
+    before = sorted(closed.drop("batch_id").collect())
+    late = sales.filter(F.col("time_stamp") == F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    _land(late, feed, 2)
+    ss.hourly_channel_revenue(spark, feed + "/*", products, buyers, root + "/out", root + "/ck").awaitTermination()
+    after = spark.read.parquet(root + "/out").filter(F.col("hour_end") <= F.lit("2024-03-02 11:00:00").cast("timestamp_ntz"))
+    assert sorted(after.drop("batch_id").collect()) == before
+
+
+def test_only_a_missing_folder_counts_as_no_sales(spark, scratch):
+    assert ss.read_staged(spark, os.path.join(scratch, "nowhere")).count() == 0
+    other = os.path.join(scratch, "other-" + uuid.uuid4().hex[:8])
+    spark.range(3).write.parquet(other)
+    with pytest.raises(AnalysisException):
+        ss.read_staged(spark, other).count()
