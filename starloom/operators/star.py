@@ -26,7 +26,7 @@ from starloom.functions.calendar import calendar_columns, date_key, sale_date, w
 from starloom.functions.money import line_revenue
 from starloom.operators import staging as stg
 from starloom.operators.keys import number_rows, small_dense_ids
-from starloom.session import written
+from starloom.session import run_concurrently, written
 
 ENRICHED_COLUMNS = [
     "product_id", "product_model", "product_type", "customer_id", "segment", "date",
@@ -159,8 +159,8 @@ def build_star(staging: Staging, day_names: str = "padded") -> Star:
     dimensions and once for the fact."""
     valid = staging.valid_sales(with_attributes=False)
     members = written(sale_members(valid), "members")
-    channels = written(dim_channel(members), "channels")
-    promotions = written(dim_promotion(members), "promotions")
+    channels, promotions = run_concurrently([
+        lambda: written(dim_channel(members), "channels"), lambda: written(dim_promotion(members), "promotions")])
     return Star(
         dim_channel=channels,
         dim_customer=staging.dim_customer(),

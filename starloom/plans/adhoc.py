@@ -10,15 +10,20 @@ request that asked it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.sqltext import is_select, screen_statement
 from starloom.plans.refresh import declare_layers
-from starloom.plans.warehouse import run_concurrently
+from starloom.session import run_concurrently, written
 from starloom.sources.exchange import result_records
 
+STATEMENTS_AT_ONCE = 64
+
 ANSWER_SCHEMA = T.StructType(
     [
         T.StructField("statement", T.StringType()),
@@ -52,10 +57,11 @@ def select(spark: SparkSession, sql_text: str) -> DataFrame:
     return spark.sql(row["s"].rstrip().rstrip(";"))
 
 
-def run_statements(spark: SparkSession, statements: list[str], out_dir: str) -> DataFrame:
+def run_statements(spark: SparkSession, statements: Iterable[str], out_dir: str) -> DataFrame:
     """Run each statement once; rows become JSON records. Statements that fail
     to analyse or run give one row with the error instead. Statements run as
-    independent jobs, a few at a time."""
+    independent jobs, a few at a time; only ``STATEMENTS_AT_ONCE`` are taken from
+    ``statements`` ahead of them."""
 
     def run_one(i: int, stmt: str) -> None:
         target = f"{out_dir}/statement_index={i:06d}"
@@ -73,10 +79,13 @@ def run_statements(spark: SparkSession, statements: list[str], out_dir: str) ->
             spark.createDataFrame([(stmt, None, None, message)], ANSWER_SCHEMA).write.mode(
                 "overwrite").parquet(target)
 
-    if not statements:
+    some = False
+    for batch in batched(enumerate(statements), STATEMENTS_AT_ONCE):
+        some = True
+        run_concurrently([lambda i=i, s=s: run_one(i, s) for i, s in batch])
+    if not some:
         return spark.createDataFrame([], ANSWER_SCHEMA)
-    run_concurrently([lambda i=i, s=s: run_one(i, s) for i, s in enumerate(statements)])
-    return spark.read.parquet(out_dir).select(*ANSWER_SCHEMA.fieldNames())
+    return spark.read.schema(ANSWER_SCHEMA).parquet(out_dir)
 
 
 def answer(spark: SparkSession, ask_log: DataFrame, out_dir: str) -> DataFrame:
@@ -86,8 +95,8 @@ def answer(spark: SparkSession, ask_log: DataFrame, out_dir: str) -> DataFrame:
     returns no rows keep one row with a null record."""
     screened = screen(ask_log).join(ask_log.select("request_id", "question"), "request_id")
     accepted = screened.filter("accepted")
-    # The distinct statements (not their results) pass through the driver.
-    statements = [r["statement"] for r in accepted.select("statement").distinct().collect()]
-    answers = run_statements(spark, statements, out_dir)
+    # The driver holds one file part of the distinct statements at a time.
+    statements = written(accepted.select("statement").distinct(), "statements")
+    answers = run_statements(spark, (r["statement"] for r in statements.toLocalIterator()), out_dir)
     return accepted.join(answers, "statement", "left").select(
         "request_id", "question", "statement", "record", "error", "row_number")

@@ -24,14 +24,15 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import schemas as S
 from starloom.operators import quality as q
 from starloom.operators import staging as stg
 from starloom.operators import star as st
 from starloom.operators.keys import number_rows, small_dense_ids
-from starloom.plans.warehouse import Commit, Layer, run_concurrently
-from starloom.session import written
+from starloom.plans.warehouse import Commit, Layer
+from starloom.session import run_concurrently, written
 
 QUARANTINE_SCHEMA = S.with_field(S.RAW_SALES, "reason", "string")
 CUSTOMER_REJECTS_SCHEMA = S.with_field(S.CUSTOMERS, "reason", "string")
@@ -41,6 +42,8 @@ ANALYTICS_SCHEMAS["quarantine_sales"] = QUARANTINE_SCHEMA
 STAGING_LAYER_SCHEMAS = dict(S.STAGING_SCHEMAS)
 STAGING_LAYER_SCHEMAS["quarantine_sales"] = QUARANTINE_SCHEMA
 STAGING_LAYER_SCHEMAS["quarantine_customers"] = CUSTOMER_REJECTS_SCHEMA
+# Landing times stay with staged sales, for rows that a later star has to quarantine.
+LANDING_TIME = {"sales_data": T.StructType([S.RAW_SALES["loaded_at"]])}
 
 
 class Warehouse:
@@ -51,7 +54,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.day_names = day_names
-        self.staging = Layer(spark, self.root, "staging", STAGING_LAYER_SCHEMAS, {"sales_data": "id"})
+        self.staging = Layer(spark, self.root, "staging", STAGING_LAYER_SCHEMAS, {"sales_data": "id"}, LANDING_TIME)
         self.analytics = Layer(spark, self.root, "analytics", ANALYTICS_SCHEMAS, {"fact_sales": "sales_id"})
 
     def staged(self, commit: Commit | None = None) -> st.Staging:
@@ -94,7 +97,7 @@ def load_staging(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: Data
 def _prepare_staging(warehouse: Warehouse, raw_sales: DataFrame, raw_customers: DataFrame,
                      catalog_docs: DataFrame) -> Commit:
     tables = {
-        "sales_data": number_rows(stg.stage_sales(raw_sales), "id"),
+        "sales_data": number_rows(stg.stage_sales(raw_sales, keep_loaded_at=True), "id"),
         "customers": stg.stage_customers(raw_customers),
         "catalog": stg.stage_catalog(catalog_docs),
         "quarantine_sales": sales_rejects(raw_sales),
@@ -141,7 +144,7 @@ def append_staged_sales(warehouse: Warehouse, rows: DataFrame) -> Commit:
     batch, ids continuing after the largest. The whole batch is refused when
     any row breaks a sales column check (for example rows of the old dump
     layout, which have no channel or promotion)."""
-    offered = rows.select(*S.SALE_COLUMNS)
+    offered = rows.select(*S.SALE_COLUMNS, F.lit(None).alias("loaded_at"))
     if offered.filter(~stg.sales_pass_checks()).limit(1).count():
         raise StagingRefused("rows break the sales column checks; nothing was appended")
     return warehouse.staging.publish({"sales_data": _numbered_on(warehouse, offered)}, full=False)
@@ -149,7 +152,7 @@ def append_staged_sales(warehouse: Warehouse, rows: DataFrame) -> Commit:
 
 def _numbered_on(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Staged sales of ``rows``, ids continuing after the largest."""
-    return number_rows(stg.stage_sales(rows), "id", warehouse.staging.largest_id("sales_data"))
+    return number_rows(stg.stage_sales(rows, keep_loaded_at=True), "id", warehouse.staging.largest_id("sales_data"))
 
 
 # Star ------------------------------------------------------------------------
@@ -203,8 +206,7 @@ def refresh_star(warehouse: Warehouse, raw_sales: DataFrame | None = None) -> Co
     small table, and the fact joins dimensions whose sizes the planner knows.
 
     Every row that does not become a fact row is quarantined with the first reason it
-    fails: from ``raw_sales`` with its landing time, else from staging alone, which keeps
-    no landing time of sales whose product or customer is unknown.
+    fails and its landing time, from ``raw_sales`` or else from staging alone.
     """
     return warehouse.analytics.commit(_prepare_star(warehouse, warehouse.staging.head(), raw_sales))
 
@@ -214,8 +216,7 @@ def _prepare_star(warehouse: Warehouse, landed: Commit | None, raw_sales: DataFr
     star = st.build_star(staging, warehouse.day_names)
     tables = star.tables()
     if raw_sales is None:
-        orphans = stg.quarantine(staging.sales.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")),
-                                 star.dim_product, star.dim_customer)
+        orphans = stg.quarantine(warehouse.staging.read_detailed("sales_data", landed), star.dim_product, star.dim_customer)
         tables["quarantine_sales"] = warehouse.staging.read("quarantine_sales", landed).unionByName(orphans)
     else:
         tables["quarantine_sales"] = stg.quarantine(raw_sales, star.dim_product, star.dim_customer)
@@ -269,7 +270,7 @@ def replicate_staging(warehouse: Warehouse, target: Warehouse) -> DataFrame:
     """Copy the published staging tables, ids and quarantine included, to the staging layer
     of ``target``, replacing what it holds; returns each copy's shape read back. A star can
     be built there with :func:`refresh_star`."""
-    target.staging.publish({name: warehouse.staging.read(name) for name in STAGING_LAYER_SCHEMAS}, full=True,
+    target.staging.publish({name: warehouse.staging.read_detailed(name) for name in STAGING_LAYER_SCHEMAS}, full=True,
                            checks=[_staging_key_check])
     copies = {name: target.staging.read(name) for name in S.STAGING_TABLES}
     widths = F.create_map(*[F.lit(x) for name, copy in copies.items() for x in (name, len(copy.columns))])
@@ -356,23 +357,25 @@ def star_sales_view(star: st.Star) -> DataFrame:
     )
 
 
-def declare_layers(spark: SparkSession, warehouse: Warehouse, replace: bool = False) -> None:
+def declare_layers(spark: SparkSession, warehouse: Warehouse, replace: bool = False, prefix: str = "") -> None:
     """Declare the namespaces ``staging`` and ``analytics`` in the session catalog, with one
     view per table, and the audit views ``staging_info`` and ``dim_modeling_info``.
 
     This can be done before any load: the tables are then empty. Views follow every later
     load of ``warehouse``. Existing views are kept until then unless ``replace`` is set.
+    ``prefix`` precedes all four names, so that several warehouses can be declared in one
+    session.
     """
     for layer, names, audit in ((warehouse.staging, S.STAGING_TABLES, "staging_info"),
                                 (warehouse.analytics, S.STAR_TABLES, "dim_modeling_info")):
-        database = layer.path.rsplit("/", 1)[-1]
+        database = prefix + layer.path.rsplit("/", 1)[-1]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse.root}/_catalog/{database}'")
         layer.head(refresh=True)
         _declare_tables(layer, database, names, replace)
         layer.after_commit = partial(_declare_tables, layer, database, names, True)
         counts = " UNION ALL ".join(
             f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {database}.{name}" for name in names)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {audit} AS {counts}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {prefix}{audit} AS {counts}")
 
 
 def _declare_tables(layer: Layer, database: str, names: tuple[str, ...], replace: bool) -> None:

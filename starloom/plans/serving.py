@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starloom.operators.keys import number_rows
 from starloom.operators.star import Star
 from starloom.plans import reports
-from starloom.plans.warehouse import run_concurrently
+from starloom.session import run_concurrently
 from starloom.sources.exchange import result_records
 
 # Each report's columns of the star, and its order where it has none of its own.

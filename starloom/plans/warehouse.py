@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
@@ -28,11 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import run_concurrently
+
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("batch", T.LongType()), T.StructField("base", T.LongType()),
      T.StructField("tables", T.ArrayType(T.StringType())),
      T.StructField("largest", T.MapType(T.StringType(), T.LongType()))]
 )
+_BATCH = T.StructField("batch", T.LongType())
 
 
 @dataclass(frozen=True)
@@ -54,14 +56,16 @@ class Layer:
 
     ``ids`` names the id column of tables whose appended rows continue the
     numbering; commits record their largest id, so an append reads no old rows.
+    ``details`` names columns stored with a table that only :meth:`read_detailed` returns.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, schemas: dict[str, T.StructType],
-                 ids: dict[str, str] | None = None):
+                 ids: dict[str, str] | None = None, details: dict[str, T.StructType] | None = None):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
         self.schemas = schemas
         self.ids = ids or {}
+        self.details = details or {}
         self._head: Commit | None = None
         # Called after each commit, for example to renew views.
         self.after_commit: Callable[[], None] | None = None
@@ -111,21 +115,23 @@ class Layer:
     def table_path(self, table: str) -> str:
         return f"{self.path}/{table}"
 
+    def _stored(self, table: str) -> list[T.StructField]:
+        return self.schemas[table].fields + self.details.get(table, T.StructType()).fields
+
     def read(self, table: str, commit: Commit | None = None) -> DataFrame:
         """The published rows of ``table`` (empty when nothing is published)."""
-        schema = self.schemas[table]
+        return self.read_detailed(table, commit).select(*self.schemas[table].fieldNames())
+
+    def read_detailed(self, table: str, commit: Commit | None = None) -> DataFrame:
+        """Like :meth:`read`, with the table's further stored columns."""
+        fields = self._stored(table)
         commit = commit or self.head()
-        empty = self.spark.createDataFrame([], schema)
-        if commit is None:
-            return empty
-        try:
-            df = self.spark.read.parquet(self.table_path(table))
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-            return empty
-        visible = df.filter(F.col("batch").isin(*commit.parts.get(table, ())))
-        return visible.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        batches = commit.parts.get(table, ()) if commit else ()
+        if not batches:
+            return self.spark.createDataFrame([], T.StructType(fields))
+        # The declared schema saves a job that would read a file's footer.
+        rows = self.spark.read.schema(T.StructType([*fields, _BATCH])).parquet(self.table_path(table))
+        return rows.where(F.col("batch").isin(*batches)).drop("batch")
 
     def count(self, table: str) -> int:
         return self.read(table).count()
@@ -152,8 +158,7 @@ class Layer:
         before = {} if full or current is None else current.parts
 
         def write(name: str) -> None:
-            schema = self.schemas[name]
-            conformed = tables[name].select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            conformed = tables[name].select([F.col(f.name).cast(f.dataType).alias(f.name) for f in self._stored(name)])
             (
                 conformed.withColumn("batch", F.lit(batch).cast("bigint"))
                 .write.mode("overwrite")
@@ -167,11 +172,15 @@ class Layer:
         run_concurrently([lambda n=n: write(n) for n in tables])
         pending = Commit(batch, base, {n: before.get(n, ()) + ((batch,) if n in tables else ()) for n in self.schemas},
                          {} if full or current is None else dict(current.largest))
-        for name in self.ids.keys() & tables.keys():
+
+        def find_largest(name: str) -> list[str]:
             earlier = self.largest_id(name) if before else 0
             pending.largest[name] = max(earlier, self._scan_largest(name, pending.increment_of(name)))
-        problems = [p for found in run_concurrently([lambda c=c: c(self, pending) for c in checks or []])
-                    for p in found]
+            return []
+
+        problems = [p for found in run_concurrently([
+            *[lambda c=c: c(self, pending) for c in checks or []],
+            *[lambda n=n: find_largest(n) for n in self.ids.keys() & tables.keys()]]) for p in found]
         if problems:
             raise PublishError(problems)
         return pending
@@ -179,8 +188,12 @@ class Layer:
     def commit(self, pending: Commit) -> Commit:
         """Make a prepared batch visible."""
         tables = sorted(name for name, batches in pending.parts.items() if pending.batch in batches)
-        record = self.spark.createDataFrame([(pending.batch, pending.base, tables, pending.largest)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self._commits_path()}/batch={pending.batch:012d}")
+        largest = [F.lit(x) for item in pending.largest.items() for x in item]
+        record = self.spark.range(1, numPartitions=1).select(
+            F.lit(pending.batch).alias("batch"), F.lit(pending.base).alias("base"),
+            F.array(*map(F.lit, tables)).cast("array<string>").alias("tables"),
+            F.create_map(*largest).cast("map<string, bigint>").alias("largest"))
+        record.write.mode("overwrite").json(f"{self._commits_path()}/batch={pending.batch:012d}")
         self._head = pending
         if self.after_commit:
             self.after_commit()
@@ -192,17 +205,6 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def run_concurrently(tasks: list, max_workers: int = 4) -> list:
-    """Run independent Spark actions from a few driver threads (Spark runs
-    jobs from different threads side by side); returns their results in order
-    and re-raises the first failure."""
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
 class PublishError(RuntimeError):
     """Raised when the checks of a batch fail; the batch stays unpublished."""
 

@@ -232,6 +232,48 @@ def test_quarters_land_together_and_survive_a_rebuild(spark, warehouse):
         seen += r.landed_rows
         assert r.fact_rows + r.quarantine_rows == seen
     assert tuple(steps[-1])[3:] == tuple(steps[-2])[3:] == (14, 5, 12)
+    # The rebuild reads staging alone and still knows when each refused sale landed.
+    kept = warehouse.analytics.read("quarantine_sales")
+    assert {r.reason for r in kept.where("loaded_at is not null").collect()} == set(BAD_REASONS)
+    assert kept.where("loaded_at is null").count() == 0
+    assert "loaded_at" not in warehouse.staging.read("sales_data").columns
+
+
+def test_two_warehouses_keep_their_own_views(spark, warehouse, scratch):
+    sales, customers, docs = frames(spark)
+    other = rf.Warehouse(spark, os.path.join(scratch, "other-" + uuid.uuid4().hex[:8]))
+    rf.declare_layers(spark, warehouse, replace=True)
+    rf.declare_layers(spark, other, replace=True, prefix="other_")
+    rf.load_staging(warehouse, sales, customers, docs)
+    rf.load_staging(other, sales.where("channel = 'Online'"), customers, docs)
+    rf.load_staging(warehouse, sales, customers, docs)
+    assert spark.table("staging.sales_data").count() == 14
+    assert {r.channel for r in spark.table("other_staging.sales_data").collect()} == {"Online"}
+    assert _counts(spark.table("staging_info"))["sales_data"] == 14
+    assert _counts(spark.table("other_staging_info"))["sales_data"] < 14
+
+
+def test_statements_are_taken_in_bounded_batches(spark, scratch, monkeypatch):
+    from starloom.plans import adhoc
+
+    taken, most_ahead = [], []
+    run = adhoc.run_concurrently
+    monkeypatch.setattr(adhoc, "STATEMENTS_AT_ONCE", 2)
+
+    def watched(tasks):
+        most_ahead.append(len(tasks))
+        return run(tasks)
+
+    def statements():
+        for i in range(5):
+            taken.append(i)
+            yield f"SELECT {i} AS n"
+
+    monkeypatch.setattr(adhoc, "run_concurrently", watched)
+    answers = adhoc.run_statements(spark, statements(), os.path.join(scratch, "batches-" + uuid.uuid4().hex[:8]))
+    assert sorted(r.record for r in answers.collect()) == [f'{{"n":{i}}}' for i in range(5)]
+    assert most_ahead == [2, 2, 1] and taken == list(range(5))
+    assert adhoc.run_statements(spark, iter(()), os.path.join(scratch, "none")).count() == 0
 
 
 def test_a_refused_star_leaves_staging_unchanged(spark, warehouse, monkeypatch):
