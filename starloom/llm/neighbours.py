@@ -2,7 +2,8 @@
 
 Vectors are dealt to shards and queries to blocks; a task searches one shard for one
 block. Each query first searches a single shard. Its k-th score there goes along to
-all others, which return only what can still be among the best.
+all others, which return only what can still be among the best. Shards and blocks are of
+equal size, which copies the fewest bytes, and grow with the square root of the rows.
 
 ``exact_top_k`` searches a shard by a KD-tree. ``approximate_top_k`` scans one-bit
 codes of randomly rotated vectors and reranks those whose error bound allows.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 from starloom.llm.storage import saved
 
 LEAF = 256
-BLOCK = 4096
-MOST_IN_SHARD = 500_000
+MOST_BYTES = 64 << 20  # of the vectors of a shard, and of a block
 ERROR_WIDTH = 1.9  # standard deviations of the estimate that the error bound covers
 _FOUND = "query long, query_id long, vec_id long, score double"
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0).astype(np.float32) * 2 - 1  # of each byte's bits
 Search = Callable[[pd.DataFrame, pd.DataFrame, int], pd.DataFrame]
 
 
@@ -38,8 +40,12 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def _rows(query: pd.Series, ids: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"query": query.query, "query_id": query.id, "vec_id": ids, "score": scores})
+def _rows(queries: pd.DataFrame, found: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """The ids and scores found for each query as one table."""
+    ids, scores = zip(*found, strict=True)
+    of = queries[["query", "id"]].loc[queries.index.repeat([len(x) for x in ids])]
+    return pd.DataFrame({"query": of["query"].to_numpy(), "query_id": of["id"].to_numpy(), "vec_id": np.concatenate(ids),
+                         "score": np.concatenate(scores)})
 
 
 class BoxTree:
@@ -71,8 +77,9 @@ class BoxTree:
 def _search_tree(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     tree = BoxTree(np.stack(vectors["vector"].to_numpy()).astype(float))
     ids, asked = vectors["id"].to_numpy()[tree.order], np.stack(queries["vector"].to_numpy()).astype(float)
+    bounds = (bound for at in range(0, len(asked), LEAF) for bound in tree.bounds(asked[at:at + LEAF]))
     found = []
-    for query, vector, bound in zip(queries.itertuples(), asked, tree.bounds(asked), strict=True):
+    for query, vector, bound in zip(queries.itertuples(), asked, bounds, strict=True):
         best, scores, least = np.zeros(0, np.int64), np.zeros(0), query.floor
         waiting = [(-bound[0], 0)]
         while waiting and -waiting[0][0] >= least:
@@ -91,10 +98,11 @@ def _search_tree(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Dat
                 best, scores = best[top], scores[top]
                 if len(top) == k:
                     least = max(least, scores[-1])
-        found.append(_rows(query, best, scores))
-    return pd.concat(found)
+        found.append((best, scores))
+    return _rows(queries, found)
 
 
+@cache
 def rotation(dimensions: int, seed: int = 7) -> np.ndarray:
     """A random orthogonal matrix, the same in every task."""
     q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions, dimensions)))
@@ -111,10 +119,18 @@ def one_bit_codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def estimated_products(codes: np.ndarray, length: np.ndarray, fit: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner product of each query with each coded vector, and its error bound."""
+    """Estimated inner product of each query with each coded vector, and its error bound.
+
+    A table for each query holds what each value of each byte of a code adds, so the codes
+    stay packed."""
     d = queries.shape[1]
-    signs = (np.unpackbits(codes, axis=1, count=d).astype(np.float32) * 2 - 1) / np.float32(d**0.5)
-    estimate = (queries @ rotation(d)).astype(np.float32) @ signs.T * (length / fit).astype(np.float32)
+    turned = np.zeros((len(queries), codes.shape[1], 8), np.float32)
+    turned.reshape(len(queries), -1)[:, :d] = queries @ rotation(d) / d**0.5
+    adds = turned @ _SIGNS
+    estimate = np.zeros((len(queries), len(codes)), np.float32)
+    for byte, values in enumerate(codes.T):
+        estimate += adds[:, byte].take(values, axis=1)
+    estimate *= (length / fit).astype(np.float32)
     spread = length * np.sqrt(np.maximum(1 - fit**2, 0)) / fit / max(d - 1, 1) ** 0.5
     return estimate, ERROR_WIDTH * np.linalg.norm(queries, axis=1)[:, None] * spread + 1e-5 * length
 
@@ -122,34 +138,38 @@ def estimated_products(codes: np.ndarray, length: np.ndarray, fit: np.ndarray, q
 def _search_codes(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     points, asked = np.stack(vectors["vector"].to_numpy()).astype(float), np.stack(queries["vector"].to_numpy()).astype(float)
     ids, codes, found = vectors["id"].to_numpy(), one_bit_codes(points), []
-    for at in range(0, len(queries), LEAF):
-        estimates, errors = estimated_products(*codes, asked[at:at + LEAF])
-        for query, vector, estimate, error in zip(queries[at:at + LEAF].itertuples(), asked[at:at + LEAF], estimates, errors, strict=True):
+    step = max(1, min(LEAF, 2**22 // len(ids)))
+    for at in range(0, len(queries), step):
+        estimates, errors = estimated_products(*codes, asked[at:at + step])
+        for query, vector, estimate, error in zip(queries[at:at + step].itertuples(), asked[at:at + step], estimates, errors, strict=True):
             estimate[ids == query.id] = -np.inf
             least = query.floor
             if len(ids) > k:  # the k that look best give a first k-th score
                 first = np.argpartition(-estimate, k)[:k]
                 if np.isfinite(estimate[first]).all():
                     least = max(least, (points[first] * vector).sum(axis=1).min())
-            near = np.flatnonzero(estimate + error >= least)
+            near = np.flatnonzero((estimate + error >= least) & (ids != query.id))
             scores = (points[near] * vector).sum(axis=1)
             near, scores = near[scores >= least], scores[scores >= least]
             top = _best(ids[near], scores, k)
-            found.append(_rows(query, ids[near][top], scores[top]))
-    return pd.concat(found)
+            found.append((ids[near][top], scores[top]))
+    return _rows(queries, found)
+
+
+def cell_side(rows: int, components: int) -> int:
+    """How many vectors a shard, and how many queries a block, should hold."""
+    return max(1, min(int((512 * rows) ** 0.5), MOST_BYTES // (8 * max(1, components))))
 
 
 def _top_k(vectors: DataFrame, queries: DataFrame, k: int, search: Search) -> DataFrame:
     """Search all of ``vectors`` (id, vector) for each row of ``queries``. Vectors only
     meet queries of as many components."""
-    rows, asked = vectors.count(), queries.count()
-    # As many shards as a task's memory needs, but enough to share the work.
-    shards = max(1, -(-rows // MOST_IN_SHARD), int((rows / 512) ** 0.5))
-    blocks = max(1, -(-asked // BLOCK))
+    rows, components = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    side = cell_side(rows, components or 0)
+    shards, blocks = max(1, -(-rows // side)), max(1, -(-queries.count() // side))
     grid = ["size", "shard", "block"]
     place = F.xxhash64("id", "vector")
-    dealt = vectors.select("id", "vector", F.size("vector").alias("size"), F.pmod(place, F.lit(shards)).alias("shard"),
-                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    dealt = vectors.select("id", "vector", F.size("vector").alias("size"), F.pmod(place, F.lit(shards)).alias("shard"))
     waiting = queries.select(
         F.col("id"), "vector", F.size("vector").alias("size"), place.alias("query"), F.pmod(place, F.lit(shards)).alias("home"),
         F.pmod(F.shiftright(place, 32), F.lit(blocks)).cast("int").alias("block")).dropDuplicates(["query"])
@@ -159,17 +179,20 @@ def _top_k(vectors: DataFrame, queries: DataFrame, k: int, search: Search) -> Da
             return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []})
         return search(points, block, k)
 
-    def searched(block: DataFrame) -> DataFrame:
-        return dealt.groupBy(*grid).cogroup(block.groupBy(*grid)).applyInPandas(cell, _FOUND)
+    def searched(asking: DataFrame, blocks: int) -> DataFrame:
+        copies = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return copies.groupBy(*grid).cogroup(asking.groupBy(*grid)).applyInPandas(cell, _FOUND)
 
     columns = ["id", "vector", "query", "floor", "size", "block", "shard"]
     lowest = F.lit(float("-inf"))
-    found = saved(searched(waiting.withColumns({"floor": lowest, "shard": F.col("home")}).select(columns)), "first-shard")
+    # Each query has one home, so those of a shard are few enough to be one block.
+    home = waiting.withColumns({"floor": lowest, "shard": F.col("home"), "block": F.lit(0)})
+    found = saved(searched(home.select(columns), 1), "first-shard")
     if shards > 1:
         floors = found.groupBy("query").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("floor"))
         others = F.array_remove(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<bigint>"), F.col("home"))
         rest = waiting.join(floors, "query", "left").withColumn("floor", F.coalesce("floor", lowest))
-        found = found.unionByName(searched(rest.withColumn("shard", F.explode(others)).select(columns)))
+        found = found.unionByName(searched(rest.withColumn("shard", F.explode(others)).select(columns), blocks))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
