@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import in_written_order
+from starloom.session import run_concurrently
 
 
 def ordered_positions(
@@ -64,6 +65,18 @@ def with_rank(df: DataFrame, value: str, rank_col: str, within: Sequence[str] =
               descending: bool = True) -> DataFrame:
     """``rank_col`` = 1 + number of rows with a strictly earlier ``value`` (descending by
     default, nulls last) among rows equal in the columns ``within``."""
+    return _add_rank(df, _value_ranks(df, value, within, descending), [*within, value], rank_col)
+
+
+def with_ranks(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
+    """A rank column for each value column, as by :func:`with_rank`; the values are sorted
+    side by side. ``df`` is read once for each, so it should be a written table."""
+    found = run_concurrently([lambda v=v: _value_ranks(df, v, (), True) for v in ranks])
+    return reduce(lambda rows, r: _add_rank(rows, r[0], [r[1]], ranks[r[1]]), zip(found, ranks, strict=True), df)
+
+
+def _value_ranks(df: DataFrame, value: str, within: Sequence[str], descending: bool) -> DataFrame:
+    """One row per distinct value, as ``_of_<column>`` with its ``_rank``."""
     keys = [*within, value]
     order = [*[F.col(c).asc_nulls_last() for c in within],
              F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()]
@@ -77,5 +90,9 @@ def with_rank(df: DataFrame, value: str, rank_col: str, within: Sequence[str] =
             (F.min("_rank") - 1).alias("_start"))
         same = reduce(lambda a, b: a & b, [F.col(f"_of_{c}").eqNullSafe(F.col(f"_in_{c}")) for c in within])
         values = values.join(groups, same).withColumn("_rank", F.col("_rank") - F.col("_start"))
+    return values
+
+
+def _add_rank(df: DataFrame, values: DataFrame, keys: list[str], rank_col: str) -> DataFrame:
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys])
     return df.join(values, same).select(*df.columns, F.col("_rank").cast("int").alias(rank_col))

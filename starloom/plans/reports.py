@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import month_period
 from starloom.functions.money import revenue_sum
 from starloom.operators.catalog import list_prices
-from starloom.operators.ordering import ordered_positions, with_rank
+from starloom.operators.ordering import ordered_positions, with_rank, with_ranks
 from starloom.session import cut_lineage, written
 
 
@@ -160,8 +160,7 @@ def product_revenue_vs_quantity(sales: DataFrame) -> DataFrame:
     per_product = sales.groupBy("product_id", "product_model", "product_type").agg(
         _rev().alias("total_revenue"), _qty().alias("total_quantity")
     )
-    ranked = with_rank(written(per_product), "total_revenue", "revenue_rank")
-    ranked = with_rank(ranked, "total_quantity", "quantity_rank")
+    ranked = with_ranks(written(per_product), {"total_revenue": "revenue_rank", "total_quantity": "quantity_rank"})
     return ranked.select(
         "product_id", "product_model", "product_type", "total_revenue", "total_quantity",
         "revenue_rank", "quantity_rank",
