@@ -91,3 +91,16 @@ def test_many_equal_values_rank_and_split(spark):
     from starloom.operators.keys import in_written_order
     parts = in_written_order(df.repartitionByRange(8, "v", "k")).where("v = 5").groupBy("_file").count().collect()
     assert max(r["count"] for r in parts) < 300
+
+
+def test_two_ranks_at_once_equal_windows(spark):
+    from starloom.operators.ordering import with_ranks
+
+    rows = [(i, i % 4 or None, -i // 3) for i in range(20)]
+    df = spark.createDataFrame(rows, "k int, a int, b int")
+    got = {r.k: (r.a_rank, r.b_rank) for r in with_ranks(df, {"a": "a_rank", "b": "b_rank"}).collect()}
+
+    def earlier(values, own):
+        return 1 + sum(v is not None and (own is None or v > own) for v in values)
+
+    assert got == {k: (earlier([r[1] for r in rows], a), earlier([r[2] for r in rows], b)) for k, a, b in rows}
