@@ -8,8 +8,8 @@
    final groups.
 
 No step lists all pairs of a bucket or group: it returns a tree of links for each
-part that hangs together. Large ones are cut in blocks that meet in pairs. At a
-similarity of 0.8, bands miss a link with a chance of 4 in 10 million, the estimate
+part that hangs together. Large buckets are cut in blocks that meet in pairs, large
+groups in blocks whose best linked texts meet. At a similarity of 0.8, bands miss a link with a chance of 4 in 10 million, the estimate
 with 3 in 10 million.
 """
 
@@ -185,12 +185,82 @@ def _confirmed(width: int, percent: int):
                 part, before = np.arange(b - a), None
                 while before is None or (part != before).any():
                     before, part = part, np.where(linked, part, b - a).min(axis=1)
-                left += [nodes[a + i] for i in np.flatnonzero(part != np.arange(b - a))]
-                right += [nodes[a + i] for i in part[part != np.arange(b - a)]]
+                # All of a part hang on its best linked set, which most likely meets other blocks' sets too.
+                order = np.lexsort((-linked.sum(axis=1), part))
+                head = order[np.searchsorted(part[order], part)]
+                others = np.flatnonzero(head != np.arange(b - a))
+                left += [nodes[a + i] for i in others]
+                right += [nodes[a + i] for i in head[others]]
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], schema=_EDGES)
     return confirm
 
 
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _in_blocks(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each text in one ``cell``: its group, or a block of it if ``sizes`` has the group."""
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / GROUP_BLOCK))
+    return texts.join(sizes, "component", "left").select(
+        F.xxhash64("component", F.coalesce(block, F.lit(0))).alias("cell"), "node", "text")
+
+
+def _parts_meet(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Cells (``node``, ``cell``) in which any two nodes of a group meet that ``links`` leave
+    apart. Nodes of a group's largest part meet only those outside it."""
+    found = connected_components(links).select("node", F.col("component").alias("part"))
+    placed = saved(members.join(found, "node", "left").select("component", "node", F.coalesce("part", "node").alias("part")), "parts")
+    parts = placed.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
+    most = parts.groupBy("component").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("n"))
+    inside = F.ceil(F.col("most.n") / GROUP_BLOCK)
+    outside = F.ceil((F.col("n") - F.col("most.n")) / GROUP_BLOCK)
+    blocks = saved(most.where(F.col("n") > F.col("most.n")).select(
+        "component", F.col("most.part").alias("largest"), inside.alias("inside"), outside.alias("outside")), "blocks")
+    # The blocks outside the largest part are numbered first.
+    largest, hashed = F.col("part") == F.col("largest"), F.xxhash64("node")
+    own = F.when(largest, F.col("outside") + F.pmod(hashed, "inside")).otherwise(F.pmod(hashed, "outside"))
+    last = F.when(largest, F.col("outside")).otherwise(F.col("outside") + F.col("inside")) - 1
+    other = F.explode(F.sequence(F.lit(0).cast("long"), last))
+    return placed.join(blocks, "component").select("component", "node", own.alias("own"), other.alias("other")).select(
+        "node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+
+
+def _confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that connect whatever is similar enough within the candidate groups.
+
+    A group of at most GROUP_BLOCK texts is compared at once. The blocks of a larger one are
+    compared each by itself, then the best linked text of every part found, until one part is
+    left or parts no longer join. Only groups still in parts then have those compared in full.
+    So a large group of near copies sends each text about once, not once for each block.
+    """
+    def compared(cells: DataFrame) -> DataFrame:
+        links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirmed(width, percent), "u binary, v binary")
+        return saved(links.where("u != v"), "links")
+
+    sizes = saved(_sizes(members).where(F.col("n") > GROUP_BLOCK), "large-groups")
+    links = found = compared(_in_blocks(texts, sizes))
+    if sizes.isEmpty():
+        return links
+    members = saved(members.join(sizes, "component", "left_semi"), "large-group-members")
+    texts = saved(texts.join(sizes, "component", "left_semi"), "large-group-texts")
+    heads, before, all_met = members, members.count(), False
+    while True:
+        heads = saved(heads.join(found.select(F.col("u").alias("node")), "node", "left_anti"), "heads")
+        sizes = saved(_sizes(heads).where("n > 1"), "groups-in-parts")
+        now = sizes.agg(F.sum("n").alias("heads"), F.max("n").alias("most")).first()
+        if not now["heads"]:
+            return links
+        if all_met or 2 * now["heads"] > before:
+            break
+        before, all_met = now["heads"], now["most"] <= GROUP_BLOCK
+        heads = heads.join(sizes, "component", "left_semi")
+        found = compared(_in_blocks(texts.join(heads, "node", "left_semi"), sizes))
+        links = links.unionByName(found)
+    cells = _parts_meet(members.join(sizes, "component", "left_semi"), links)
+    return links.unionByName(compared(texts.join(cells, "node").select("cell", "node", "text")))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that share ``percent`` of their shingles of ``width`` words.
 
@@ -217,9 +287,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     members = saved(groups.join(ids, "node"), "members")
     near = likely_among(F.col("id"), source, members.select("id")).where("likely")
     texts = near.join(members.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of"))).select("node", "component", "text")
-    cells = split_groups(texts, "component", F.col("node"), GROUP_BLOCK).select("cell", "node", "text")
-    links = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirmed(width, percent), "u binary, v binary")
-    found = connected_components(links)
+    found = connected_components(_confirmed_links(members.select("node", "component"), texts, width, percent))
 
     named = ids.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = saved(named.groupBy("component").agg(F.min("id").alias("component_id")), "components")
