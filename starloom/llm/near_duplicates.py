@@ -16,6 +16,7 @@ with 3 in 10 million.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -206,11 +207,14 @@ def _in_blocks(texts: DataFrame, sizes: DataFrame) -> DataFrame:
         F.xxhash64("component", F.coalesce(block, F.lit(0))).alias("cell"), "node", "text")
 
 
-def _parts_meet(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Cells (``node``, ``cell``) in which any two nodes of a group meet that ``links`` leave
+def _parts_meet(members: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """Cells (``node``, ``cell``) in which any two nodes of a group meet that ``passes`` leave
     apart. Nodes of a group's largest part meet only those outside it."""
-    found = connected_components(links).select("node", F.col("component").alias("part"))
-    placed = saved(members.join(found, "node", "left").select("component", "node", F.coalesce("part", "node").alias("part")), "parts")
+    placed = members.select("component", "node", F.col("node").alias("part"))
+    for links in passes:  # each hangs a node on one other, which the next may hang on a third
+        heads = links.dropDuplicates(["u"]).select(F.col("u").alias("part"), F.col("v").alias("head"))
+        placed = placed.join(heads, "part", "left").select("component", "node", F.coalesce("head", "part").alias("part"))
+    placed = saved(placed, "parts")
     parts = placed.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
     most = parts.groupBy("component").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("n"))
     inside = F.ceil(F.col("most.n") / GROUP_BLOCK)
@@ -239,9 +243,10 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent:
         return saved(links.where("u != v"), "links")
 
     sizes = saved(_sizes(members).where(F.col("n") > GROUP_BLOCK), "large-groups")
-    links = found = compared(_in_blocks(texts, sizes))
+    found = compared(_in_blocks(texts, sizes))
     if sizes.isEmpty():
-        return links
+        return found
+    passes = [found]
     members = saved(members.join(sizes, "component", "left_semi"), "large-group-members")
     texts = saved(texts.join(sizes, "component", "left_semi"), "large-group-texts")
     heads, before, all_met = members, members.count(), False
@@ -250,15 +255,16 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, width: int, percent:
         sizes = saved(_sizes(heads).where("n > 1"), "groups-in-parts")
         now = sizes.agg(F.sum("n").alias("heads"), F.max("n").alias("most")).first()
         if not now["heads"]:
-            return links
+            return reduce(DataFrame.unionByName, passes)
         if all_met or 2 * now["heads"] > before:
             break
         before, all_met = now["heads"], now["most"] <= GROUP_BLOCK
         heads = heads.join(sizes, "component", "left_semi")
         found = compared(_in_blocks(texts.join(heads, "node", "left_semi"), sizes))
-        links = links.unionByName(found)
-    cells = _parts_meet(members.join(sizes, "component", "left_semi"), links)
-    return links.unionByName(compared(texts.join(cells, "node").select("cell", "node", "text")))
+        passes.append(found)
+    cells = _parts_meet(members.join(sizes, "component", "left_semi"), passes)
+    passes.append(compared(texts.join(cells, "node").select("cell", "node", "text")))
+    return reduce(DataFrame.unionByName, passes)
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
