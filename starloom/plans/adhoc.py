@@ -2,8 +2,8 @@
 
 Generated SQL is screened with column expressions (no statement is run while
 screening). Accepted statements run against the published star, exposed as
-views ``analytics.<table>`` over the committed batches. Each distinct
-statement runs once, as its own job writing its rows as JSON records, so one
+views ``analytics.<table>`` over the committed batches. Statements that mean the
+same run once, as a job of their own writing its rows as JSON records, so one
 failing statement cannot sink the others; answers are joined back to every
 request that asked it.
 """
@@ -32,6 +32,8 @@ ANSWER_SCHEMA = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
+# Which result answers a statement, or why it has none.
+ASKED_SCHEMA = "statement string, result bigint, failure string"
 
 
 def screen(ask_log: DataFrame) -> DataFrame:
@@ -58,34 +60,59 @@ def select(spark: SparkSession, sql_text: str) -> DataFrame:
 
 
 def run_statements(spark: SparkSession, statements: Iterable[str], out_dir: str) -> DataFrame:
-    """Run each statement once; rows become JSON records. Statements that fail
-    to analyse or run give one row with the error instead. Statements run as
-    independent jobs, a few at a time; only ``STATEMENTS_AT_ONCE`` are taken from
-    ``statements`` ahead of them."""
+    """The rows of each statement as JSON records; a statement that fails to analyse or run
+    gives one row with the error instead.
 
-    def run_one(i: int, stmt: str) -> None:
-        target = f"{out_dir}/statement_index={i:06d}"
+    Generated statements often differ only in case, blanks or comments. Those that Spark
+    resolves to the same plan and columns run once. Different ones run as independent jobs,
+    a few at a time; only ``STATEMENTS_AT_ONCE`` are taken from ``statements`` ahead of them."""
+    plans: dict[tuple[int, str], list[tuple[int, DataFrame]]] = {}
+    count = 0
+
+    def run_one(number: int, result: DataFrame) -> None:
+        target = f"{out_dir}/results/result={number}"
         try:
-            result = spark.sql(stmt.rstrip().rstrip(";"))
-            records = result_records(result).select(
-                F.lit(stmt).alias("statement"),
+            result_records(result).select(
                 F.monotonically_increasing_id().alias("row_number"),
                 "record",
                 F.lit(None).cast("string").alias("error"),
-            )
-            records.write.mode("overwrite").parquet(target)
+            ).write.mode("overwrite").parquet(target)
         except Exception as exc:
-            message = str(exc) or type(exc).__name__
-            spark.createDataFrame([(stmt, None, None, message)], ANSWER_SCHEMA).write.mode(
+            spark.createDataFrame([(None, None, _message(exc))], "row_number bigint, record string, error string").write.mode(
                 "overwrite").parquet(target)
 
     some = False
-    for batch in batched(enumerate(statements), STATEMENTS_AT_ONCE):
+    for batch_number, batch in enumerate(batched(statements, STATEMENTS_AT_ONCE)):
         some = True
-        run_concurrently([lambda i=i, s=s: run_one(i, s) for i, s in batch])
+        asked, fresh = [], []
+        for statement in batch:
+            try:
+                result = spark.sql(statement.rstrip().rstrip(";"))
+                alike = plans.setdefault((result.semanticHash(), result.schema.json()), [])
+                number = next((n for n, other in alike if other.sameSemantics(result)), None)
+            except Exception as exc:
+                asked.append((statement, None, _message(exc)))
+                continue
+            if number is None:
+                number, count = count, count + 1
+                alike.append((number, result))
+                fresh.append((number, result))
+            asked.append((statement, number, None))
+        run_concurrently([lambda n=n, r=r: run_one(n, r) for n, r in fresh])
+        spark.createDataFrame(asked, ASKED_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/asked/batch={batch_number}")
     if not some:
         return spark.createDataFrame([], ANSWER_SCHEMA)
-    return spark.read.schema(ANSWER_SCHEMA).parquet(out_dir)
+    asked = spark.read.schema(ASKED_SCHEMA).parquet(f"{out_dir}/asked")
+    failed = asked.where("result is null").select(
+        "statement", F.lit(None).cast("bigint").alias("row_number"), F.lit(None).cast("string").alias("record"), F.col("failure").alias("error"))
+    if not count:
+        return failed
+    results = spark.read.schema("row_number bigint, record string, error string, result bigint").parquet(f"{out_dir}/results")
+    return asked.join(results, "result").select(*ANSWER_SCHEMA.fieldNames()).unionByName(failed)
+
+
+def _message(error: Exception) -> str:
+    return str(error) or type(error).__name__
 
 
 def answer(spark: SparkSession, ask_log: DataFrame, out_dir: str) -> DataFrame:

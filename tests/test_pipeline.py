@@ -276,6 +276,21 @@ def test_statements_are_taken_in_bounded_batches(spark, scratch, monkeypatch):
     assert adhoc.run_statements(spark, iter(()), os.path.join(scratch, "none")).count() == 0
 
 
+def test_statements_that_mean_the_same_run_once(spark, scratch, monkeypatch):
+    from starloom.plans import adhoc
+
+    ran, run = [], adhoc.run_concurrently
+    monkeypatch.setattr(adhoc, "run_concurrently", lambda tasks: ran.append(len(tasks)) or run(tasks))
+    # Made-up generated SQL for the test: the first three differ in case, blanks and a comment only.
+    asked = ["SELECT id AS n FROM range(3);", "select id AS n  FROM range(3) -- three rows\n;", "SELECT r.id AS n FROM range(3) r;",
+             "SELECT id AS m FROM range(3);", "SELECT id AS n FROM range(2);", "SELECT nothing;"]
+    rows = adhoc.run_statements(spark, asked, os.path.join(scratch, "alike-" + uuid.uuid4().hex[:8])).collect()
+    found = [sorted(r.record for r in rows if r.statement == s and not r.error) for s in asked]
+    three = ['{"n":0}', '{"n":1}', '{"n":2}']
+    assert found == [three, three, three, [r.replace("n", "m") for r in three], three[:2], []]
+    assert [r.statement for r in rows if r.error] == asked[-1:] and ran == [3]
+
+
 def test_a_refused_star_leaves_staging_unchanged(spark, warehouse, monkeypatch):
     sales, customers, docs = frames(spark)
     monkeypatch.setattr(rf, "STAR_CHECKS", [lambda *_: ["refused for the test"]])
