@@ -394,30 +394,37 @@ def _declare_tables(layer: Layer, database: str, names: tuple[str, ...], replace
         layer.spark.sql(f"{verb} {database}.{name} AS {rows}")
 
 
+def _value_counts(rows: DataFrame, column: str, numbered: bool) -> DataFrame:
+    """One row with the number of rows, nulls and different values of a column. Values are
+    grouped as they are stored; those of a ``numbered`` key take one bit each."""
+    nulls = F.count_if(F.col(column).isNull())
+    if numbered:
+        groups = rows.groupBy(F.bitmap_bucket_number(column)).agg(
+            F.count(F.lit(1)).alias("n"), nulls.alias("nulls"),
+            F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(column))).alias("values"))
+    else:
+        groups = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).select(
+            "n", F.when(F.col(column).isNull(), F.col("n")).alias("nulls"), F.col(column).isNotNull().cast("bigint").alias("values"))
+    return groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (
+        ("n", "row_count"), ("nulls", "null_count"), ("values", "distinct_count"))])
+
+
 def describe_columns(warehouse: Warehouse) -> DataFrame:
     """Each column of the nine published tables: its declaration, and the table's rows, the
     column's nulls and its different values."""
     keys = ["layer", "table_name", "column_name"]
-    declared, cells = [], []
+    declared, found = [], []
     for label, layer, names in (("staging", warehouse.staging, S.STAGING_TABLES),
                                 ("analytics", warehouse.analytics, S.STAR_TABLES)):
         for name in names:
-            fields = layer.schemas[name].fields
-            declared += [(label, name, f.name, i, f.dataType.simpleString(), f.name in S.OPTIONAL_COLUMNS.get(name, ()))
-                         for i, f in enumerate(fields, 1)]
-            values = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value"))
-                               for f in fields])
-            cells.append(layer.read(name).select(F.lit(label).alias("layer"), F.lit(name).alias("table_name"),
-                                                 F.inline(values)))
-    # Equal values are counted before they are shuffled.
-    distinct = reduce(DataFrame.unionByName, cells).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
-    found = distinct.groupBy(*keys).agg(
-        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
-        F.count("value").alias("distinct_count"))
+            rows = layer.read(name)
+            for i, f in enumerate(layer.schemas[name].fields, 1):
+                declared.append((label, name, f.name, i, f.dataType.simpleString(), f.name in S.OPTIONAL_COLUMNS.get(name, ())))
+                found.append(_value_counts(rows, f.name, layer.ids.get(name) == f.name).select(
+                    *[F.lit(x).alias(k) for k, x in zip(keys, (label, name, f.name))], "*"))
     columns = warehouse.spark.createDataFrame(
         declared, "layer string, table_name string, column_name string, position int, data_type string, nullable boolean")
-    return columns.join(found, keys, "left").select(*columns.columns, *[
-        F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count")])
+    return columns.join(reduce(DataFrame.unionByName, found), keys)
 
 
 # Landing in increments --------------------------------------------------------------
