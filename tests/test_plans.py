@@ -3,9 +3,12 @@ shuffle partition count, and report plans stay inside the JVM."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from starloom import jobs
+from starloom.plans.cube import revenue_cube
 
 REPORTS = ["category_revenue_quantity", "monthly_category_revenue", "customer_behavior", "daily_channel_revenue",
            "product_revenue_vs_quantity", "customer_revenue_concentration", "weekday_weekend_revenue",
@@ -40,3 +43,8 @@ def test_sales_scan_is_pruned_and_filtered(spark, sf0001):
     scans = [line for line in plan.splitlines() if "sales_data.parquet" in line]
     assert scans and all("loaded_at" not in line for line in scans)
     assert any("PushedFilters: [IsNotNull(product_id)" in line for line in scans)
+
+
+def test_cube_repeats_no_sale_for_each_level(spark, sf0001):
+    plan = revenue_cube(jobs.enriched(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"keys=\[customer_id#", plan) and not re.search(r"keys=\[customer_id#[^\]]*level#", plan)
