@@ -253,6 +253,14 @@ def test_two_warehouses_keep_their_own_views(spark, warehouse, scratch):
     assert _counts(spark.table("other_staging_info"))["sales_data"] < 14
 
 
+def test_columns_are_described_without_spreading_their_values(spark, warehouse):
+    rf.publish_all(warehouse, *frames(spark))
+    described = rf.describe_columns(warehouse)
+    assert "Generate" not in described._jdf.queryExecution().executedPlan().toString()
+    found = {(r.table_name, r.column_name): (r.row_count, r.null_count, r.distinct_count) for r in described.collect()}
+    assert found["fact_sales", "sales_id"] == (12, 0, 12) and found["fact_sales", "customer_id"] == (12, 0, 3)
+
+
 def test_statements_are_taken_in_bounded_batches(spark, scratch, monkeypatch):
     from starloom.plans import adhoc
 
