@@ -7,7 +7,7 @@ import datetime as dt
 import itertools
 import os
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from starloom import schemas as S
 from starloom.operators import staging as stg
 from starloom.operators.identity import resolve_customers
 from starloom.plans import activity
+from starloom.plans.baskets import shared_baskets
 from starloom.plans.patterns_sql import PATTERNS_SQL, SIGNUP_TO_PURCHASE
 from starloom.plans.visits import merge_visits, visit_parts
 from starloom.sources.tables import RawTables
@@ -107,6 +108,15 @@ def test_visits_from_a_stream_equal_those_of_the_table(spark, sf0001, scratch):
     assert_same_rows(streamed.collect(), jobs.shopping_visits(spark, sf0001).collect())
 
 
+@pytest.mark.parametrize("blocks", [1, 3, 50])
+def test_pairs_of_large_baskets_are_counted_in_groups(spark, blocks):
+    baskets = [sorted({(i * i * k) % 97 - 5 for i in range(60)}) for k in range(1, 9)] + [[1, 2], [1, 2], [7], []]
+    counts = Counter(pair for products in baskets for pair in itertools.combinations(products, 2))
+    found = shared_baskets(spark.createDataFrame([(b,) for b in baskets], "products array<bigint>"), 3, blocks).collect()
+    assert len(found) == len({frozenset((r.low, r.high)) for r in found})
+    assert {(*sorted((r.low, r.high)), r.baskets) for r in found} == {(*pair, n) for pair, n in counts.items() if n >= 3}
+
+
 def test_half_an_hour_belongs_to_a_visit(spark):
     noon = dt.datetime(2024, 5, 1, 23, 45)
     times = [0, 30, 60, 91, 200]
