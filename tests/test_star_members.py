@@ -4,6 +4,7 @@ ids exactly 1..N."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.plans.reports_sql import with_staging
@@ -53,3 +54,11 @@ def test_load_staging_ids(spark, data_dir):
     _ids_dense([r["id"] for r in rows])
     ref = duck(data_dir).execute(with_staging("SELECT * FROM staged_sales")).fetchall()
     assert_same_rows([tuple(r)[1:] for r in rows], ref)
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_sales_of_known_customers_are_dealt_evenly(spark, odd_dir, shared):
+    staging = jobs.staging_of(spark, odd_dir)
+    found = staging.of_known_customers(staging.sales_of_known_products(), F.xxhash64("time_stamp") if shared else None)
+    assert found.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(found.collect(), staging.valid_sales(with_attributes=False).collect())
