@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import jobs
+from starloom.operators.star import Staging
 from starloom.plans.reports_sql import with_staging
 
 from .compare import assert_same_rows
@@ -57,8 +58,14 @@ def test_load_staging_ids(spark, data_dir):
 
 
 @pytest.mark.parametrize("shared", [False, True])
-def test_sales_of_known_customers_are_dealt_evenly(spark, odd_dir, shared):
-    staging = jobs.staging_of(spark, odd_dir)
+def test_sales_of_known_customers_are_dealt_evenly(spark, shared):
+    sales = spark.range(4000).selectExpr(
+        "id % 3 AS product_id", "if(id % 2 = 0, 7, id % 200) AS customer_id", "1 AS quantity", "CAST(5 AS decimal(10,2)) AS price",
+        "timestamp_ntz '2024-05-01' + make_interval(0, 0, 0, 0, 0, id % 900) AS time_stamp", "'Online' AS channel", "'None' AS promo_code",
+        "CAST(0 AS decimal(5,2)) AS discount_percent")
+    customers = spark.range(150).selectExpr("id AS customer_id", "'Consumer' AS segment")
+    catalog = spark.range(2).selectExpr("id AS product_id", "'Model' AS product_model", "'phones' AS product_type")
+    staging = Staging(sales, customers, catalog)
     found = staging.of_known_customers(staging.sales_of_known_products(), F.xxhash64("time_stamp") if shared else None)
     assert found.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert_same_rows(found.collect(), staging.valid_sales(with_attributes=False).collect())
+    assert_same_rows(found.collect(), [r for r in sales.collect() if r.product_id < 2 and r.customer_id < 150])
