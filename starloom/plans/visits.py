@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import sale_date
 from starloom.functions.money import line_revenue
+from starloom.session import spread
 
 PAUSE = "INTERVAL 30 MINUTES"
 
@@ -28,7 +29,8 @@ def _numbered(rows: DataFrame, keys: list[str], begin: str, end: str) -> DataFra
 def visit_parts(valid_sales: DataFrame) -> DataFrame:
     """Visits within one day, with the set of products bought."""
     keys = ["customer_id", "date"]
-    return _numbered(valid_sales.withColumn("date", sale_date("time_stamp")), keys, "time_stamp", "time_stamp").groupBy(*keys, "visit").agg(
+    dealt = spread(valid_sales.withColumn("date", sale_date("time_stamp")), *keys)
+    return _numbered(dealt, keys, "time_stamp", "time_stamp").groupBy(*keys, "visit").agg(
         F.min("time_stamp").alias("visit_start"), F.max("time_stamp").alias("visit_end"), F.count(F.lit(1)).alias("sales"),
         F.collect_set("product_id").alias("bought"), F.sum(line_revenue("price", "quantity")).alias("revenue")).drop("date", "visit")
 

@@ -125,6 +125,15 @@ def test_half_an_hour_belongs_to_a_visit(spark):
     assert [r.sales for r in merge_visits(visit_parts(sales)).orderBy("visit_start").collect()] == [3, 1, 1]
 
 
+def test_days_of_two_customers_are_dealt_evenly(spark):
+    sales = spark.range(3000).selectExpr(
+        "id % 2 AS customer_id", "id % 5 AS product_id", "timestamp_ntz '2024-05-01' + make_interval(0, 0, 0, CAST(id % 300 AS int)) AS time_stamp",
+        "1 AS quantity", "CAST(5 AS decimal(10,2)) AS price")
+    parts = visit_parts(sales)
+    assert parts.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [(r.sales, len(r.bought)) for r in parts.collect()] == [(10, 1)] * 300
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_signups_followed_as_a_stream(spark, request, folder, scratch):
     data_dir, root = request.getfixturevalue(folder), os.path.join(scratch, "signups-" + uuid.uuid4().hex[:8])
