@@ -90,11 +90,17 @@ def in_written_order(df: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     Files follow the partitions of ``df``, so a sorted frame keeps its order. Rows stay
     where they are; only one line per file is gathered to find where each file starts.
     """
-    placed = written(df).select("*", F.col("_metadata.file_name").alias("_file"),
-                                F.col("_metadata.row_index").alias("_row"))
+    return _places(written(df), sums)
+
+
+def _places(stored: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """The places of :func:`in_written_order` for rows read from files."""
+    # Files of different folders can share a name.
+    placed = stored.select("*", F.col("_metadata.file_path").alias("_file"),
+                           F.col("_metadata.row_index").alias("_row"))
     files = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"),
                                         *[F.sum(c).alias(f"_rows_{c}") for c in sums])
-    earlier = Window.orderBy(F.regexp_extract("_file", r"part-(\d+)", 1).cast("int"), "_file").rowsBetween(
+    earlier = Window.orderBy(F.regexp_extract("_file", r"part-(\d+)[^/]*$", 1).cast("int"), "_file").rowsBetween(
         Window.unboundedPreceding, -1)
     suffixes = ["", *[f"_{c}" for c in sums]]
     starts = files.select("_file", *[
@@ -106,5 +112,12 @@ def in_written_order(df: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
 def number_rows(df: DataFrame, id_col: str, start: int = 0, id_type: str = "bigint") -> DataFrame:
     """``df`` with ``id_col`` first, numbering its rows ``start`` + 1, ``start`` + 2, ... in the
     order of its partitions. No row moves, and a repeated task gives the same ids."""
+    return number_written(written(df), id_col, start, id_type)
+
+
+def number_written(stored: DataFrame, id_col: str, start: int = 0, id_type: str = "bigint") -> DataFrame:
+    """:func:`number_rows` for rows that :func:`~starloom.session.written` returned, which are
+    not written again. Of rows written apart, those of some values can be numbered alone; any
+    other filter would leave gaps."""
     position = F.lit(start) + F.col("_before") + F.col("_row") + 1
-    return in_written_order(df).select(position.cast(id_type).alias(id_col), *df.columns)
+    return _places(stored).select(position.cast(id_type).alias(id_col), *stored.columns)

@@ -79,9 +79,8 @@ def foreign_key_violations(sales: DataFrame, dims: dict[str, DataFrame]) -> Data
     shrink before the shuffle) and anti-joined once with the union of the
     dimensions' keys. A null key never matches and is reported.
     """
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("key_value")) for fk in dims
-    ]))
+    keys = [F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("key_value")) for fk in dims]
+    pairs = F.explode(F.array(*keys)) if len(keys) > 1 else keys[0]
     used = (
         sales.select(pairs.alias("_p")).select("_p.*")
         .groupBy("fk_column", "key_value").agg(F.count(F.lit(1)).alias("row_count"))

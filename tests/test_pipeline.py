@@ -239,6 +239,23 @@ def test_quarters_land_together_and_survive_a_rebuild(spark, warehouse):
     assert "loaded_at" not in warehouse.staging.read("sales_data").columns
 
 
+def test_each_quarter_reads_its_own_sales_only(spark, warehouse):
+    sales, customers, docs = frames(spark)
+    months = F.add_months(F.lit("2024-02-01"), (3 * (F.col("product_id") % 4)).cast("int"))
+    sales = sales.withColumn("loaded_at", months.cast("timestamp_ntz"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    steps = rf.load_by_quarter(warehouse, sales.mapInArrow(counted, sales.schema), customers, docs, dt.date(2024, 1, 1))
+    assert steps.where("kind = 'append'").count() > 2
+    # To find the quarters, to deal the sales to them, and for the history.
+    assert read.value <= 3 * sales.count()
+
+
 def test_two_warehouses_keep_their_own_views(spark, warehouse, scratch):
     sales, customers, docs = frames(spark)
     other = rf.Warehouse(spark, os.path.join(scratch, "other-" + uuid.uuid4().hex[:8]))
