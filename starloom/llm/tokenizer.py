@@ -16,6 +16,7 @@ be a byte-pair model with byte fallback.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,11 +29,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.storage import saved
-from starloom.llm.words import slices
+from starloom.llm.words import return_memory, slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 GIANT = 100_000
 CHUNK = 20_000
+SLICE = 1 << 18
 _APART = "\ue000"  # a private character: no piece holds it, so nothing merges across it
 
 State = tuple[int, int]  # characters of the crossing piece before and behind an edge
@@ -183,20 +185,33 @@ def _encode_giants(texts: DataFrame, model: bytes, size: int) -> DataFrame:
 
 def _encoder(model: bytes, back: bool):
     """Piece ids of texts, and the texts decoded from them if ``back``, in one pass over
-    slices of about two megabytes."""
+    small slices. The ids of a batch are gathered in one array, never held twice."""
+    def batch(library: SentencePieceProcessor, column: pa.Array) -> pa.Array:
+        ids, ends, texts = array("i"), array("i", [0]), [pa.array([], pa.string())]
+        for _, part in slices(column, SLICE):
+            found = library.encode(part.to_pylist(), num_threads=1)
+            for pieces in found:
+                ids.fromlist(pieces)
+                ends.append(len(ids))
+            texts.append(pa.array([library.decode(i) for i in found], pa.string()) if back else pa.nulls(len(found), pa.string()))
+        return pa.StructArray.from_arrays([_lists(ends, ids), pa.concat_arrays(texts)], ["pieces", "decoded"])
+
     @F.arrow_udf("pieces array<int>, decoded string")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = SentencePieceProcessor(model_proto=model)
         for column in columns:
-            pieces, texts = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
-            for _, part in slices(column):
-                ids = library.encode(part.to_pylist(), num_threads=1)
-                pieces.append(pa.array(ids, pa.list_(pa.int32())))
-                texts.append(pa.array([library.decode(i) for i in ids], pa.string()) if back else pa.nulls(len(ids), pa.string()))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(pieces), pa.concat_arrays(texts)], ["pieces", "decoded"])
+            yield batch(library, column)
+            del column  # before the next one arrives
+            return_memory()
     return encoded
 
 
+def _lists(ends: array, values: array) -> pa.Array:
+    """Lists of whole numbers that lie one after another in ``values``, which is not copied."""
+    ends, values = (pa.Array.from_buffers(pa.int32(), len(x), [None, pa.py_buffer(x)]) for x in (ends, values))
+    return pa.ListArray.from_arrays(ends, values)
+
+
 def encode(docs: DataFrame, text: str = "text", into: str = "pieces", model: bytes | None = None, giant: int = GIANT,
            chunk: int = CHUNK, decoded: str | None = None) -> DataFrame:
     """Add ``into``, the piece ids of each text, to all columns of ``docs``; a column

@@ -47,6 +47,13 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.
         at = stop
 
 
+def return_memory() -> None:
+    """Give what this process has freed back to the system. Spark keeps the process for later
+    tasks, and it would go on holding the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> Words:
     """Find the words of one slice."""
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
